@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from fieldstats import schema as S
 from fieldstats.functions.flags import flag_expression
+from fieldstats.functions.means import rounded_mean
 
 AVG = "Avg_Yield"
 TOTAL = "Total_Records"
 
 
 def _mean_yield(decimals: int = 2) -> Column:
-    return F.round(F.avg(S.YIELD), decimals).alias(AVG)
+    return rounded_mean(S.YIELD, decimals).alias(AVG)
 
 
 def _by_mean(keys: list[str]) -> list[Column]:
@@ -96,8 +97,8 @@ def best_crop_per_region(df: DataFrame) -> DataFrame:
 def climate_by_crop(df: DataFrame) -> DataFrame:
     """Report 8: mean temperature and rainfall per crop, warmest first."""
     out = df.groupBy(S.CROP).agg(
-        F.round(F.avg(S.TEMP), 2).alias("Avg_Temperature"),
-        F.round(F.avg(S.RAIN), 2).alias("Avg_Rainfall"),
+        rounded_mean(S.TEMP, 2).alias("Avg_Temperature"),
+        rounded_mean(S.RAIN, 2).alias("Avg_Rainfall"),
     )
     return out.orderBy(F.desc_nulls_last("Avg_Temperature"), F.asc_nulls_first(S.CROP))
 
@@ -118,41 +119,46 @@ def weather_fertilizer_effect(df: DataFrame) -> DataFrame:
 
 REPORT_VIEW = "crop_data"
 _FLAG = "coalesce(upper(trim({c})) = 'TRUE', false)"
+# Rounded mean on exact decimals, NaN when any value is NaN (see rounded_mean).
+_MEAN = (
+    "CASE WHEN coalesce(bool_or(isnan({c})), false) THEN double('NaN') "
+    "ELSE CAST(ROUND(AVG(try_cast({c} AS DECIMAL(18,6))), 2) AS DOUBLE) END"
+)
 
 # (number, title, query, order, limit) in Spark SQL over the view. The flag
 # expression is written out so each query reads on its own.
 SPARK_SQL_REPORTS = (
     (1, "Average yield by crop",
-     f"SELECT Crop, ROUND(AVG(Yield_tons_per_hectare), 2) AS Avg_Yield "
+     f"SELECT Crop, {_MEAN.format(c='Yield_tons_per_hectare')} AS Avg_Yield "
      f"FROM {REPORT_VIEW} GROUP BY Crop",
      "Avg_Yield DESC NULLS LAST, Crop ASC NULLS FIRST", None),
     (2, "Average yield by region",
-     f"SELECT Region, ROUND(AVG(Yield_tons_per_hectare), 2) AS Avg_Yield "
+     f"SELECT Region, {_MEAN.format(c='Yield_tons_per_hectare')} AS Avg_Yield "
      f"FROM {REPORT_VIEW} GROUP BY Region",
      "Avg_Yield DESC NULLS LAST, Region ASC NULLS FIRST", None),
     (3, "Average yield by weather",
-     f"SELECT Weather_Condition, ROUND(AVG(Yield_tons_per_hectare), 2) AS Avg_Yield "
+     f"SELECT Weather_Condition, {_MEAN.format(c='Yield_tons_per_hectare')} AS Avg_Yield "
      f"FROM {REPORT_VIEW} GROUP BY Weather_Condition",
      "Avg_Yield DESC NULLS LAST, Weather_Condition ASC NULLS FIRST", None),
     (4, "Effect of fertilizer on yield",
      f"SELECT {_FLAG.format(c='Fertilizer_Used')} AS Fertilizer_Used, COUNT(*) AS Total_Records, "
-     f"ROUND(AVG(Yield_tons_per_hectare), 2) AS Avg_Yield FROM {REPORT_VIEW} GROUP BY 1",
+     f"{_MEAN.format(c='Yield_tons_per_hectare')} AS Avg_Yield FROM {REPORT_VIEW} GROUP BY 1",
      "Avg_Yield DESC NULLS LAST, Fertilizer_Used ASC", None),
     (5, "Effect of irrigation on yield",
      f"SELECT {_FLAG.format(c='Irrigation_Used')} AS Irrigation_Used, COUNT(*) AS Total_Records, "
-     f"ROUND(AVG(Yield_tons_per_hectare), 2) AS Avg_Yield FROM {REPORT_VIEW} GROUP BY 1",
+     f"{_MEAN.format(c='Yield_tons_per_hectare')} AS Avg_Yield FROM {REPORT_VIEW} GROUP BY 1",
      "Avg_Yield DESC NULLS LAST, Irrigation_Used ASC", None),
     (6, "Top 10 highest yield records",
      f"SELECT Crop, Region, Weather_Condition, Yield_tons_per_hectare FROM {REPORT_VIEW}",
      "Yield_tons_per_hectare DESC NULLS LAST, Crop ASC NULLS FIRST, "
      "Region ASC NULLS FIRST, Weather_Condition ASC NULLS FIRST", 10),
     (7, "Best crop and region pairs",
-     f"SELECT Crop, Region, ROUND(AVG(Yield_tons_per_hectare), 2) AS Avg_Yield "
+     f"SELECT Crop, Region, {_MEAN.format(c='Yield_tons_per_hectare')} AS Avg_Yield "
      f"FROM {REPORT_VIEW} GROUP BY Crop, Region",
      "Avg_Yield DESC NULLS LAST, Crop ASC NULLS FIRST, Region ASC NULLS FIRST", 10),
     (8, "Climate by crop",
-     f"SELECT Crop, ROUND(AVG(Temperature_Celsius), 2) AS Avg_Temperature, "
-     f"ROUND(AVG(Rainfall_mm), 2) AS Avg_Rainfall FROM {REPORT_VIEW} GROUP BY Crop",
+     f"SELECT Crop, {_MEAN.format(c='Temperature_Celsius')} AS Avg_Temperature, "
+     f"{_MEAN.format(c='Rainfall_mm')} AS Avg_Rainfall FROM {REPORT_VIEW} GROUP BY Crop",
      "Avg_Temperature DESC NULLS LAST, Crop ASC NULLS FIRST", None),
     (9, "Records by weather",
      f"SELECT Weather_Condition, COUNT(*) AS Total_Records "
@@ -160,7 +166,7 @@ SPARK_SQL_REPORTS = (
      "Total_Records DESC, Weather_Condition ASC NULLS FIRST", None),
     (10, "Weather and fertilizer effect",
      f"SELECT Weather_Condition, {_FLAG.format(c='Fertilizer_Used')} AS Fertilizer_Used, "
-     f"ROUND(AVG(Yield_tons_per_hectare), 2) AS Avg_Yield FROM {REPORT_VIEW} GROUP BY 1, 2",
+     f"{_MEAN.format(c='Yield_tons_per_hectare')} AS Avg_Yield FROM {REPORT_VIEW} GROUP BY 1, 2",
      "Avg_Yield DESC NULLS LAST, Weather_Condition ASC NULLS FIRST, Fertilizer_Used ASC", None),
 )
 

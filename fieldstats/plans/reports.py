@@ -61,20 +61,31 @@ def sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 # by the tests to check each report on whole tables.
 _FLAG_SQL = "coalesce(upper(trim({c})) = 'TRUE', false)"
 
-AVG_YIELD_BY_CROP_SQL = """
-SELECT Crop, round(avg(Yield_tons_per_hectare), 2) AS Avg_Yield
+
+def _mean_sql(c: str) -> str:
+    """Mean rounded half away from zero on exact decimals; NaN if any is NaN."""
+    return (
+        f"CASE WHEN bool_or(isnan({c})) THEN 'NaN'::DOUBLE "
+        f"ELSE round(avg(TRY_CAST({c} AS DECIMAL(18,6))), 2)::DOUBLE END"
+    )
+
+
+_Y = _mean_sql("Yield_tons_per_hectare")
+
+AVG_YIELD_BY_CROP_SQL = f"""
+SELECT Crop, {_Y} AS Avg_Yield
 FROM observations GROUP BY Crop
 ORDER BY Avg_Yield DESC NULLS LAST, Crop ASC NULLS FIRST
 """
 
-AVG_YIELD_BY_REGION_SQL = """
-SELECT Region, round(avg(Yield_tons_per_hectare), 2) AS Avg_Yield
+AVG_YIELD_BY_REGION_SQL = f"""
+SELECT Region, {_Y} AS Avg_Yield
 FROM observations GROUP BY Region
 ORDER BY Avg_Yield DESC NULLS LAST, Region ASC NULLS FIRST
 """
 
-AVG_YIELD_BY_WEATHER_SQL = """
-SELECT Weather_Condition, round(avg(Yield_tons_per_hectare), 2) AS Avg_Yield
+AVG_YIELD_BY_WEATHER_SQL = f"""
+SELECT Weather_Condition, {_Y} AS Avg_Yield
 FROM observations GROUP BY Weather_Condition
 ORDER BY Avg_Yield DESC NULLS LAST, Weather_Condition ASC NULLS FIRST
 """
@@ -82,7 +93,7 @@ ORDER BY Avg_Yield DESC NULLS LAST, Weather_Condition ASC NULLS FIRST
 FERTILIZER_EFFECT_SQL = f"""
 SELECT {_FLAG_SQL.format(c='Fertilizer_Used')} AS Fertilizer_Used,
        count(*) AS Total_Records,
-       round(avg(Yield_tons_per_hectare), 2) AS Avg_Yield
+       {_Y} AS Avg_Yield
 FROM observations GROUP BY 1
 ORDER BY Avg_Yield DESC NULLS LAST, Fertilizer_Used ASC
 """
@@ -90,12 +101,12 @@ ORDER BY Avg_Yield DESC NULLS LAST, Fertilizer_Used ASC
 IRRIGATION_EFFECT_SQL = f"""
 SELECT {_FLAG_SQL.format(c='Irrigation_Used')} AS Irrigation_Used,
        count(*) AS Total_Records,
-       round(avg(Yield_tons_per_hectare), 2) AS Avg_Yield
+       {_Y} AS Avg_Yield
 FROM observations GROUP BY 1
 ORDER BY Avg_Yield DESC NULLS LAST, Irrigation_Used ASC
 """
 
-TOP_YIELD_RECORDS_SQL = """
+TOP_YIELD_RECORDS_SQL = f"""
 SELECT Crop, Region, Weather_Condition, Yield_tons_per_hectare
 FROM observations
 ORDER BY Yield_tons_per_hectare DESC NULLS LAST, Crop ASC NULLS FIRST,
@@ -103,16 +114,16 @@ ORDER BY Yield_tons_per_hectare DESC NULLS LAST, Crop ASC NULLS FIRST,
 LIMIT 10
 """
 
-TOP_CROP_REGION_PAIRS_SQL = """
-SELECT Crop, Region, round(avg(Yield_tons_per_hectare), 2) AS Avg_Yield
+TOP_CROP_REGION_PAIRS_SQL = f"""
+SELECT Crop, Region, {_Y} AS Avg_Yield
 FROM observations GROUP BY Crop, Region
 ORDER BY Avg_Yield DESC NULLS LAST, Crop ASC NULLS FIRST, Region ASC NULLS FIRST
 LIMIT 10
 """
 
-BEST_CROP_PER_REGION_SQL = """
+BEST_CROP_PER_REGION_SQL = f"""
 WITH pairs AS (
-  SELECT Region, Crop, round(avg(Yield_tons_per_hectare), 2) AS Avg_Yield
+  SELECT Region, Crop, {_Y} AS Avg_Yield
   FROM observations GROUP BY Region, Crop),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY Region
@@ -122,14 +133,14 @@ SELECT Region, Crop, Avg_Yield FROM ranked WHERE rk = 1
 ORDER BY Region ASC NULLS FIRST
 """
 
-CLIMATE_BY_CROP_SQL = """
-SELECT Crop, round(avg(Temperature_Celsius), 2) AS Avg_Temperature,
-       round(avg(Rainfall_mm), 2) AS Avg_Rainfall
+CLIMATE_BY_CROP_SQL = f"""
+SELECT Crop, {_mean_sql('Temperature_Celsius')} AS Avg_Temperature,
+       {_mean_sql('Rainfall_mm')} AS Avg_Rainfall
 FROM observations GROUP BY Crop
 ORDER BY Avg_Temperature DESC NULLS LAST, Crop ASC NULLS FIRST
 """
 
-RECORDS_BY_WEATHER_SQL = """
+RECORDS_BY_WEATHER_SQL = f"""
 SELECT Weather_Condition, count(*) AS Total_Records
 FROM observations GROUP BY Weather_Condition
 ORDER BY Total_Records DESC, Weather_Condition ASC NULLS FIRST
@@ -137,7 +148,7 @@ ORDER BY Total_Records DESC, Weather_Condition ASC NULLS FIRST
 
 WEATHER_FERTILIZER_EFFECT_SQL = f"""
 SELECT Weather_Condition, {_FLAG_SQL.format(c='Fertilizer_Used')} AS Fertilizer_Used,
-       round(avg(Yield_tons_per_hectare), 2) AS Avg_Yield
+       {_Y} AS Avg_Yield
 FROM observations GROUP BY 1, 2
 ORDER BY Avg_Yield DESC NULLS LAST, Weather_Condition ASC NULLS FIRST, Fertilizer_Used ASC
 """
