@@ -148,3 +148,107 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return TP.json_decode(messages(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) for the preparation jobs.
+_ALL = (
+    "record_id, field_id, observed_at, Region, Soil_Type, Crop, Rainfall_mm, "
+    "Temperature_Celsius, Fertilizer_Used, Irrigation_Used, Weather_Condition, "
+    "Days_to_Harvest, Yield_tons_per_hectare, Humidity_pct, Soil_pH, NPK_Score"
+)
+_COMPLETE = """
+record_id IS NOT NULL AND field_id IS NOT NULL AND observed_at IS NOT NULL
+AND Region IS NOT NULL AND Soil_Type IS NOT NULL AND Crop IS NOT NULL
+AND Rainfall_mm IS NOT NULL AND NOT isnan(Rainfall_mm)
+AND Temperature_Celsius IS NOT NULL AND NOT isnan(Temperature_Celsius)
+AND Fertilizer_Used IS NOT NULL AND Irrigation_Used IS NOT NULL
+AND Weather_Condition IS NOT NULL AND Days_to_Harvest IS NOT NULL
+AND Yield_tons_per_hectare IS NOT NULL AND NOT isnan(Yield_tons_per_hectare)
+AND Humidity_pct IS NOT NULL AND NOT isnan(Humidity_pct)
+AND Soil_pH IS NOT NULL AND NOT isnan(Soil_pH) AND NPK_Score IS NOT NULL
+"""
+
+
+def _flag_sql(c: str, true_value: str = "true", false_value: str = "false") -> str:
+    return (
+        f"CASE WHEN upper(trim({c})) = 'TRUE' THEN {true_value} ELSE {false_value} END AS {c}"
+    )
+
+
+def _unit_hash_sql(salt: str) -> str:
+    return (
+        f"(CAST('0x' || substr(md5('{salt}' || CAST(record_id AS VARCHAR)), 1, 8) AS BIGINT)"
+        " / 4294967296.0)"
+    )
+
+
+_WITH_FLAGS = (
+    "record_id, field_id, observed_at, Region, Soil_Type, Crop, Rainfall_mm, "
+    "Temperature_Celsius, {f}, {i}, Weather_Condition, Days_to_Harvest, "
+    "Yield_tons_per_hectare, Humidity_pct, Soil_pH, NPK_Score"
+)
+
+CLEAN_OBSERVATIONS_SQL = f"""
+SELECT {_WITH_FLAGS.format(f=_flag_sql('Fertilizer_Used'), i=_flag_sql('Irrigation_Used'))}
+FROM (SELECT DISTINCT {_ALL} FROM observations WHERE {_COMPLETE})
+"""
+
+PREFERRED_SOURCE_SCAN_SQL = f"SELECT {_ALL} FROM observations"
+
+DROP_DUPLICATES_SQL = f"SELECT DISTINCT {_ALL} FROM observations"
+
+DROP_NULLS_SQL = f"SELECT {_ALL} FROM observations WHERE {_COMPLETE}"
+
+FLAGS_TO_BOOLEAN_SQL = f"""
+SELECT {_WITH_FLAGS.format(f=_flag_sql('Fertilizer_Used'), i=_flag_sql('Irrigation_Used'))}
+FROM observations
+"""
+
+FLAGS_TO_NUMERIC_SQL = f"""
+SELECT {_WITH_FLAGS.format(f=_flag_sql('Fertilizer_Used', '1.0::DOUBLE', '0.0::DOUBLE'),
+                           i=_flag_sql('Irrigation_Used', '1.0::DOUBLE', '0.0::DOUBLE'))}
+FROM observations
+"""
+
+RENAME_COLUMNS_SQL = """
+SELECT record_id, field_id, observed_at, Region, Soil_Type, Crop AS Crop_Type, Rainfall_mm,
+       Temperature_Celsius AS Temperature_C, Fertilizer_Used, Irrigation_Used,
+       Weather_Condition, Days_to_Harvest, Yield_tons_per_hectare AS Yield_Tons_ha,
+       Humidity_pct, Soil_pH, NPK_Score
+FROM observations
+"""
+
+DOWNCAST_TYPES_SQL = """
+SELECT CAST(record_id AS INTEGER) AS record_id, CAST(field_id AS INTEGER) AS field_id,
+       observed_at, Region, Soil_Type, Crop, CAST(Rainfall_mm AS FLOAT) AS Rainfall_mm,
+       CAST(Temperature_Celsius AS FLOAT) AS Temperature_Celsius, Fertilizer_Used,
+       Irrigation_Used, Weather_Condition, Days_to_Harvest,
+       CAST(Yield_tons_per_hectare AS FLOAT) AS Yield_tons_per_hectare,
+       CAST(Humidity_pct AS FLOAT) AS Humidity_pct, CAST(Soil_pH AS FLOAT) AS Soil_pH, NPK_Score
+FROM observations
+"""
+
+_PUBLICATION_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in _ALL.split(", "))
+
+BACKFILL_TIMESTAMPS_SQL = f"""
+WITH numbered AS (
+  SELECT *, row_number() OVER (ORDER BY {_PUBLICATION_ORDER}) - 1 AS p,
+         count(*) OVER () AS n
+  FROM observations)
+SELECT {_ALL},
+       TIMESTAMPTZ '2026-01-01 00:00:00+00' - (n - 1 - p) * INTERVAL 1 MINUTE AS Date
+FROM numbered
+"""
+
+SAMPLE_FRACTION_SQL = f"SELECT {_ALL} FROM observations WHERE {_unit_hash_sql('sample:42:')} < 0.1"
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT {_ALL}, CASE WHEN {_unit_hash_sql('split:42:')} < 0.8 THEN 'train' ELSE 'test' END AS split
+FROM observations
+"""
+
+BATCHED_INGEST_SQL = f"""
+WITH numbered AS (SELECT row_number() OVER (ORDER BY {_PUBLICATION_ORDER}) - 1 AS p FROM observations)
+SELECT CAST(p // 1000 + 1 AS INTEGER) AS batch_no, count(*) AS rows
+FROM numbered GROUP BY 1 ORDER BY 1
+"""
