@@ -196,7 +196,8 @@ def sql_reports(df: DataFrame, view: str = REPORT_VIEW) -> DataFrame:
         ranked = spark.sql(
             f"SELECT {number} AS report, '{title}' AS title, "
             f"ROW_NUMBER() OVER (ORDER BY {order}) AS position, "
-            f"to_json(struct({cols})) AS row FROM ({report_sql(number, view)})"
+            f"to_json(struct({cols}), map('ignoreNullFields', 'false')) AS row "
+            f"FROM ({report_sql(number, view)})"
         )
         parts.append(ranked)
     out = parts[0]

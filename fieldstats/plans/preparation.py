@@ -228,7 +228,10 @@ SELECT CAST(record_id AS INTEGER) AS record_id, CAST(field_id AS INTEGER) AS fie
 FROM observations
 """
 
-_PUBLICATION_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in _ALL.split(", "))
+_ORDER_COLUMNS = ["record_id", "observed_at"] + [
+    c for c in _ALL.split(", ") if c not in ("record_id", "observed_at")
+]
+_PUBLICATION_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in _ORDER_COLUMNS)
 
 BACKFILL_TIMESTAMPS_SQL = f"""
 WITH numbered AS (

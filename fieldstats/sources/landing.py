@@ -41,22 +41,23 @@ def preferred_source_scan(
 
 # --- raw CSV uploads -------------------------------------------------------
 
-_EXTRA = "_extra_field"
 _NEVER_NULL = "\u0000"
 
 
 def _text_fields(line: Column) -> Column:
-    """Split one CSV line into 12 text fields plus a 13th that flags extras.
-
-    Empty fields stay empty strings here (the null marker is a character that
-    never occurs), so a short line shows up as null trailing fields.
-    """
-    names = [f.name for f in S.UPLOAD_SCHEMA.fields] + [_EXTRA]
+    """Split one CSV line into its twelve text fields (quotes removed)."""
+    names = [f.name for f in S.UPLOAD_SCHEMA.fields]
     ddl = ", ".join(f"`{n}` string" for n in names)
     opts = {"nullValue": _NEVER_NULL, "emptyValue": "", "mode": "PERMISSIVE"}
     return F.from_csv(line, ddl, opts)
 
 
+def _field_count(text: Column) -> Column:
+    """Number of comma-separated fields, commas inside double quotes excluded."""
+    unquoted = F.regexp_replace(text, r'"(?:[^"]|"")*"', "")
+    return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + F.lit(1)
+
+
 def _nulled(text: Column) -> Column:
     return F.when(~text.isin(*S.CSV_NULL_TOKENS), text)
 
@@ -92,12 +93,13 @@ def csv_scan(lines: DataFrame) -> DataFrame:
     """
     body = lines.filter(F.col("line_no") != 1)
     text = F.regexp_replace(F.col("line"), r"\r$", "")
-    parsed = body.select("file_name", "line_no", _text_fields(text).alias("f"))
+    parsed = body.select("file_name", "line_no", text.alias("_text"), _text_fields(text).alias("f"))
+    text = F.col("_text")
 
     fields = S.UPLOAD_SCHEMA.fields
     raw = {f.name: _nulled(F.col("f")[f.name]) for f in fields}
     typed = {f.name: _typed(raw[f.name], f.dataType) for f in fields}
-    count_ok = F.col("f")[fields[-1].name].isNotNull() & F.col("f")[_EXTRA].isNull()
+    count_ok = _field_count(text) == F.lit(len(fields))
     values_ok = F.lit(True)
     for f in fields:
         values_ok = values_ok & (raw[f.name].isNull() | typed[f.name].isNotNull())
