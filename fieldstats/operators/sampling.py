@@ -53,10 +53,19 @@ def sample_capped(
     """At most ``max_points`` rows: exactly that many when the table is larger.
 
     Rows are ranked by a salted hash of the key, ties broken by the remaining
-    columns, and the first ``max_points`` kept; Spark plans this as a top-k
-    (per-partition heaps merged once), never a full sort. The cap is the
-    feature: chart points, not a way around data volume.
+    columns, and the first ``max_points`` kept. The cap is the feature (chart
+    points), not a way around data volume.
+
+    A top-k merges one heap per partition in a single place, so first keep
+    only rows whose hash is below a threshold expected to pass about ten
+    times ``max_points`` rows. When fewer than ``max_points`` pass, the
+    filter switches itself off, so the result is always the exact top-k.
+    Both guards are scalar subqueries (counts over the key column only).
     """
     rank = unit_hash(key, f"capped:{seed}:")
+    total = df.agg(F.count("*")).scalar()
+    threshold = F.least(F.lit(1.0), F.lit(10.0 * max_points) / F.greatest(total, F.lit(1)))
+    passing = df.filter(rank <= threshold).agg(F.count("*")).scalar()
+    candidates = df.filter((rank <= threshold) | (passing < F.lit(max_points)))
     others = [F.asc_nulls_first(c) for c in df.columns]
-    return df.orderBy(rank, *others).limit(max_points)
+    return candidates.orderBy(rank, *others).limit(max_points)

@@ -127,8 +127,8 @@ def publish_observations(
 ) -> DataFrame:
     """Publish every landed row as one keyless JSON message, in batches.
 
-    Offline the messages go to a message folder (Parquet, partitioned by
-    batch number); with ``kafka_servers`` they go to the topic. Returns
+    Offline the messages go to a message folder (Parquet, batch number as a
+    column); with ``kafka_servers`` they go to the topic. Returns
     the published (batch_no, value) rows.
     """
     df = observations(spark, data_dir)
@@ -136,9 +136,12 @@ def publish_observations(
     if kafka_servers:
         TP.write_kafka(encoded, kafka_servers, kafka_topic)
         return encoded
+    # batch_no stays a column: a folder per 1,000-row batch would not scale.
+    # Range partitioning in ``batched`` already keeps each file's batches
+    # contiguous, so a reader can replay batches in order by filtering.
     target = folder or fresh_folder(spark, "published_messages")
-    encoded.write.mode("errorifexists").partitionBy("batch_no").parquet(target)
-    return spark.read.parquet(target).select(F.col("batch_no").cast("int"), "value")
+    encoded.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target).select("batch_no", "value")
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

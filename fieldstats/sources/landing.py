@@ -120,3 +120,13 @@ def malformed_per_file(scanned: DataFrame) -> DataFrame:
         F.count("*").alias("lines"),
         F.sum(F.col("malformed").cast("long")).alias("malformed_lines"),
     )
+
+
+UPLOAD_HEADER = ",".join(f.name for f in S.UPLOAD_SCHEMA.fields)
+
+
+def unexpected_headers(lines: DataFrame) -> DataFrame:
+    """Files whose header line is not the declared one (a pushed-down scan of line 1)."""
+    header = F.regexp_replace(F.col("line"), r"\r$", "")
+    first = lines.filter(F.col("line_no") == 1)
+    return first.filter(header != F.lit(UPLOAD_HEADER)).select("file_name", F.col("line").alias("header"))

@@ -264,3 +264,10 @@ def test_json_decode_matches_python_json(spark, sf001):
             pass
     assert df.count() == len(msgs)
     assert df.filter("record_id IS NOT NULL").count() <= decodable
+
+
+def test_upload_headers_are_declared(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/upload_lines.parquet")
+    assert L.unexpected_headers(lines).count() == 0
+    odd_file = spark.createDataFrame([("x.csv", 1, "Crop,Region")], "file_name string, line_no int, line string")
+    assert L.unexpected_headers(odd_file).count() == 1
