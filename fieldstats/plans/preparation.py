@@ -111,12 +111,41 @@ def batched(df: DataFrame, batch_size: int = 1000) -> DataFrame:
     return positioned.withColumn("batch_no", batch).drop("_pos")
 
 
-def batched_ingest(spark: SparkSession, data_dir: str, batch_size: int = 1000) -> DataFrame:
-    """Batch number and size of each consecutive batch of landed rows."""
-    out = batched(observations(spark, data_dir), batch_size)
+def batch_sizes(df: DataFrame, batch_size: int = 1000) -> DataFrame:
+    """Batch number and size of each consecutive batch of ``df``'s rows."""
+    out = batched(df, batch_size)
     return out.groupBy("batch_no").agg(F.count("*").alias("rows")).orderBy("batch_no")
 
 
+def batched_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    batch_size: int = 1000,
+    interval: str = "0.5 seconds",
+    deliver: bool = True,
+) -> DataFrame:
+    """Feed landed rows in consecutive batches and report each batch's size.
+
+    With ``deliver`` the rows are published as messages and then delivered
+    one batch per trigger, ``interval`` apart, in batch order; the report is
+    taken from what was delivered. Without it, the batches are only cut.
+    """
+    if not deliver:
+        return batch_sizes(observations(spark, data_dir), batch_size)
+    from fieldstats.streaming.jobs import StreamRun, deliver_batches
+
+    published = fresh_folder(spark, "batched_messages")
+    messages_out = publish_observations(spark, data_dir, published, batch_size)
+    count = messages_out.agg(F.max("batch_no")).first()[0] or 0
+    if count == 0:
+        return batch_sizes(observations(spark, data_dir).limit(0), batch_size)
+    run = StreamRun.fresh(spark, "batched_ingest")
+    got = deliver_batches(spark, published, count, run, interval)
+    return got.groupBy(F.col("batch_no").cast("int").alias("batch_no")).agg(
+        F.count("*").alias("rows")
+    ).orderBy("batch_no")
+
+
 def publish_observations(
     spark: SparkSession,
     data_dir: str,
@@ -149,6 +178,14 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.csv_scan(upload_lines(spark, data_dir))
 
 
+def upload_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploaded file: data lines, malformed lines and the malformed share."""
+    counts = L.malformed_per_file(csv_scan(spark, data_dir))
+    return counts.withColumn(
+        "malformed_share", F.round(F.col("malformed_lines") / F.col("lines"), 4)
+    ).orderBy("file_name")
+
+
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return TP.json_decode(messages(spark, data_dir))
 

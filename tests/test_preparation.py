@@ -271,3 +271,36 @@ def test_upload_headers_are_declared(spark, sf001):
     assert L.unexpected_headers(lines).count() == 0
     odd_file = spark.createDataFrame([("x.csv", 1, "Crop,Region")], "file_name string, line_no int, line string")
     assert L.unexpected_headers(odd_file).count() == 1
+
+
+def test_paced_delivery_in_order_after_restart(spark, sf0001):
+    from fieldstats.streaming.jobs import StreamRun, deliver_batches
+
+    published = fresh_folder(spark, "paced")
+    P.publish_observations(spark, sf0001, published, batch_size=400)
+    batches = P.observations(spark, sf0001).count() // 400 + 1
+    run = StreamRun.fresh(spark, "paced_run")
+    first = deliver_batches(spark, published, 2, run, "0.2 seconds", timeout_s=120)
+    assert sorted(r[0] for r in first.select("batch_no").distinct().collect()) == [1, 2]
+    out = deliver_batches(spark, published, batches, run, "0.2 seconds", timeout_s=120)
+    per_batch = {r[0]: (r[1], r[2]) for r in out.groupBy("batch_no").agg(
+        C.F.count("*"), C.F.min("trigger_id")).collect()}
+    assert sorted(per_batch) == list(range(1, batches + 1))
+    triggers = [per_batch[b][1] for b in sorted(per_batch)]
+    assert triggers == sorted(triggers) and len(set(triggers)) == batches
+    assert all(per_batch[b][0] == 400 for b in range(1, batches))
+
+
+def test_batched_ingest_report(spark, sf0001):
+    report = P.batched_ingest(spark, sf0001, interval="0.1 seconds").collect()
+    n = P.observations(spark, sf0001).count()
+    assert [r.rows for r in report] == [1000] * (n // 1000) + ([n % 1000] if n % 1000 else [])
+    assert [r.batch_no for r in report] == list(range(1, len(report) + 1))
+
+
+def test_upload_quality_sums(spark, sf001):
+    q = P.upload_quality(spark, sf001).collect()
+    scanned = P.csv_scan(spark, sf001)
+    assert sum(r.lines for r in q) == scanned.count()
+    assert sum(r.malformed_lines for r in q) == scanned.filter("malformed").count()
+    assert all(0 <= r.malformed_share <= 1 for r in q)
