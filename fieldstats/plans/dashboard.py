@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldstats.operators import cleaning as C
 from fieldstats.operators import explore as E
+from fieldstats.operators import export as X
 from fieldstats.operators import sampling as SM
-from fieldstats.session import dataset_folder
+from fieldstats.session import dataset_folder, fresh_folder
 from fieldstats.sources.landing import preferred_source_scan
 from fieldstats.sources.tables import observations, table_path
 
@@ -130,6 +131,24 @@ def scatter_points(spark: SparkSession, data_dir: str, max_points: int = 1500) -
     return E.scatter_points(SM.sample_capped(rows(spark, data_dir), max_points))
 
 
+def csv_export(
+    spark: SparkSession,
+    data_dir: str,
+    crops: Sequence[str] = ("Wheat", "Maize"),
+    regions: Sequence[str] = ("North",),
+    start: str | dt.date | None = "2024-09-01",
+    end: str | dt.date | None = "2024-12-31",
+    export_date: dt.date | None = None,
+    folder: str | None = None,
+    single_file: bool = True,
+) -> DataFrame:
+    """Write the filtered dashboard rows as one headed CSV and read it back."""
+    day = export_date or dt.datetime.now(dt.timezone.utc).date()
+    chosen = E.apply_filters(rows(spark, data_dir), crops, regions, start, end)
+    path = X.write_csv_export(chosen, folder or fresh_folder(spark, "exports"), day, single_file)
+    return X.read_csv_export(spark, path, chosen.schema)
+
+
 # Reference SQL (DuckDB dialect) for the dashboard statistics. DASHBOARD_ROWS_SQL
 # is the common table expression the others start from.
 DASHBOARD_ROWS_SQL = """
@@ -252,3 +271,10 @@ WITH {DASHBOARD_ROWS_SQL}
 SELECT * FROM dashboard
 WHERE Date >= TIMESTAMPTZ '2024-10-01 00:00:00+00' AND Date < TIMESTAMPTZ '2024-11-01 00:00:00+00'
 """
+
+CSV_EXPORT_SQL = f"""
+WITH {DASHBOARD_ROWS_SQL}
+SELECT * FROM dashboard
+WHERE Crop_Type IN ('Wheat', 'Maize') AND Region IN ('North')
+  AND Date >= TIMESTAMPTZ '2024-09-01 00:00:00+00' AND Date < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+"""

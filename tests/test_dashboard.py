@@ -212,3 +212,29 @@ def test_sample_capped_is_sub_multiset(spark, sf001):
     assert all(every[k] >= v for k, v in picked.items())
     points = D.scatter_points(spark, sf001)
     assert points.columns == ["Rainfall_mm", "Yield_Tons_ha", "Crop_Type"] and points.count() == 1500
+
+
+def test_csv_export_round_trip(spark, odd):
+    folder = fresh_folder(spark, "export_test")
+    day = dt.date(2026, 1, 2)
+    df = D.csv_export(spark, odd, export_date=day, folder=folder)
+    assert_matches(df, D.CSV_EXPORT_SQL, odd)
+    import os
+
+    local = folder.replace("file:", "")
+    names = [n for n in os.listdir(local) if not n.startswith(".")]
+    assert names == ["crop_yield_export_2026-01-02.csv"]
+    with open(os.path.join(local, names[0]), encoding="utf-8") as fh:
+        header = fh.readline().strip()
+    assert header.split(",") == df.columns
+
+
+def test_csv_export_keeps_padded_text(spark):
+    from fieldstats.operators import export as X
+
+    folder = fresh_folder(spark, "export_pad")
+    # made-up rows with padded, empty and quoted text
+    src = spark.createDataFrame([(" North ", "", 'say "hi"'), ("x,y", None, "é")], "a string, b string, c string")
+    path = X.write_csv_export(src, folder, dt.date(2026, 1, 1))
+    back = X.read_csv_export(spark, path, src.schema)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, src.collect()), key=str)
