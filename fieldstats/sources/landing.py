@@ -130,3 +130,39 @@ def unexpected_headers(lines: DataFrame) -> DataFrame:
     header = F.regexp_replace(F.col("line"), r"\r$", "")
     first = lines.filter(F.col("line_no") == 1)
     return first.filter(header != F.lit(UPLOAD_HEADER)).select("file_name", F.col("line").alias("header"))
+
+
+def read_csv_files(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
+    """Read headed CSV files with the declared upload schema and null tokens.
+
+    Every field is read as text (no inference pass over the data), then typed
+    exactly as ``csv_scan`` types uploaded lines: the null tokens become null,
+    and a row whose field count is wrong or whose value does not parse is kept
+    with null values and malformed = true. ``infer_schema`` instead lets Spark
+    infer the types, as a quick look at an unknown file.
+    """
+    if infer_schema:
+        return spark.read.options(header="true", inferSchema="true").csv(path)
+    fields = S.UPLOAD_SCHEMA.fields
+    corrupt = "_corrupt_record"
+    text_schema = T.StructType(
+        [T.StructField(f.name, T.StringType()) for f in fields] + [T.StructField(corrupt, T.StringType())]
+    )
+    raw = (
+        spark.read.schema(text_schema)
+        .options(header="true", mode="PERMISSIVE", columnNameOfCorruptRecord=corrupt)
+        .options(nullValue=_NEVER_NULL, emptyValue="")
+        .csv(path)
+        .withColumn("file_name", F.input_file_name())
+    )
+    nulled = {f.name: _nulled(F.col(f.name)) for f in fields}
+    typed = {f.name: _typed(nulled[f.name], f.dataType) for f in fields}
+    values_ok = F.col(corrupt).isNull()
+    for f in fields:
+        values_ok = values_ok & (nulled[f.name].isNull() | typed[f.name].isNotNull())
+    good = F.coalesce(values_ok, F.lit(False))
+    return raw.select(
+        "file_name",
+        *[F.when(good, typed[f.name]).alias(f.name) for f in fields],
+        (~good).alias("malformed"),
+    )

@@ -69,3 +69,12 @@ def test_single_partition_steps_only_see_aggregates(spark, sf001, mod, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for op in _single_partition_inputs(plan):
         assert "Aggregate(" in op, op
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
+    from fieldstats.__main__ import job_names, main
+
+    names = job_names()
+    assert {"avg_yield_by_crop", "stream_ingest", "train_yield_model", "csv_export"} <= set(names)
+    assert main(["records_by_weather", sf0001, "--show", "3"]) == 0
+    assert "Total_Records" in capsys.readouterr().out

@@ -304,3 +304,26 @@ def test_upload_quality_sums(spark, sf001):
     assert sum(r.lines for r in q) == scanned.count()
     assert sum(r.malformed_lines for r in q) == scanned.filter("malformed").count()
     assert all(0 <= r.malformed_share <= 1 for r in q)
+
+
+def test_read_csv_files_matches_line_scan(spark, sf001):
+    import os
+
+    # write the uploaded lines back out as real CSV files, one per upload
+    folder = fresh_folder(spark, "csv_files")
+    local = folder.replace("file:", "")
+    os.makedirs(local, exist_ok=True)
+    rows = spark.read.parquet(f"{sf001}/upload_lines.parquet").orderBy("file_name", "line_no").collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.file_name, []).append(r.line)
+    for name, lines in by_file.items():
+        with open(os.path.join(local, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+    files = L.read_csv_files(spark, folder)
+    scanned = P.csv_scan(spark, sf001)
+    cols = [f.name for f in S.UPLOAD_SCHEMA.fields]
+    good_files = files.filter("NOT malformed").select(*cols)
+    good_lines = scanned.filter("NOT malformed").select(*cols)
+    assert good_files.exceptAll(good_lines).count() == 0 and good_lines.exceptAll(good_files).count() == 0
+    assert files.count() == scanned.count()
