@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldstats.operators.positions import with_running_total
 
 
 def exact_quantiles(
@@ -26,12 +25,21 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     names: Sequence[str],
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Per group: Records, Min, Max and the linearly interpolated quantiles.
 
     The p-quantile of n sorted values is the value at 0-based position
     p * (n - 1), interpolated between its two neighbours. Null values are
     left out; a group with no value gets null statistics.
+
+    Steps: (1) reduce rows to (group, value, count); (2) range-partition that
+    table on (group, value), so a hot group spans many partitions; (3) size
+    every (group, partition) piece and give it its offset within the group
+    (a small table); (4) find the piece holding each wanted position; (5)
+    only in those pieces, run a count over the sorted values to find the
+    value at the position. Only step (1) and (2) move the reduced table; step
+    (5) moves at most two pieces per quantile and group.
     """
     rows = df.select(group, value)
     counts = rows.filter(F.col(value).isNotNull()).groupBy(group, value).agg(
@@ -43,45 +51,55 @@ def exact_quantiles(
         F.min(value).alias("Min"),
         F.max(value).alias("Max"),
     )
-    # Global running count over (group, value); the group's own start is the
-    # running count of the groups before it (a window over the small stats).
-    running = with_running_total(counts, [group, value], "_c", name="_cum")
-    before = Window.orderBy(F.asc_nulls_first(group)).rowsBetween(Window.unboundedPreceding, -1)
-    starts = stats.select(
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    keys = [F.col(group).asc_nulls_first(), F.col(value).asc()]
+    ranged = counts.repartitionByRange(parts, *keys).withColumn("_part", F.spark_partition_id())
+
+    pieces = ranged.groupBy(group, "_part").agg(F.sum("_c").alias("_size"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.select(
         F.col(group).alias("_g"),
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"),
+        "_part",
+        "_size",
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"),
     )
-    located = running.join(starts, running[group].eqNullSafe(starts["_g"])).select(
-        group,
-        value,
-        (F.col("_cum") - F.col("_c") - F.col("_start")).alias("_from"),
-        (F.col("_cum") - F.col("_start")).alias("_to"),
-    )
-    # Target positions: for each quantile its lower and upper neighbour.
-    targets = []
+
+    ends = []
     for prob, name in zip(probs, names):
         pos = F.lit(prob) * (F.col("_n") - 1)
-        targets.append(
-            stats.filter(F.col("_n") > 0).select(
-                F.col(group).alias("_g"),
-                F.lit(name).alias("_q"),
-                pos.alias("_pos"),
-                F.floor(pos).alias("_k_lo"),
-                F.ceil(pos).alias("_k_hi"),
-            )
+        wanted = stats.filter(F.col("_n") > 0).select(
+            F.col(group).alias("_g"), F.lit(name).alias("_q"), pos.alias("_pos")
         )
-    target = targets[0]
-    for t in targets[1:]:
-        target = target.unionByName(t)
-    ends = target.select("_g", "_q", "_pos", F.col("_k_lo").alias("_k"), F.lit("lo").alias("_end"))
-    ends = ends.unionByName(
-        target.select("_g", "_q", "_pos", F.col("_k_hi").alias("_k"), F.lit("hi").alias("_end"))
+        for end, k in (("lo", F.floor("_pos")), ("hi", F.ceil("_pos"))):
+            ends.append(wanted.select("_g", "_q", "_pos", k.alias("_k"), F.lit(end).alias("_end")))
+    target = ends[0]
+    for more in ends[1:]:
+        target = target.unionByName(more)
+    placed = target.join(
+        pieces,
+        target["_g"].eqNullSafe(pieces["_g"])
+        & (target["_k"] >= pieces["_offset"])
+        & (target["_k"] < pieces["_offset"] + pieces["_size"]),
+    ).select(
+        target["_g"], "_q", "_pos", "_k", "_end", "_part", (F.col("_k") - F.col("_offset")).alias("_local_k")
+    )
+
+    needed = placed.select(F.col("_g").alias("_ng"), F.col("_part").alias("_np")).distinct()
+    chosen = ranged.join(
+        needed, ranged[group].eqNullSafe(needed["_ng"]) & (ranged["_part"] == needed["_np"]), "left_semi"
+    )
+    running = Window.partitionBy(group, "_part").orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    located = chosen.withColumn("_cum", F.sum("_c").over(running)).select(
+        F.col(group).alias("_rg"), F.col("_part").alias("_rp"), value, "_c", "_cum"
     )
     hit = located.join(
-        ends,
-        located[group].eqNullSafe(ends["_g"])
-        & (ends["_k"] >= located["_from"])
-        & (ends["_k"] < located["_to"]),
+        placed,
+        located["_rg"].eqNullSafe(placed["_g"])
+        & (located["_rp"] == placed["_part"])
+        & (placed["_local_k"] >= located["_cum"] - located["_c"])
+        & (placed["_local_k"] < located["_cum"]),
     )
     picked = hit.groupBy("_g", "_q", "_pos").agg(
         F.max(F.when(F.col("_end") == "lo", F.col(value))).alias("_v_lo"),

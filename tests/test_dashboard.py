@@ -238,3 +238,28 @@ def test_csv_export_keeps_padded_text(spark):
     path = X.write_csv_export(src, folder, dt.date(2026, 1, 1))
     back = X.read_csv_export(spark, path, src.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, src.collect()), key=str)
+
+
+def _linear_quantile(sorted_values, p):
+    pos = p * (len(sorted_values) - 1)
+    lo = int(pos // 1)
+    hi = min(lo + 1, len(sorted_values) - 1)
+    return sorted_values[lo] + (pos - lo) * (sorted_values[hi] - sorted_values[lo])
+
+
+@pytest.mark.parametrize("parts", [1, 7, 31])
+def test_exact_quantiles_hot_group_across_partitions(spark, parts):
+    from fieldstats.operators.quantiles import exact_quantiles
+
+    # made-up values: one group holds almost every row, with repeats
+    data = [("hot", float((i * 37) % 1001) / 10.0) for i in range(6000)]
+    data += [("cold", 1.0), ("cold", 5.0), ("single", 2.5), ("empty", None)]
+    df = spark.createDataFrame(data, "g string, v double")
+    out = {r["g"]: r for r in exact_quantiles(df, "g", "v", (0.25, 0.5, 0.75), ("Q1", "Median", "Q3"), parts).collect()}
+    for g in ("hot", "cold", "single"):
+        vs = sorted(v for k, v in data if k == g and v is not None)
+        r = out[g]
+        assert r["Records"] == len(vs) and r["Min"] == vs[0] and r["Max"] == vs[-1]
+        for p, col in ((0.25, "Q1"), (0.5, "Median"), (0.75, "Q3")):
+            assert r[col] == pytest.approx(_linear_quantile(vs, p))
+    assert out["empty"]["Records"] == 1 and out["empty"]["Q1"] is None
