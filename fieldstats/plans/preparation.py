@@ -29,7 +29,10 @@ def clean_observations(
     """
     target = processed_path or processed_location(spark, data_dir)
     cleaned = C.clean_observations(observations(spark, data_dir))
-    cleaned.write.mode("overwrite").parquet(target)
+    # Sorting each output file by time (no extra shuffle) gives Parquet row
+    # groups tight min/max statistics, so the dashboard's date filter skips
+    # most of them.
+    cleaned.sortWithinPartitions(S.OBSERVED_AT).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 

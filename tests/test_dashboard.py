@@ -248,14 +248,16 @@ def _linear_quantile(sorted_values, p):
 
 
 @pytest.mark.parametrize("parts", [1, 7, 31])
-def test_exact_quantiles_hot_group_across_partitions(spark, parts):
+@pytest.mark.parametrize("limit", [0, 100_000])
+def test_exact_quantiles_hot_group_across_partitions(spark, parts, limit):
     from fieldstats.operators.quantiles import exact_quantiles
 
     # made-up values: one group holds almost every row, with repeats
     data = [("hot", float((i * 37) % 1001) / 10.0) for i in range(6000)]
     data += [("cold", 1.0), ("cold", 5.0), ("single", 2.5), ("empty", None)]
     df = spark.createDataFrame(data, "g string, v double")
-    out = {r["g"]: r for r in exact_quantiles(df, "g", "v", (0.25, 0.5, 0.75), ("Q1", "Median", "Q3"), parts).collect()}
+    out = {r["g"]: r for r in exact_quantiles(
+        df, "g", "v", (0.25, 0.5, 0.75), ("Q1", "Median", "Q3"), parts, max_distinct_in_memory=limit).collect()}
     for g in ("hot", "cold", "single"):
         vs = sorted(v for k, v in data if k == g and v is not None)
         r = out[g]
@@ -263,3 +265,16 @@ def test_exact_quantiles_hot_group_across_partitions(spark, parts):
         for p, col in ((0.25, "Q1"), (0.5, "Median"), (0.75, "Q3")):
             assert r[col] == pytest.approx(_linear_quantile(vs, p))
     assert out["empty"]["Records"] == 1 and out["empty"]["Q1"] is None
+
+
+def test_both_exact_paths_agree_on_tables(spark, sf001):
+    from fieldstats.operators.quantiles import exact_quantiles
+
+    rows = D.rows(spark, sf001)
+    args = (rows, "Crop_Type", "Yield_Tons_ha", (0.25, 0.5, 0.75), ("Q1", "Median", "Q3"), 8)
+    in_memory = sorted(map(tuple, exact_quantiles(*args).collect()), key=str)
+    ranked = sorted(map(tuple, exact_quantiles(*args, max_distinct_in_memory=0).collect()), key=str)
+    assert len(in_memory) == len(ranked)
+    for a, b in zip(in_memory, ranked):
+        assert a[:3] == b[:3] and a[-1] == b[-1]
+        assert all(x == pytest.approx(y) for x, y in zip(a[3:6], b[3:6]))
