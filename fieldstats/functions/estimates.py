@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Heuristic weights and limits, as the original rule of thumb states them.
+# Heuristic weights and limits of the rule of thumb.
 BASE = 2.5
 FERTILIZER_WEIGHT = 0.8
 IRRIGATION_WEIGHT = 0.6

@@ -60,7 +60,7 @@ def filter_date_range(
     """Keep rows from ``start`` 00:00 UTC through the whole ``end`` day.
 
     Skipped unless both dates are given. With ``whole_end_day`` false the
-    upper bound is ``end`` 00:00 inclusive, as the original dashboard did.
+    upper bound is ``end`` 00:00 inclusive (the older, end-exclusive behaviour).
     Bounds are instants, so the filter is pushed to the scan.
     """
     start, end = as_date(start), as_date(end)

@@ -149,7 +149,7 @@ def csv_export(
     return X.read_csv_export(spark, path, chosen.schema)
 
 
-# Reference SQL (DuckDB dialect) for the dashboard statistics. DASHBOARD_ROWS_SQL
+# Expected-result SQL (DuckDB dialect) for the dashboard statistics. DASHBOARD_ROWS_SQL
 # is the common table expression the others start from.
 DASHBOARD_ROWS_SQL = """
 dashboard AS (

@@ -25,7 +25,7 @@ def weather_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return EN.weather_enrich(weather_readings(spark, data_dir), places(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 LOCATION_LOOKUP_SQL = f"""
 WITH c AS (SELECT place_name, lat, lon FROM places WHERE place_kind = 'city'),
 d AS (SELECT lat, lon FROM c WHERE place_name = '{DEFAULT_PLACE}')

@@ -176,7 +176,7 @@ def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.orderBy(F.asc_nulls_last(S.CROP))
 
 
-# Reference SQL (DuckDB dialect) for the jobs whose answer is fixed by the data.
+# Expected-result SQL (DuckDB dialect) for the jobs whose answer is fixed by the data.
 _CLEAN_MODEL_ROWS = """
 cleaned AS (
   SELECT DISTINCT * FROM observations

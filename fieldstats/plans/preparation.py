@@ -76,19 +76,13 @@ def backfill_timestamps(
     return C.backfill_timestamps(observations(spark, data_dir), end)
 
 
-def backfill_columns(
-    spark: SparkSession, data_dir: str, seed: int = 42, drop_sensors: bool = True
-) -> DataFrame:
-    """Stand-in sensor columns for observations recorded without them.
+def backfill_columns(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Stand-in humidity, pH and NPK columns where the landed table lacks them.
 
-    With ``drop_sensors`` the job first removes the humidity, pH and NPK
-    columns, as for a field kit that has none, so the stand-ins are drawn;
-    without it the landed table comes back unchanged.
+    Columns that exist are kept as they are, so on a table that has all three
+    the job returns its input unchanged.
     """
-    df = observations(spark, data_dir)
-    if drop_sensors:
-        df = df.drop(S.HUMIDITY, S.PH, S.NPK)
-    return C.backfill_columns(df, seed)
+    return C.backfill_columns(observations(spark, data_dir), seed)
 
 
 def sample_fraction(
@@ -193,7 +187,7 @@ def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return TP.json_decode(messages(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) for the preparation jobs.
+# Expected-result SQL (DuckDB dialect) for the preparation jobs.
 _ALL = (
     "record_id, field_id, observed_at, Region, Soil_Type, Crop, Rainfall_mm, "
     "Temperature_Celsius, Fertilizer_Used, Irrigation_Used, Weather_Condition, "

@@ -57,7 +57,7 @@ def sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.sql_reports(observations(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their own names) used
+# Expected-result SQL (DuckDB dialect, tables as views under their own names) used
 # by the tests to check each report on whole tables.
 _FLAG_SQL = "coalesce(upper(trim({c})) = 'TRUE', false)"
 

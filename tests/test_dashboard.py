@@ -6,7 +6,7 @@ from fieldstats.operators import explore as E
 from fieldstats.operators.sampling import sample_capped
 from fieldstats.plans import dashboard as D
 from fieldstats.session import fresh_folder
-from tests.oracle import assert_matches
+from tests.sqlcheck import assert_matches
 
 WITH_SQL = [
     "kpi_summary",
@@ -125,7 +125,7 @@ def test_correlation_laws(spark, sf001):
 
 
 def test_correlation_matches_duckdb_corr(spark, sf001):
-    from tests.oracle import duck_rows
+    from tests.sqlcheck import duck_rows
 
     sql = (
         f"WITH {D.DASHBOARD_ROWS_SQL} SELECT corr(Rainfall_mm, Yield_Tons_ha), "

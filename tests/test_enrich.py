@@ -2,7 +2,7 @@ import pytest
 
 from fieldstats.operators import enrich as EN
 from fieldstats.plans import enrich as EJ
-from tests.oracle import assert_matches
+from tests.sqlcheck import assert_matches
 
 
 @pytest.mark.parametrize("name", ["location_lookup", "region_locations", "weather_enrich"])

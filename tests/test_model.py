@@ -7,7 +7,7 @@ from fieldstats.operators import model as M
 from fieldstats.operators import requests as RQ
 from fieldstats.plans import model as MJ
 from fieldstats.session import fresh_folder
-from tests.oracle import assert_matches
+from tests.sqlcheck import assert_matches
 
 WITH_SQL = [
     "heuristic_yield",

@@ -14,7 +14,7 @@ from fieldstats.session import fresh_folder
 from fieldstats.sources import landing as L
 from fieldstats.sources import topic as TP
 from fieldstats.sources.tables import observations
-from tests.oracle import assert_matches, canonical
+from tests.sqlcheck import assert_matches, canonical
 
 WITH_SQL = [
     "drop_duplicates",
@@ -116,7 +116,8 @@ def test_backfill_timestamps_three_rows(spark):
 
 
 def test_backfill_columns(spark, sf001):
-    out = P.backfill_columns(spark, sf001, seed=7)
+    without = observations(spark, sf001).drop(S.HUMIDITY, S.PH, S.NPK)
+    out = C.backfill_columns(without, seed=7)
     assert out.columns == [f.name for f in S.OBSERVATION_SCHEMA.fields]
     rows = out.select(S.HUMIDITY, S.PH, S.NPK).collect()
     n = len(rows)
@@ -126,9 +127,9 @@ def test_backfill_columns(spark, sf001):
         width = (hi - lo + (1 if i == 2 else 0)) / 10
         tenths = Counter(min(9, int((v - lo) / width)) for v in vals)
         assert all(abs(tenths[k] / n - 0.1) <= 0.03 for k in range(10))
-    again = P.backfill_columns(spark, sf001, seed=7)
+    again = C.backfill_columns(without.repartition(5), seed=7)
     assert canonical(again) == canonical(out)
-    kept = P.backfill_columns(spark, sf001, drop_sensors=False)
+    kept = P.backfill_columns(spark, sf001)
     assert kept.exceptAll(observations(spark, sf001)).count() == 0
 
 

@@ -2,7 +2,7 @@ import pytest
 
 from fieldstats.operators import reports as OR
 from fieldstats.plans import reports as R
-from tests.oracle import assert_matches
+from tests.sqlcheck import assert_matches
 
 REPORTS = [
     "avg_yield_by_crop",
