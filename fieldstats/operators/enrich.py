@@ -96,3 +96,20 @@ def weather_enrich(
         F.coalesce(F.round(F.col("r.Temperature_C"), 1), F.lit(default_temperature)).alias("Temperature_C"),
         F.coalesce(F.round(F.col("r.Humidity_pct"), 1), F.lit(default_humidity)).alias("Humidity_pct"),
     ).orderBy("place_name")
+
+
+def region_yield_map(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Rows and mean yield per region of (filtered) dashboard rows, with coordinates.
+
+    The dashboard's map: one point per region value present in ``rows``
+    (exploration names), placed at the region's coordinates when a region
+    row of ``places`` matches exactly, else without coordinates.
+    """
+    per_region = rows.groupBy(S.REGION).agg(
+        F.count("*").alias("Records"), F.avg(S.D_YIELD).alias("Avg_Yield")
+    )
+    region = regions(places).select(F.col("place_name").alias("_name"), "lat", "lon")
+    joined = per_region.join(bounded_broadcast(region), F.col(S.REGION) == F.col("_name"), "left")
+    return joined.select(S.REGION, "lat", "lon", "Records", "Avg_Yield").orderBy(
+        F.asc_nulls_first(S.REGION)
+    )

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldstats.operators import enrich as EN
+from fieldstats.operators.explore import apply_filters
+from fieldstats.plans.dashboard import rows as dashboard_rows
 from fieldstats.sources.tables import observations, places, weather_readings
 
 # The place unknown stations fall back to (the capital city of these tables).
@@ -25,6 +30,19 @@ def weather_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return EN.weather_enrich(weather_readings(spark, data_dir), places(spark, data_dir))
 
 
+def region_yield_map(
+    spark: SparkSession,
+    data_dir: str,
+    crops: Sequence[str] | None = None,
+    regions: Sequence[str] | None = None,
+    start: str | dt.date | None = None,
+    end: str | dt.date | None = None,
+) -> DataFrame:
+    """Mean yield per region over the filtered dashboard rows, for the map."""
+    chosen = apply_filters(dashboard_rows(spark, data_dir), crops, regions, start, end)
+    return EN.region_yield_map(chosen, places(spark, data_dir))
+
+
 # Expected-result SQL (DuckDB dialect).
 LOCATION_LOOKUP_SQL = f"""
 WITH c AS (SELECT place_name, lat, lon FROM places WHERE place_kind = 'city'),
@@ -52,3 +70,21 @@ SELECT c.place_name, r.read_at,
 FROM c LEFT JOIN r ON r.place = c.place_name AND r.rk = 1
 ORDER BY c.place_name
 """
+
+REGION_YIELD_MAP_SQL = """
+WITH d AS (
+  SELECT Region, Yield_tons_per_hectare AS y FROM observations
+  WHERE record_id IS NOT NULL AND field_id IS NOT NULL AND observed_at IS NOT NULL
+    AND Region IS NOT NULL AND Soil_Type IS NOT NULL AND Crop IS NOT NULL
+    AND Rainfall_mm IS NOT NULL AND NOT isnan(Rainfall_mm)
+    AND Temperature_Celsius IS NOT NULL AND NOT isnan(Temperature_Celsius)
+    AND Fertilizer_Used IS NOT NULL AND Irrigation_Used IS NOT NULL
+    AND Weather_Condition IS NOT NULL AND Days_to_Harvest IS NOT NULL
+    AND Yield_tons_per_hectare IS NOT NULL AND NOT isnan(Yield_tons_per_hectare)
+    AND Humidity_pct IS NOT NULL AND NOT isnan(Humidity_pct)
+    AND Soil_pH IS NOT NULL AND NOT isnan(Soil_pH) AND NPK_Score IS NOT NULL),
+g AS (SELECT Region, count(*) AS Records, avg(y) AS Avg_Yield FROM d GROUP BY Region)
+SELECT g.Region, p.lat, p.lon, g.Records, g.Avg_Yield
+FROM g LEFT JOIN (SELECT * FROM places WHERE place_kind = 'region') p ON g.Region = p.place_name
+ORDER BY g.Region NULLS FIRST
+"""

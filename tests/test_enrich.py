@@ -5,7 +5,7 @@ from fieldstats.plans import enrich as EJ
 from tests.sqlcheck import assert_matches
 
 
-@pytest.mark.parametrize("name", ["location_lookup", "region_locations", "weather_enrich"])
+@pytest.mark.parametrize("name", ["location_lookup", "region_locations", "weather_enrich", "region_yield_map"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_enrich_matches_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
@@ -45,3 +45,11 @@ def test_latest_reading_null_value_uses_default(spark):
         "reading_id bigint, place string, read_at timestamp, Temperature_C double, Humidity_pct double")
     town = [r for r in EN.weather_enrich(readings, _places(spark)).collect() if r.place_name == "Town"][0]
     assert (town.Temperature_C, town.Humidity_pct) == (26.0, 55.6)
+
+
+def test_region_map_follows_filters(spark, sf001):
+    north = EJ.region_yield_map(spark, sf001, regions=["North"]).collect()
+    assert [r.Region for r in north] == ["North"] and north[0].lat is not None
+    wheat = EJ.region_yield_map(spark, sf001, crops=["Wheat"]).collect()
+    everything = EJ.region_yield_map(spark, sf001).collect()
+    assert sum(r.Records for r in wheat) < sum(r.Records for r in everything)
