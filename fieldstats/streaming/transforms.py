@@ -66,17 +66,21 @@ def scored_records(cleaned: DataFrame, model: PipelineModel) -> DataFrame:
     return score(model, numeric).select(S.RECORD_ID, S.CROP, S.YIELD, "prediction")
 
 
-def throughput(topic: DataFrame, lateness: str = "1 hour", seconds: int = 5) -> DataFrame:
+def throughput(topic: DataFrame, lateness: str | None = None, seconds: int = 5) -> DataFrame:
     """Messages, messages per second and mean broker delay per time window.
 
     Windows are ``seconds`` long on sent_at, aligned to the epoch. Every
     message counts; the delay averages sent_at - observed_at over messages
-    whose observation time decodes. The watermark on broker time lets old
-    windows leave the state store.
+    whose observation time decodes. Without ``lateness`` every message
+    counts however late it is read (the state is one small row per window);
+    with it, a watermark on broker time lets old windows leave the state
+    store, and messages read later than that are dropped.
     """
     observed = decode_payload(F.col("payload"))[S.OBSERVED_AT]
     delay = (F.unix_micros("sent_at") - F.unix_micros(observed)) / F.lit(1_000_000.0)
-    timed = topic.select("sent_at", delay.alias("_delay")).withWatermark("sent_at", lateness)
+    timed = topic.select("sent_at", delay.alias("_delay"))
+    if lateness:
+        timed = timed.withWatermark("sent_at", lateness)
     counted = timed.groupBy(F.window("sent_at", f"{seconds} seconds").alias("w")).agg(
         F.count("*").alias("messages"), F.avg("_delay").alias("mean_delay_s")
     )
