@@ -26,3 +26,19 @@ def rounded_value(column: str | Column, decimals: int) -> Column:
     """One value rounded half away from zero on its shortest decimal form."""
     c = F.col(column) if isinstance(column, str) else column
     return F.round(c, decimals)
+
+
+def rounded_mean_sql(column: str, decimals: int) -> str:
+    """The same rounded mean as DuckDB SQL text, for expected-result checks.
+
+    Values are summed as whole micro-units (exact integers) and divided with
+    integer arithmetic that rounds half away from zero, so ties are exact.
+    """
+    scale = 10 ** (6 - decimals)
+    total = f"sum(TRY_CAST(round({column} * 1000000) AS HUGEINT))"
+    denom = f"(count({column}) * {scale})"
+    return (
+        f"CASE WHEN bool_or(isnan({column})) THEN 'NaN'::DOUBLE "
+        f"WHEN count({column}) = 0 THEN NULL "
+        f"ELSE sign({total}) * ((abs({total}) * 2 + {denom}) // (2 * {denom})) / {10 ** decimals}.0 END"
+    )

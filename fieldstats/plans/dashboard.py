@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldstats.functions.means import rounded_mean_sql
 from fieldstats.operators import cleaning as C
 from fieldstats.operators import explore as E
 from fieldstats.operators import export as X
@@ -177,9 +178,9 @@ DASHBOARD_DATASET_SQL = f"WITH {DASHBOARD_ROWS_SQL} SELECT * FROM dashboard"
 KPI_SUMMARY_SQL = f"""
 WITH {DASHBOARD_ROWS_SQL}
 SELECT count(*) AS Records,
-       coalesce(round(avg(Yield_Tons_ha::DECIMAL(18,6)), 2)::DOUBLE, 0.0) AS Avg_Yield,
-       coalesce(round(avg(Temperature_C::DECIMAL(18,6)), 1)::DOUBLE, 0.0) AS Avg_Temperature,
-       coalesce(round(avg(NPK_Score::DECIMAL(18,6)), 0)::DOUBLE, 0.0) AS Avg_NPK
+       coalesce({rounded_mean_sql("Yield_Tons_ha", 2)}, 0.0) AS Avg_Yield,
+       coalesce({rounded_mean_sql("Temperature_C", 1)}, 0.0) AS Avg_Temperature,
+       coalesce({rounded_mean_sql("CAST(NPK_Score AS DOUBLE)", 0)}, 0.0) AS Avg_NPK
 FROM dashboard
 """
 

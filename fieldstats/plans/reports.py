@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldstats.functions.means import rounded_mean_sql
 from fieldstats.operators import reports as R
 from fieldstats.sources.tables import observations
 
@@ -63,11 +64,8 @@ _FLAG_SQL = "coalesce(upper(trim({c})) = 'TRUE', false)"
 
 
 def _mean_sql(c: str) -> str:
-    """Mean rounded half away from zero on exact decimals; NaN if any is NaN."""
-    return (
-        f"CASE WHEN bool_or(isnan({c})) THEN 'NaN'::DOUBLE "
-        f"ELSE round(avg(TRY_CAST({c} AS DECIMAL(18,6))), 2)::DOUBLE END"
-    )
+    """Mean rounded half away from zero on exact values; NaN if any is NaN."""
+    return rounded_mean_sql(c, 2)
 
 
 _Y = _mean_sql("Yield_tons_per_hectare")
