@@ -54,6 +54,39 @@ def heuristic_yield(
     return F.when(ok, limited)
 
 
+def heuristic_rounded(
+    rain: Column, temp: Column, days: Column, fert: Column, irr: Column, decimals: int = 2
+) -> Column:
+    """The heuristic rounded half away from zero on its exact value.
+
+    Times 3000 every term of the rule is a finite decimal:
+    7500 + 2400 fert + 1800 irr + 1.5 rain + 22.5 temp + 8 days, with rain and
+    temperature taken at their stored (shortest) decimal value. The sum is
+    exact in DECIMAL arithmetic, limited to [3000, 25500], and divided by 3000
+    once at scale 10, which cannot turn a non-tie into a tie before the final
+    rounding.
+    """
+    def dec(c: Column) -> Column:
+        return c.try_cast("decimal(20,6)")
+
+    flags = F.lit(2400) * F.coalesce(fert, F.lit(0.0)).cast("decimal(2,0)") + F.lit(1800) * F.coalesce(
+        irr, F.lit(0.0)
+    ).cast("decimal(2,0)")
+    scaled = (
+        F.lit(7500).cast("decimal(5,0)")
+        + flags
+        + F.lit(1.5).cast("decimal(2,1)") * dec(rain)
+        + F.lit(22.5).cast("decimal(3,1)") * dec(temp)
+        + F.lit(8).cast("decimal(1,0)") * days.cast("decimal(10,0)")
+    )
+    low = F.lit(LOWEST * 3000).cast("decimal(6,0)")
+    high = F.lit(HIGHEST * 3000).cast("decimal(6,0)")
+    limited = F.least(F.greatest(scaled, low), high)
+    value = F.round(limited / F.lit(3000).cast("decimal(4,0)"), decimals).cast("double")
+    ok = _usable(rain) & _usable(temp) & days.isNotNull()
+    return F.when(ok, value)
+
+
 def advice_tier(prediction: Column) -> Column:
     """strong at 5 or more, moderate at 3 or more, else low; null stays null."""
     return (

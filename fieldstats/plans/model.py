@@ -149,8 +149,11 @@ def heuristic_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yield_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heuristic estimate at 2 decimals (exact rounding) and its advice tier."""
     df = observations(spark, data_dir)
-    prediction = F.round(_heuristic(df), 2)
+    prediction = EST.heuristic_rounded(
+        F.col(S.RAIN), F.col(S.TEMP), F.col(S.DAYS), flag_number(df, S.FERT), flag_number(df, S.IRR)
+    )
     return df.select(S.RECORD_ID, prediction.alias("prediction"), EST.advice_tier(prediction).alias("tier"))
 
 
@@ -203,8 +206,24 @@ CASE WHEN Rainfall_mm IS NULL OR isnan(Rainfall_mm) OR Temperature_Celsius IS NU
 
 HEURISTIC_YIELD_SQL = f"SELECT record_id, {_HEURISTIC_SQL} AS heuristic FROM observations"
 
+# The rounded heuristic in exact integer units of 1e-7 (times 3000), rounded
+# half away from zero with integer division.
+_HEURISTIC_ROUNDED_SQL = """
+CASE WHEN Rainfall_mm IS NULL OR isnan(Rainfall_mm) OR Temperature_Celsius IS NULL
+          OR isnan(Temperature_Celsius) OR Days_to_Harvest IS NULL THEN NULL
+     ELSE ((2 * least(greatest(
+        CAST(75000000000 AS HUGEINT)
+        + 24000000000 * (CASE WHEN upper(trim(Fertilizer_Used)) = 'TRUE' THEN 1 ELSE 0 END)
+        + 18000000000 * (CASE WHEN upper(trim(Irrigation_Used)) = 'TRUE' THEN 1 ELSE 0 END)
+        + 15 * TRY_CAST(round(Rainfall_mm * 1000000) AS HUGEINT)
+        + 225 * TRY_CAST(round(Temperature_Celsius * 1000000) AS HUGEINT)
+        + 80000000 * CAST(Days_to_Harvest AS HUGEINT),
+        CAST(30000000000 AS HUGEINT)), CAST(255000000000 AS HUGEINT)) + 300000000)
+        // 600000000) / 100.0 END
+"""
+
 YIELD_RECOMMENDATION_SQL = f"""
-WITH h AS (SELECT record_id, round({_HEURISTIC_SQL}, 2) AS prediction FROM observations)
+WITH h AS (SELECT record_id, {_HEURISTIC_ROUNDED_SQL} AS prediction FROM observations)
 SELECT record_id, prediction,
        CASE WHEN prediction >= 5 THEN 'strong' WHEN prediction >= 3 THEN 'moderate'
             WHEN prediction IS NOT NULL THEN 'low' END AS tier

@@ -156,3 +156,13 @@ def test_request_defaults_fill_only_nulls(spark):
         "Sorghum", "Sunny", "Loamy", 90, 1.0, 0.0)
     b = out[2]
     assert (b.Weather_Condition, b.Soil_Type, b.Days_to_Harvest, b.Fertilizer_Used) == ("Rainy", "Clay", 120, 0.0)
+
+
+def test_rounded_heuristic_exact_ties(spark):
+    # 3.305 and 4.645 are exact ties of the rule; half away from zero rounds up
+    rows = [(621.25, 29.65, 102, 0.0, 0.0), (537.95, 34.67, 81, 1.0, 1.0), (20000.0, 20.0, 100, 0.0, 0.0),
+            (-20000.0, 20.0, 100, 0.0, 0.0), (float("nan"), 20.0, 100, 0.0, 0.0)]
+    df = spark.createDataFrame(rows, "r double, t double, d int, f double, i double")
+    cols = [F.col(c) for c in ("r", "t", "d", "f", "i")]
+    got = [x[0] for x in df.select(EST.heuristic_rounded(*cols)).collect()]
+    assert got == [3.31, 4.65, 8.5, 1.0, None]
