@@ -14,6 +14,7 @@ def test_enrich_matches_sql(spark, request, name, folder):
 
 
 def _places(spark):
+    # made-up places for the test
     rows = [("Capital", "city", "North", 1.0, 2.0), ("Town", "city", "South", 3.0, 4.0),
             ("North", "region", "North", 5.0, 6.0)]
     return spark.createDataFrame(rows, "place_name string, place_kind string, region string, lat double, lon double")

@@ -5,7 +5,6 @@ import json
 from collections import Counter
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from fieldstats import schema as S
 from fieldstats.operators import cleaning as C
