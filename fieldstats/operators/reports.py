@@ -115,89 +115,123 @@ def weather_fertilizer_effect(df: DataFrame) -> DataFrame:
     return mean_yield_report(rows, [S.WEATHER, S.FERT])
 
 
-# --- the same reports as Spark SQL over a registered view -------------------
+# --- the same reports as Spark SQL over registered views ---------------------
 
 REPORT_VIEW = "crop_data"
-_FLAG = "coalesce(upper(trim({c})) = 'TRUE', false)"
-# Rounded mean on exact decimals, NaN when any value is NaN (see rounded_mean).
-_MEAN = (
-    "CASE WHEN coalesce(bool_or(isnan({c})), false) THEN double('NaN') "
-    "ELSE CAST(ROUND(AVG(try_cast({c} AS DECIMAL(18,6))), 2) AS DOUBLE) END"
-)
+CUBE_VIEW = "crop_data_cube"
+_DEC = "decimal(18,6)"
+
+
+def report_cube(df: DataFrame) -> DataFrame:
+    """One row per (crop, region, weather, fertilizer, irrigation) cell.
+
+    Each cell holds its row count and, for yield, temperature and rainfall,
+    the exact DECIMAL sum and count of usable values and whether any value is
+    NaN. Every grouped report is a re-aggregation of these cells, so the ten
+    reports need one scan for the cells plus one top-k scan for report 6.
+    """
+    measures = {"y": S.YIELD, "t": S.TEMP, "r": S.RAIN}
+    aggs = [F.count("*").alias("rows")]
+    for short, column in measures.items():
+        exact = F.col(column).try_cast(_DEC)
+        aggs += [
+            F.sum(exact).alias(f"{short}_sum"),
+            F.count(exact).alias(f"{short}_n"),
+            F.bool_or(F.isnan(column)).alias(f"{short}_nan"),
+        ]
+    keys = [
+        F.col(S.CROP),
+        F.col(S.REGION),
+        F.col(S.WEATHER),
+        flag_expression(df, S.FERT).alias(S.FERT),
+        flag_expression(df, S.IRR).alias(S.IRR),
+    ]
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def _cube_mean(short: str) -> str:
+    """Rounded mean of a measure re-aggregated from cube cells."""
+    return (
+        f"CASE WHEN coalesce(bool_or({short}_nan), false) THEN double('NaN') "
+        f"ELSE CAST(ROUND(SUM({short}_sum) / NULLIF(SUM({short}_n), 0), 2) AS DOUBLE) END"
+    )
+
+
+_Y = _cube_mean("y")
 
-# (number, title, query, order, limit) in Spark SQL over the view. The flag
-# expression is written out so each query reads on its own.
+# (number, title, query, order, limit) in Spark SQL. Report 6 lists rows, so
+# it reads the row view; the others re-aggregate the cube view.
 SPARK_SQL_REPORTS = (
     (1, "Average yield by crop",
-     f"SELECT Crop, {_MEAN.format(c='Yield_tons_per_hectare')} AS Avg_Yield "
-     f"FROM {REPORT_VIEW} GROUP BY Crop",
+     f"SELECT Crop, {_Y} AS Avg_Yield FROM {CUBE_VIEW} GROUP BY Crop",
      "Avg_Yield DESC NULLS LAST, Crop ASC NULLS FIRST", None),
     (2, "Average yield by region",
-     f"SELECT Region, {_MEAN.format(c='Yield_tons_per_hectare')} AS Avg_Yield "
-     f"FROM {REPORT_VIEW} GROUP BY Region",
+     f"SELECT Region, {_Y} AS Avg_Yield FROM {CUBE_VIEW} GROUP BY Region",
      "Avg_Yield DESC NULLS LAST, Region ASC NULLS FIRST", None),
     (3, "Average yield by weather",
-     f"SELECT Weather_Condition, {_MEAN.format(c='Yield_tons_per_hectare')} AS Avg_Yield "
-     f"FROM {REPORT_VIEW} GROUP BY Weather_Condition",
+     f"SELECT Weather_Condition, {_Y} AS Avg_Yield FROM {CUBE_VIEW} GROUP BY Weather_Condition",
      "Avg_Yield DESC NULLS LAST, Weather_Condition ASC NULLS FIRST", None),
     (4, "Effect of fertilizer on yield",
-     f"SELECT {_FLAG.format(c='Fertilizer_Used')} AS Fertilizer_Used, COUNT(*) AS Total_Records, "
-     f"{_MEAN.format(c='Yield_tons_per_hectare')} AS Avg_Yield FROM {REPORT_VIEW} GROUP BY 1",
+     f"SELECT Fertilizer_Used, SUM(rows) AS Total_Records, {_Y} AS Avg_Yield "
+     f"FROM {CUBE_VIEW} GROUP BY Fertilizer_Used",
      "Avg_Yield DESC NULLS LAST, Fertilizer_Used ASC", None),
     (5, "Effect of irrigation on yield",
-     f"SELECT {_FLAG.format(c='Irrigation_Used')} AS Irrigation_Used, COUNT(*) AS Total_Records, "
-     f"{_MEAN.format(c='Yield_tons_per_hectare')} AS Avg_Yield FROM {REPORT_VIEW} GROUP BY 1",
+     f"SELECT Irrigation_Used, SUM(rows) AS Total_Records, {_Y} AS Avg_Yield "
+     f"FROM {CUBE_VIEW} GROUP BY Irrigation_Used",
      "Avg_Yield DESC NULLS LAST, Irrigation_Used ASC", None),
     (6, "Top 10 highest yield records",
      f"SELECT Crop, Region, Weather_Condition, Yield_tons_per_hectare FROM {REPORT_VIEW}",
      "Yield_tons_per_hectare DESC NULLS LAST, Crop ASC NULLS FIRST, "
      "Region ASC NULLS FIRST, Weather_Condition ASC NULLS FIRST", 10),
     (7, "Best crop and region pairs",
-     f"SELECT Crop, Region, {_MEAN.format(c='Yield_tons_per_hectare')} AS Avg_Yield "
-     f"FROM {REPORT_VIEW} GROUP BY Crop, Region",
+     f"SELECT Crop, Region, {_Y} AS Avg_Yield FROM {CUBE_VIEW} GROUP BY Crop, Region",
      "Avg_Yield DESC NULLS LAST, Crop ASC NULLS FIRST, Region ASC NULLS FIRST", 10),
     (8, "Climate by crop",
-     f"SELECT Crop, {_MEAN.format(c='Temperature_Celsius')} AS Avg_Temperature, "
-     f"{_MEAN.format(c='Rainfall_mm')} AS Avg_Rainfall FROM {REPORT_VIEW} GROUP BY Crop",
+     f"SELECT Crop, {_cube_mean('t')} AS Avg_Temperature, {_cube_mean('r')} AS Avg_Rainfall "
+     f"FROM {CUBE_VIEW} GROUP BY Crop",
      "Avg_Temperature DESC NULLS LAST, Crop ASC NULLS FIRST", None),
     (9, "Records by weather",
-     f"SELECT Weather_Condition, COUNT(*) AS Total_Records "
-     f"FROM {REPORT_VIEW} GROUP BY Weather_Condition",
+     f"SELECT Weather_Condition, SUM(rows) AS Total_Records FROM {CUBE_VIEW} GROUP BY Weather_Condition",
      "Total_Records DESC, Weather_Condition ASC NULLS FIRST", None),
     (10, "Weather and fertilizer effect",
-     f"SELECT Weather_Condition, {_FLAG.format(c='Fertilizer_Used')} AS Fertilizer_Used, "
-     f"{_MEAN.format(c='Yield_tons_per_hectare')} AS Avg_Yield FROM {REPORT_VIEW} GROUP BY 1, 2",
+     f"SELECT Weather_Condition, Fertilizer_Used, {_Y} AS Avg_Yield "
+     f"FROM {CUBE_VIEW} GROUP BY Weather_Condition, Fertilizer_Used",
      "Avg_Yield DESC NULLS LAST, Weather_Condition ASC NULLS FIRST, Fertilizer_Used ASC", None),
 )
 
 
-def report_sql(number: int, view: str = REPORT_VIEW) -> str:
-    """The Spark SQL text of report ``number`` over ``view``."""
+def report_sql(number: int, view: str = REPORT_VIEW, cube_view: str = CUBE_VIEW) -> str:
+    """The Spark SQL text of report ``number`` over the row and cube views."""
     for n, _, query, order, limit in SPARK_SQL_REPORTS:
         if n == number:
-            text = f"{query.replace(REPORT_VIEW, view)} ORDER BY {order}"
+            text = query.replace(CUBE_VIEW, cube_view).replace(REPORT_VIEW, view)
+            text = f"{text} ORDER BY {order}"
             return text + (f" LIMIT {limit}" if limit else "")
     raise KeyError(number)
 
 
 def sql_reports(df: DataFrame, view: str = REPORT_VIEW) -> DataFrame:
-    """Register ``df`` as a SQL view and run the ten reports on it.
+    """Register the rows and their cube as SQL views and run the ten reports.
 
     Returns one long table: report number, title, 1-based position within the
-    report and the report row as JSON. Each report is its own small plan; the
-    position window runs over a report's aggregated (or top-10) output only.
+    report and the report row as JSON. The cube (one row per cell, small
+    whatever the table size) is computed once and checkpointed to the
+    cluster's checkpoint folder, so the landed table is scanned twice in all:
+    once for the cube, once for report 6's top ten.
     """
     spark = df.sparkSession
+    cube_view = f"{view}_cube"
     df.createOrReplaceTempView(view)
+    report_cube(df).checkpoint(eager=True).createOrReplaceTempView(cube_view)
     parts = []
     for number, title, _, order, _ in SPARK_SQL_REPORTS:
-        result = spark.sql(report_sql(number, view))
-        cols = ", ".join(f"`{c}`" for c in result.columns)
+        text = report_sql(number, view, cube_view)
+        cols = ", ".join(f"`{c}`" for c in spark.sql(text).columns)
         ranked = spark.sql(
             f"SELECT {number} AS report, '{title}' AS title, "
             f"ROW_NUMBER() OVER (ORDER BY {order}) AS position, "
             f"to_json(struct({cols}), map('ignoreNullFields', 'false')) AS row "
-            f"FROM ({report_sql(number, view)})"
+            f"FROM ({text})"
         )
         parts.append(ranked)
     out = parts[0]

@@ -87,3 +87,28 @@ def test_pairs_versus_best_per_region(spark):
     assert [(r.Crop, r.Region) for r in pairs[:2]] == [("Rice", "North"), ("Maize", "North")]
     best = {r.Region: r.Crop for r in OR.best_crop_per_region(df).collect()}
     assert best == {"North": "Rice", "South": "Rice"}
+
+
+def test_sql_reports_scan_the_table_once_after_the_cube(spark, sf001):
+    df = R.sql_reports(spark, sf001)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    initial = plan.split("== Initial Plan ==")[-1]
+    # the cube was checkpointed when the reports were defined; only report 6 scans
+    assert initial.count("FileScan parquet") == 1
+
+
+def test_cube_reports_on_odd_rows_match_direct_reports(spark, odd):
+    import json
+
+    long = R.sql_reports(spark, odd)
+    direct = {2: R.avg_yield_by_region, 5: R.irrigation_effect, 10: R.weather_fertilizer_effect,
+              8: R.climate_by_crop}
+    for number, job in direct.items():
+        want = [tuple(r) for r in job(spark, odd).collect()]
+        got = [tuple(json.loads(r["row"]).values()) for r in long.filter(f"report = {number}").orderBy("position").collect()]
+        assert [_nan_safe(r) for r in got] == [_nan_safe(r) for r in want]
+
+
+def _nan_safe(row):
+    return tuple("NaN" if isinstance(x, float) and x != x else x for x in row)
