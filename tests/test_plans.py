@@ -78,3 +78,27 @@ def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
     assert {"avg_yield_by_crop", "stream_ingest", "train_yield_model", "csv_export"} <= set(names)
     assert main(["records_by_weather", sf0001, "--show", "3"]) == 0
     assert "Total_Records" in capsys.readouterr().out
+
+
+def test_refresh_retries_a_failed_step_once(spark):
+    from fieldstats.plans.refresh import run_steps
+
+    calls = {"flaky": 0, "broken": 0}
+
+    def flaky():
+        calls["flaky"] += 1
+        if calls["flaky"] == 1:
+            raise RuntimeError("first attempt fails")
+        return spark.range(3)
+
+    log = run_steps(spark, [("ok", lambda: spark.range(2)), ("flaky", flaky)]).collect()
+    assert [(r.step, r.attempt, r.status, r.rows) for r in log] == [
+        ("ok", 1, "ok", 2), ("flaky", 1, "failed", None), ("flaky", 2, "ok", 3)]
+
+    def broken():
+        calls["broken"] += 1
+        raise RuntimeError("always fails")
+
+    with pytest.raises(RuntimeError):
+        run_steps(spark, [("broken", broken), ("never", lambda: spark.range(1))])
+    assert calls["broken"] == 2
