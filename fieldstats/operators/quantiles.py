@@ -142,13 +142,16 @@ def ranked_quantiles(
         F.max(F.when(F.col("_end") == "lo", F.col(value))).alias("_v_lo"),
         F.max(F.when(F.col("_end") == "hi", F.col(value))).alias("_v_hi"),
         F.max(F.when(F.col("_end") == "lo", F.col("_k"))).alias("_k_lo"),
+        F.max(F.when(F.col("_end") == "hi", F.col("_k"))).alias("_k_hi"),
     )
+    # The same arithmetic as Spark's percentile, so both paths agree exactly.
+    between = (F.col("_k_hi") - F.col("_pos")) * F.col("_v_lo") + (
+        F.col("_pos") - F.col("_k_lo")
+    ) * F.col("_v_hi")
     interp = picked.select(
         "_g",
         "_q",
-        (F.col("_v_lo") + (F.col("_pos") - F.col("_k_lo")) * (F.col("_v_hi") - F.col("_v_lo"))).alias(
-            "_v"
-        ),
+        F.when(F.col("_k_hi") == F.col("_k_lo"), F.col("_v_lo")).otherwise(between).alias("_v"),
     )
     wide = interp.groupBy("_g").pivot("_q", list(names)).agg(F.first("_v"))
     out = stats.join(wide, stats[group].eqNullSafe(wide["_g"]), "left")

@@ -274,7 +274,4 @@ def test_both_exact_paths_agree_on_tables(spark, sf001):
     args = (rows, "Crop_Type", "Yield_Tons_ha", (0.25, 0.5, 0.75), ("Q1", "Median", "Q3"), 8)
     in_memory = sorted(map(tuple, exact_quantiles(*args).collect()), key=str)
     ranked = sorted(map(tuple, exact_quantiles(*args, max_distinct_in_memory=0).collect()), key=str)
-    assert len(in_memory) == len(ranked)
-    for a, b in zip(in_memory, ranked):
-        assert a[:3] == b[:3] and a[-1] == b[-1]
-        assert all(x == pytest.approx(y) for x, y in zip(a[3:6], b[3:6]))
+    assert in_memory == ranked
