@@ -102,3 +102,21 @@ def test_refresh_retries_a_failed_step_once(spark):
     with pytest.raises(RuntimeError):
         run_steps(spark, [("broken", broken), ("never", lambda: spark.range(1))])
     assert calls["broken"] == 2
+
+
+def test_command_line_params(spark, sf0001, capsys):
+    from fieldstats.__main__ import main, parse_params
+
+    assert parse_params(['crops=["Wheat"]', "fallback=true", "kafka_servers=broker:9092"]) == {
+        "crops": ["Wheat"], "fallback": True, "kafka_servers": "broker:9092"}
+    assert main(["kpi_summary", sf0001, "--param", 'crops=["Wheat"]']) == 0
+    assert "Avg_Yield" in capsys.readouterr().out
+
+
+def test_kafka_source_needs_only_the_connector(spark, sf0001):
+    from fieldstats.streaming import jobs as SJ
+
+    # the Kafka connector is not on this classpath: the job must get as far
+    # as looking up the source, and fail there
+    with pytest.raises(Exception, match="(?i)kafka"):
+        SJ.stream_ingest(spark, sf0001, kafka_servers="broker.invalid:9092")
