@@ -2,9 +2,14 @@
 
 A double sum drifts (501.535 can come out as 501.53499999999997), which
 flips rounding at exact ties. Stored measures carry at most six decimals,
-so the mean is taken over DECIMAL(18, 6) values, which Spark sums exactly,
-and rounded once at the end. NaN anywhere in the group gives NaN; no
-non-null value gives null.
+so each value is taken as a whole number of micro-units and summed exactly.
+
+A DECIMAL sum wider than 18 digits leaves Spark's fast path, and one
+``long`` sum could overflow on a very large group. So each micro-unit value
+is split into three 21-bit parts, each part is summed as a ``long`` (exact
+for up to 2^42 values per group), and the parts are recombined once per
+group. The final rounding is integer division, half away from zero. NaN
+anywhere in the group gives NaN; no usable value gives null.
 """
 
 from __future__ import annotations
@@ -12,13 +17,49 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT_TYPE = "decimal(18,6)"
+PART_BITS = 21
+_MASK = (1 << PART_BITS) - 1
+_WIDE = "decimal(38,0)"
+
+
+def micro_units(c: Column) -> Column:
+    """The value in whole millionths as a long; null for null, NaN or infinity."""
+    return F.round(c.cast("double") * F.lit(1_000_000.0)).try_cast("long")
+
+
+def unit_parts(c: Column) -> tuple[Column, Column, Column]:
+    """Three 21-bit parts of a value's micro-units (low, middle, signed high)."""
+    u = micro_units(c)
+    return (
+        u.bitwiseAND(F.lit(_MASK)),
+        F.shiftright(u, PART_BITS).bitwiseAND(F.lit(_MASK)),
+        F.shiftright(u, 2 * PART_BITS),
+    )
+
+
+def join_parts(low: Column, middle: Column, high: Column) -> Column:
+    """Recombine summed parts into the exact total of micro-units."""
+    return (
+        low.cast(_WIDE)
+        + middle.cast(_WIDE) * F.lit(1 << PART_BITS).cast(_WIDE)
+        + high.cast(_WIDE) * F.lit(1 << (2 * PART_BITS)).cast(_WIDE)
+    )
+
+
+def round_units_mean(total: Column, count: Column, decimals: int) -> Column:
+    """total / count micro-units, rounded half away from zero to ``decimals``."""
+    step = count.cast(_WIDE) * F.lit(10 ** (6 - decimals)).cast(_WIDE)
+    q = F.call_function("div", F.abs(total) * F.lit(2) + step, step * F.lit(2))
+    value = F.signum(total) * q / F.lit(float(10**decimals))
+    return F.when(count > 0, value.cast("double"))
 
 
 def rounded_mean(column: str | Column, decimals: int) -> Column:
     c = F.col(column) if isinstance(column, str) else column
-    exact = F.round(F.avg(c.try_cast(EXACT_TYPE)), decimals).cast("double")
-    has_nan = F.bool_or(F.isnan(c))
+    low, middle, high = unit_parts(c)
+    total = join_parts(F.sum(low), F.sum(middle), F.sum(high))
+    exact = round_units_mean(total, F.count(micro_units(c)), decimals)
+    has_nan = F.bool_or(F.isnan(c.cast("double")))
     return F.when(F.coalesce(has_nan, F.lit(False)), F.lit(float("nan"))).otherwise(exact)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fieldstats import schema as S
 from fieldstats.functions.flags import flag_expression
-from fieldstats.functions.means import rounded_mean
+from fieldstats.functions.means import PART_BITS, micro_units, rounded_mean, unit_parts
 
 AVG = "Avg_Yield"
 TOTAL = "Total_Records"
@@ -119,7 +119,6 @@ def weather_fertilizer_effect(df: DataFrame) -> DataFrame:
 
 REPORT_VIEW = "crop_data"
 CUBE_VIEW = "crop_data_cube"
-_DEC = "decimal(18,6)"
 
 
 def report_cube(df: DataFrame) -> DataFrame:
@@ -133,10 +132,12 @@ def report_cube(df: DataFrame) -> DataFrame:
     measures = {"y": S.YIELD, "t": S.TEMP, "r": S.RAIN}
     aggs = [F.count("*").alias("rows")]
     for short, column in measures.items():
-        exact = F.col(column).try_cast(_DEC)
+        low, middle, high = unit_parts(F.col(column))
         aggs += [
-            F.sum(exact).alias(f"{short}_sum"),
-            F.count(exact).alias(f"{short}_n"),
+            F.sum(low).alias(f"{short}_p0"),
+            F.sum(middle).alias(f"{short}_p1"),
+            F.sum(high).alias(f"{short}_p2"),
+            F.count(micro_units(F.col(column))).alias(f"{short}_n"),
             F.bool_or(F.isnan(column)).alias(f"{short}_nan"),
         ]
     keys = [
@@ -149,11 +150,19 @@ def report_cube(df: DataFrame) -> DataFrame:
     return df.groupBy(*keys).agg(*aggs)
 
 
-def _cube_mean(short: str) -> str:
-    """Rounded mean of a measure re-aggregated from cube cells."""
+def _cube_mean(short: str, decimals: int = 2) -> str:
+    """Rounded mean of a measure re-aggregated from cube cells (see ``means``)."""
+    wide = "DECIMAL(38,0)"
+    total = (
+        f"(CAST(SUM({short}_p0) AS {wide}) + CAST(SUM({short}_p1) AS {wide}) * {1 << PART_BITS} "
+        f"+ CAST(SUM({short}_p2) AS {wide}) * {1 << (2 * PART_BITS)})"
+    )
+    step = f"(CAST(SUM({short}_n) AS {wide}) * {10 ** (6 - decimals)})"
     return (
         f"CASE WHEN coalesce(bool_or({short}_nan), false) THEN double('NaN') "
-        f"ELSE CAST(ROUND(SUM({short}_sum) / NULLIF(SUM({short}_n), 0), 2) AS DOUBLE) END"
+        f"WHEN SUM({short}_n) = 0 THEN NULL "
+        f"ELSE CAST(sign({total}) * ((abs({total}) * 2 + {step}) div ({step} * 2)) "
+        f"/ {10 ** decimals}.0 AS DOUBLE) END"
     )
 
 

@@ -110,3 +110,36 @@ def test_flags_follow_the_rule(spark, values):
     got = [r[0] for r in C.flags_to_boolean(df).collect()]
     want = [v is not None and v.strip(" ").upper() == "TRUE" for v in values]
     assert got == want
+
+
+def _exact_rounded_mean(values, decimals):
+    from decimal import ROUND_HALF_UP, Decimal
+    from fractions import Fraction
+
+    usable = [v for v in values if v is not None]
+    if any(v != v for v in usable):
+        return "NaN"
+    if not usable:
+        return None
+    mean = sum(Fraction(repr(v)) for v in usable) / len(usable)
+    scaled = Decimal(mean.numerator) / Decimal(mean.denominator)
+    return float(scaled.quantize(Decimal(1).scaleb(-decimals), rounding=ROUND_HALF_UP))
+
+
+# Made-up measures with six decimals at most, both signs, large and tied values.
+measure = st.one_of(
+    st.none(),
+    st.integers(-10**13, 10**13).map(lambda x: x / 1_000_000),
+    st.sampled_from([501.53, 501.54, 0.005, -0.005, 9999.0, float("nan")]),
+)
+
+
+@SETTINGS
+@given(values=st.lists(measure, min_size=1, max_size=40), decimals=st.sampled_from([0, 1, 2]))
+def test_rounded_mean_is_exact(spark, values, decimals):
+    from fieldstats.functions.means import rounded_mean
+
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = df.agg(rounded_mean("v", decimals)).first()[0]
+    want = _exact_rounded_mean(values, decimals)
+    assert ("NaN" if got is not None and got != got else got) == want
