@@ -53,9 +53,14 @@ def _text_fields(line: Column) -> Column:
 
 
 def _field_count(text: Column) -> Column:
-    """Number of comma-separated fields, commas inside double quotes excluded."""
+    """Number of comma-separated fields, commas inside double quotes excluded.
+
+    Lines without a quote (most of them) are simply split; only quoted lines
+    pay for the regular expression that removes quoted sections.
+    """
     unquoted = F.regexp_replace(text, r'"(?:[^"]|"")*"', "")
-    return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + F.lit(1)
+    quoted_count = F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + F.lit(1)
+    return F.when(F.instr(text, '"') == 0, F.size(F.split(text, ",", -1))).otherwise(quoted_count)
 
 
 def _nulled(text: Column) -> Column:
