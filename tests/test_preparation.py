@@ -327,3 +327,18 @@ def test_read_csv_files_matches_line_scan(spark, sf001):
     good_lines = scanned.filter("NOT malformed").select(*cols)
     assert good_files.exceptAll(good_lines).count() == 0 and good_lines.exceptAll(good_files).count() == 0
     assert files.count() == scanned.count()
+
+
+def test_read_csv_files_flags_the_same_lines(spark):
+    import os
+
+    folder = fresh_folder(spark, "csv_edge")
+    local = folder.replace("file:", "")
+    os.makedirs(local, exist_ok=True)
+    with open(os.path.join(local, "f.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("\n".join(UPLOAD) + "\n")
+    files = [r.malformed for r in L.read_csv_files(spark, folder).collect()]
+    lines = spark.createDataFrame([("f.csv", i + 1, l) for i, l in enumerate(UPLOAD)],
+                                  "file_name string, line_no int, line string")
+    scanned = [r.malformed for r in L.csv_scan(lines).orderBy("line_no").collect()]
+    assert files == scanned
