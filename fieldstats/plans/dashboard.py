@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldstats.functions.means import rounded_mean_sql
 from fieldstats.operators import cleaning as C
+from fieldstats.operators import dashboard_cube as DC
 from fieldstats.operators import explore as E
 from fieldstats.operators import export as X
 from fieldstats.operators import sampling as SM
@@ -150,6 +151,24 @@ def csv_export(
     return X.read_csv_export(spark, path, chosen.schema)
 
 
+def cube_location(spark: SparkSession, data_dir: str) -> str:
+    return dataset_folder(spark, data_dir, "dashboard_cube")
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the daily dashboard cube (one row per day, crop and region).
+
+    The dashboard's KPIs, leaders, trends, period change, filter choices,
+    date bounds and map can then be served from this small table (see
+    ``operators.dashboard_cube``) instead of scanning the observations on
+    every filter change. Rows are sorted by day within files, so day-range
+    filters skip row groups.
+    """
+    target = path or cube_location(spark, data_dir)
+    DC.daily_cube(rows(spark, data_dir)).sortWithinPartitions(DC.DAY).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 # Expected-result SQL (DuckDB dialect) for the dashboard statistics. DASHBOARD_ROWS_SQL
 # is the common table expression the others start from.
 DASHBOARD_ROWS_SQL = """
