@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from fieldstats.functions.timeparts import utc_date
 from fieldstats.operators import dashboard_cube as DC
 from fieldstats.operators import explore as E
 from fieldstats.plans import dashboard as D
@@ -61,6 +63,6 @@ def test_period_change_from_cube(prepared):
 
 def test_cube_is_small(prepared):
     _, rows, cube = prepared
-    days = rows.select(E.utc_date(E.F.col("Date"))).distinct().count()
+    days = rows.select(utc_date(F.col("Date"))).distinct().count()
     assert cube.count() <= days * cube.select("Crop_Type", "Region").distinct().count()
     assert cube.count() < rows.count()
