@@ -61,29 +61,49 @@ def heuristic_rounded(
 
     Times 3000 every term of the rule is a finite decimal:
     7500 + 2400 fert + 1800 irr + 1.5 rain + 22.5 temp + 8 days, with rain and
-    temperature taken at their stored (shortest) decimal value. The sum is
-    exact in DECIMAL arithmetic, limited to [3000, 25500], and divided by 3000
-    once at scale 10, which cannot turn a non-tie into a tie before the final
-    rounding.
+    temperature taken at their stored (six-decimal) value. In units of 1e-7
+    that is an integer, so for ordinary inputs the whole computation, the
+    limit to [1.0, 8.5] and the rounding are exact ``long`` arithmetic.
+    Inputs beyond 1e9 in size take the same steps in DECIMAL arithmetic.
     """
+    ok = _usable(rain) & _usable(temp) & days.isNotNull()
+    fert01 = F.coalesce(fert, F.lit(0.0))
+    irr01 = F.coalesce(irr, F.lit(0.0))
+
+    # long path: N = 3000 * heuristic in units of 1e-7
+    def units(c: Column) -> Column:
+        return F.round(c * F.lit(1_000_000.0)).cast("long")
+
+    n = (
+        F.lit(75_000_000_000)
+        + F.lit(24_000_000_000) * fert01.cast("long")
+        + F.lit(18_000_000_000) * irr01.cast("long")
+        + F.lit(15) * units(rain)
+        + F.lit(225) * units(temp)
+        + F.lit(80_000_000) * days.cast("long")
+    )
+    limited = F.least(F.greatest(n, F.lit(int(LOWEST * 3000 * 10**7))), F.lit(int(HIGHEST * 3000 * 10**7)))
+    scale = 3000 * 10**7 // 10**decimals
+    fast = F.call_function("div", limited * F.lit(2) + F.lit(scale), F.lit(2 * scale)) / F.lit(float(10**decimals))
+
+    # DECIMAL path for very large inputs
     def dec(c: Column) -> Column:
-        return c.try_cast("decimal(20,6)")
+        return c.try_cast("decimal(38,6)")
 
-    flags = F.lit(2400) * F.coalesce(fert, F.lit(0.0)).cast("decimal(2,0)") + F.lit(1800) * F.coalesce(
-        irr, F.lit(0.0)
-    ).cast("decimal(2,0)")
     scaled = (
         F.lit(7500).cast("decimal(5,0)")
-        + flags
+        + F.lit(2400) * fert01.cast("decimal(2,0)")
+        + F.lit(1800) * irr01.cast("decimal(2,0)")
         + F.lit(1.5).cast("decimal(2,1)") * dec(rain)
         + F.lit(22.5).cast("decimal(3,1)") * dec(temp)
         + F.lit(8).cast("decimal(1,0)") * days.cast("decimal(10,0)")
     )
     low = F.lit(LOWEST * 3000).cast("decimal(6,0)")
     high = F.lit(HIGHEST * 3000).cast("decimal(6,0)")
-    limited = F.least(F.greatest(scaled, low), high)
-    value = F.round(limited / F.lit(3000).cast("decimal(4,0)"), decimals).cast("double")
-    ok = _usable(rain) & _usable(temp) & days.isNotNull()
+    wide = F.round(F.least(F.greatest(scaled, low), high) / F.lit(3000).cast("decimal(4,0)"), decimals)
+
+    ordinary = (F.abs(rain) < F.lit(1e9)) & (F.abs(temp) < F.lit(1e9))
+    value = F.when(ordinary, fast.cast("double")).otherwise(wide.cast("double"))
     return F.when(ok, value)
 
 

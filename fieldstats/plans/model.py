@@ -154,7 +154,10 @@ def yield_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     prediction = EST.heuristic_rounded(
         F.col(S.RAIN), F.col(S.TEMP), F.col(S.DAYS), flag_number(df, S.FERT), flag_number(df, S.IRR)
     )
-    return df.select(S.RECORD_ID, prediction.alias("prediction"), EST.advice_tier(prediction).alias("tier"))
+    # The tier reads the prediction column, so the estimate is computed once
+    # per row rather than once per branch of the tier's conditions.
+    estimated = df.select(S.RECORD_ID, prediction.alias("prediction"))
+    return estimated.select(S.RECORD_ID, "prediction", EST.advice_tier(F.col("prediction")).alias("tier"))
 
 
 def yield_band(spark: SparkSession, data_dir: str) -> DataFrame:

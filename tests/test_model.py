@@ -166,3 +166,12 @@ def test_rounded_heuristic_exact_ties(spark):
     cols = [F.col(c) for c in ("r", "t", "d", "f", "i")]
     got = [x[0] for x in df.select(EST.heuristic_rounded(*cols)).collect()]
     assert got == [3.31, 4.65, 8.5, 1.0, None]
+
+
+def test_rounded_heuristic_large_inputs_take_the_exact_wide_path(spark):
+    rows = [(2e9, -1e8, 100, 0.0, 0.0), (-2e9, 1e8, 100, 1.0, 1.0), (1e12, -1e12, 1, 0.0, 1.0)]
+    df = spark.createDataFrame(rows, "r double, t double, d int, f double, i double")
+    cols = [F.col(c) for c in ("r", "t", "d", "f", "i")]
+    got = [x[0] for x in df.select(EST.heuristic_rounded(*cols)).collect()]
+    # 2e9 mm of rain outweighs -1e8 degrees; the reverse floors at 1.0; the last is 1.0
+    assert got == [8.5, 1.0, 1.0]
