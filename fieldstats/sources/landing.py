@@ -99,24 +99,38 @@ def csv_scan(lines: DataFrame) -> DataFrame:
     body = lines.filter(F.col("line_no") != 1)
     text = F.regexp_replace(F.col("line"), r"\r$", "")
     parsed = body.select("file_name", "line_no", text.alias("_text"), _text_fields(text).alias("f"))
-    text = F.col("_text")
 
+    # Stage the work in projections that reference earlier columns, so each
+    # field is typed once and the line verdict is computed once per line.
     fields = S.UPLOAD_SCHEMA.fields
-    raw = {f.name: _nulled(F.col("f")[f.name]) for f in fields}
-    typed = {f.name: _typed(raw[f.name], f.dataType) for f in fields}
-    count_ok = _field_count(text) == F.lit(len(fields))
+    raw = parsed.select(
+        "file_name",
+        "line_no",
+        _field_count(F.col("_text")).alias("_fields"),
+        *[_nulled(F.col("f")[f.name]).alias(f"_raw_{f.name}") for f in fields],
+    )
+    typed = raw.select(
+        "file_name",
+        "line_no",
+        "_fields",
+        *[F.col(f"_raw_{f.name}") for f in fields],
+        *[_typed(F.col(f"_raw_{f.name}"), f.dataType).alias(f.name) for f in fields],
+    )
     values_ok = F.lit(True)
     for f in fields:
-        values_ok = values_ok & (raw[f.name].isNull() | typed[f.name].isNotNull())
-    good = F.coalesce(count_ok & values_ok, F.lit(False))
-
-    out = parsed.select(
+        values_ok = values_ok & (F.col(f"_raw_{f.name}").isNull() | F.col(f.name).isNotNull())
+    judged = typed.select(
         "file_name",
         "line_no",
-        *[F.when(good, typed[f.name]).alias(f.name) for f in fields],
-        (~good).alias("malformed"),
+        *[f.name for f in fields],
+        F.coalesce((F.col("_fields") == F.lit(len(fields))) & values_ok, F.lit(False)).alias("_good"),
+    )
+    return judged.select(
+        "file_name",
+        "line_no",
+        *[F.when(F.col("_good"), F.col(f.name)).alias(f.name) for f in fields],
+        (~F.col("_good")).alias("malformed"),
     )
-    return out
 
 
 def malformed_per_file(scanned: DataFrame) -> DataFrame:
@@ -160,14 +174,23 @@ def read_csv_files(spark: SparkSession, path: str, infer_schema: bool = False) -
         .csv(path)
         .withColumn("file_name", F.input_file_name())
     )
-    nulled = {f.name: _nulled(F.col(f.name)) for f in fields}
-    typed = {f.name: _typed(nulled[f.name], f.dataType) for f in fields}
+    nulled = raw.select(
+        "file_name", corrupt, *[_nulled(F.col(f.name)).alias(f"_raw_{f.name}") for f in fields]
+    )
+    typed = nulled.select(
+        "file_name",
+        corrupt,
+        *[F.col(f"_raw_{f.name}") for f in fields],
+        *[_typed(F.col(f"_raw_{f.name}"), f.dataType).alias(f.name) for f in fields],
+    )
     values_ok = F.col(corrupt).isNull()
     for f in fields:
-        values_ok = values_ok & (nulled[f.name].isNull() | typed[f.name].isNotNull())
-    good = F.coalesce(values_ok, F.lit(False))
-    return raw.select(
+        values_ok = values_ok & (F.col(f"_raw_{f.name}").isNull() | F.col(f.name).isNotNull())
+    judged = typed.select(
+        "file_name", *[f.name for f in fields], F.coalesce(values_ok, F.lit(False)).alias("_good")
+    )
+    return judged.select(
         "file_name",
-        *[F.when(good, typed[f.name]).alias(f.name) for f in fields],
-        (~good).alias("malformed"),
+        *[F.when(F.col("_good"), F.col(f.name)).alias(f.name) for f in fields],
+        (~F.col("_good")).alias("malformed"),
     )
