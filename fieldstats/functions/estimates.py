@@ -72,7 +72,8 @@ def heuristic_rounded(
 
     # long path: N = 3000 * heuristic in units of 1e-7
     def units(c: Column) -> Column:
-        return F.round(c * F.lit(1_000_000.0)).cast("long")
+        # rint, not round: a native double operation; exact for six decimals
+        return F.rint(c * F.lit(1_000_000.0)).cast("long")
 
     n = (
         F.lit(75_000_000_000)

@@ -22,9 +22,21 @@ _MASK = (1 << PART_BITS) - 1
 _WIDE = "decimal(38,0)"
 
 
+# Values at or beyond this size have no exact micro-unit form in a long.
+MAX_MAGNITUDE = 1e12
+
+
 def micro_units(c: Column) -> Column:
-    """The value in whole millionths as a long; null for null, NaN or infinity."""
-    return F.round(c.cast("double") * F.lit(1_000_000.0)).try_cast("long")
+    """The value in whole millionths as a long; null for null, NaN, infinity
+    or magnitudes of 1e12 and more.
+
+    ``rint`` (nearest integer, a native double operation) is used rather than
+    ``round``, which goes through BigDecimal for every row; for a value with
+    at most six decimals, value x 1e6 lies within 1e-9 of an integer, so both
+    give the same integer.
+    """
+    d = c.cast("double")
+    return F.when(F.abs(d) < F.lit(MAX_MAGNITUDE), F.rint(d * F.lit(1_000_000.0)).cast("long"))
 
 
 def unit_parts(c: Column) -> tuple[Column, Column, Column]:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fieldstats import schema as S
 from fieldstats.functions.flags import flag_expression
 from fieldstats.functions.means import PART_BITS, micro_units, rounded_mean, unit_parts
+from fieldstats.session import fresh_folder
 
 AVG = "Avg_Yield"
 TOTAL = "Total_Records"
@@ -224,14 +225,18 @@ def sql_reports(df: DataFrame, view: str = REPORT_VIEW) -> DataFrame:
 
     Returns one long table: report number, title, 1-based position within the
     report and the report row as JSON. The cube (one row per cell, small
-    whatever the table size) is computed once and checkpointed to the
-    cluster's checkpoint folder, so the landed table is scanned twice in all:
-    once for the cube, once for report 6's top ten.
+    whatever the table size) is computed once and written to the shared
+    folder, so the landed table is scanned twice in all: once for the cube,
+    once for report 6's top ten.
     """
     spark = df.sparkSession
     cube_view = f"{view}_cube"
     df.createOrReplaceTempView(view)
-    report_cube(df).checkpoint(eager=True).createOrReplaceTempView(cube_view)
+    # The cube is written once as a table in the shared folder (one job) and
+    # read back, which cuts its lineage without computing it twice.
+    cube_path = fresh_folder(spark, "report_cube")
+    report_cube(df).write.parquet(cube_path)
+    spark.read.parquet(cube_path).createOrReplaceTempView(cube_view)
     parts = []
     for number, title, _, order, _ in SPARK_SQL_REPORTS:
         text = report_sql(number, view, cube_view)

@@ -94,8 +94,9 @@ def test_sql_reports_scan_the_table_once_after_the_cube(spark, sf001):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     initial = plan.split("== Initial Plan ==")[-1]
-    # the cube was checkpointed when the reports were defined; only report 6 scans
-    assert initial.count("FileScan parquet") == 1
+    # the cube was written when the reports were defined; only report 6 scans the table
+    scans = [line for line in initial.splitlines() if "FileScan parquet" in line]
+    assert sum("observations.parquet" in line for line in scans) == 1
 
 
 def test_cube_reports_on_odd_rows_match_direct_reports(spark, odd):
