@@ -75,12 +75,6 @@ def rounded_mean(column: str | Column, decimals: int) -> Column:
     return F.when(F.coalesce(has_nan, F.lit(False)), F.lit(float("nan"))).otherwise(exact)
 
 
-def rounded_value(column: str | Column, decimals: int) -> Column:
-    """One value rounded half away from zero on its shortest decimal form."""
-    c = F.col(column) if isinstance(column, str) else column
-    return F.round(c, decimals)
-
-
 def rounded_mean_sql(column: str, decimals: int) -> str:
     """The same rounded mean as DuckDB SQL text, for expected-result checks.
 

@@ -130,7 +130,8 @@ def backfill_columns(df: DataFrame, seed: int = 42) -> DataFrame:
     for name, lo, hi, decimals in BACKFILL_RANGES:
         if name not in base_cols:
             u = row_uniform(f"{name}:{seed}", *base_cols)
-            added[name] = F.round(F.lit(lo) + F.lit(hi - lo) * u, decimals)
+            scale = float(10**decimals)
+            added[name] = F.rint((F.lit(lo) + F.lit(hi - lo) * u) * F.lit(scale)) / F.lit(scale)
     if S.NPK not in base_cols:
         lo, hi = NPK_RANGE
         u = row_uniform(f"{S.NPK}:{seed}", *base_cols)
