@@ -120,3 +120,16 @@ def test_kafka_source_needs_only_the_connector(spark, sf0001):
     # as looking up the source, and fail there
     with pytest.raises(Exception, match="(?i)kafka"):
         SJ.stream_ingest(spark, sf0001, kafka_servers="broker.invalid:9092")
+
+
+def test_scoring_predicts_once_per_row(spark, sf001):
+    import re
+
+    from fieldstats.session import fresh_folder
+
+    path = fresh_folder(spark, "plan_model")
+    MJ.train_yield_model(spark, sf001, path)
+    for df in (MJ.score_requests(spark, sf001, path), MJ.batch_score(spark, sf001, path)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        # the forest's prediction is the one UDF applied to the feature vector
+        assert len(re.findall(r"UDF\(features#", plan)) == 1
