@@ -36,14 +36,15 @@ def _numbered(rows: DataFrame, groups: list[str], name: str, total: int) -> Data
     return placed.withColumn(name, F.col("_start") + F.col("_within")).drop("_bucket", "_start", "_within")
 
 
-def _target(placed: DataFrame) -> DataFrame:
-    """Where each link group should gather: the shard with most of it that has
-    documents to give in exchange."""
+def _wishes(placed: DataFrame) -> DataFrame:
+    """(link, shard, to): where the documents of a link group in one shard want
+    to go: to the shard with most of the group among those that have documents
+    to give in exchange, if more of the group is there than here."""
     free = placed.where("not linked").groupBy("shard").agg(F.count(F.lit(1)).alias("free"))
     parts = placed.where("linked").groupBy("link", "shard").count().join(F.broadcast(free), "shard", "left")
-    best = F.max_by("shard", F.struct(F.coalesce("free", F.lit(0)) > 0, "count", F.xxhash64("link", "shard")))
-    most = F.max(F.struct(F.coalesce("free", F.lit(0)) > 0, "count"))
-    return parts.groupBy("link").agg(best.alias("target"), most["count"].alias("there"))
+    parts = parts.select("link", "shard", F.struct("count", F.xxhash64("link", "shard"), "shard").alias("weight"), F.col("free").isNotNull().alias("open"))
+    best = parts.where("open").groupBy("link").agg(F.max("weight").alias("best"))
+    return parts.join(best, "link").where("weight < best").select("link", "shard", F.col("best.shard").alias("to"))
 
 
 def _exchange(wanted: dict[tuple[int, int], int], spare: dict[int, int]) -> list[tuple[int, int, bool, int, int]]:
@@ -84,8 +85,7 @@ def balanced_shards(docs: DataFrame, link: Column, shards: int = 16, rounds: int
         .checkpoint()
     )
     for _ in range(rounds):
-        wishes = placed.join(_target(placed), "link", "left")
-        eager = wishes.where("linked and target <> shard").select("uid", "shard", F.col("target").alias("to"))
+        eager = placed.where("linked").join(_wishes(placed), ["link", "shard"]).select("uid", "shard", "to").checkpoint()
         free = placed.where("not linked").select("uid", "shard")
         wanted = {(r.shard, r.to): r["count"] for r in eager.groupBy("shard", "to").count().collect()}
         spare = {r.shard: r["count"] for r in free.groupBy("shard").count().collect()}
