@@ -63,7 +63,7 @@ def _exchange(wanted: dict[tuple[int, int], int], spare: dict[int, int]) -> list
     return plan
 
 
-def balanced_shards(docs: DataFrame, link: Column, shards: int = 16, rounds: int = 6) -> DataFrame:
+def balanced_shards(docs: DataFrame, link: Column, shards: int = 16, rounds: int = 12) -> DataFrame:
     """``docs`` plus ``shard`` and ``slot`` (gapless from 0 within the shard).
 
     Documents with the same ``link`` (not null) are linked. The shards' counts
