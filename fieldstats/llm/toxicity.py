@@ -80,38 +80,44 @@ def word_decisions(weights: np.ndarray, words: list[bytes]) -> np.ndarray:
     return total / np.sqrt(norm)
 
 
-def _features(words: list[bytes]) -> np.ndarray:
-    """Normed subsequence counts of a few words, dense over all codes."""
-    out = np.zeros((len(words), _LETTERS**3), np.float32)
-    norm = np.full(len(words), 1e-3)
-    for owner, code, decay in _subsequences(words):
-        np.add.at(out, (owner, code), decay)
+def _features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The subsequences that some of a few words have, and each word's normed
+    counts of them."""
+    found = list(_subsequences(words))
+    codes = np.unique(np.concatenate([code for _, code, _ in found]))
+    out, norm = np.zeros((len(words), len(codes))), np.full(len(words), 1e-3)
+    for owner, code, decay in found:
+        np.add.at(out, (owner, np.searchsorted(codes, code)), decay)
         norm += np.bincount(owner, minlength=len(words)) * decay**2
-    return out / np.sqrt(norm)[:, None].astype(np.float32)
+    return codes, out / np.sqrt(norm)[:, None]
 
 
-def _similarities(landmarks: np.ndarray, words: list[bytes]) -> np.ndarray:
-    total, norm = np.zeros((len(landmarks), len(words))), np.full(len(words), 1e-3)
+def _similarities(codes: np.ndarray, landmarks: np.ndarray, words: list[bytes]) -> np.ndarray:
+    total, norm = np.zeros((len(landmarks), len(words)), np.float32), np.full(len(words), 1e-3)
+    column = np.full(_LETTERS**3, len(codes))
+    column[codes] = np.arange(len(codes))
+    weights = np.c_[landmarks, np.zeros(len(landmarks))]  # no landmark has the rest
     for owner, code, decay in _subsequences(words):
-        for row, weights in zip(total, landmarks):
-            row += np.bincount(owner, weights[code] * decay, len(words))
+        at = column[code]
+        for row, weight in zip(total, weights):
+            row += np.bincount(owner, weight[at] * decay, len(words))
         norm += np.bincount(owner, minlength=len(words)) * decay**2
-    return (total / np.sqrt(norm)).T
+    return (total / np.sqrt(norm).astype(np.float32)).T
 
 
 def _fit_words(toxic: list[bytes], clean: list[bytes]) -> np.ndarray:
     """Weight of each three-letter code and, last, the machine's offset."""
     half = LANDMARKS // 2
     spread = lambda words, n: [words[i] for i in np.unique(np.linspace(0, len(words) - 1, min(n, len(words))).astype(int))]
-    landmarks = _features(spread(toxic, half) + clean[: half // 2] + spread(clean[half // 2 :], half // 2))
+    codes, landmarks = _features(spread(toxic, half) + clean[: half // 2] + spread(clean[half // 2 :], half // 2))
     # Insults with one letter repeated or a sign put in stay insults.
     bent = [w[:i] + x + w[i:] for n, w in enumerate(toxic) if len(w) > 3 for i in [1 + n % (len(w) - 2)] for x in (w[i : i + 1], b"-")]
     words = toxic + bent + clean
     side = np.r_[np.ones(len(toxic) + len(bent)), -np.ones(len(clean))]
-    value, vector = np.linalg.eigh(landmarks @ landmarks.T.astype(np.float64))
+    value, vector = np.linalg.eigh(landmarks @ landmarks.T)
     usable = value > 1e-6 * value.max()
     root = vector[:, usable] / np.sqrt(value[usable])
-    points = np.c_[_similarities(landmarks, words) @ root, np.ones(len(words))]
+    points = np.c_[_similarities(codes, landmarks, words) @ root.astype(np.float32), np.ones(len(words), np.float32)]
     cost = np.where(side > 0, 0.5 / max((side > 0).sum(), 1), 0.5 / max((side < 0).sum(), 1)) * len(side)
     # Squared hinge loss, by Newton steps over the words inside the margin.
     solution = np.zeros(points.shape[1])
@@ -123,7 +129,9 @@ def _fit_words(toxic: list[bytes], clean: list[bytes]) -> np.ndarray:
         if np.allclose(new, solution, atol=1e-6):
             break
         solution = new
-    return np.r_[landmarks.T @ (root @ solution[:-1]), solution[-1]]
+    weights = np.zeros(_LETTERS**3 + 1)
+    weights[codes], weights[-1] = landmarks.T @ (root @ solution[:-1]), solution[-1]
+    return weights
 
 
 @dataclass(frozen=True)
