@@ -64,7 +64,7 @@ def heuristic_rounded(
     temperature taken at their stored (six-decimal) value. In units of 1e-7
     that is an integer, so for ordinary inputs the whole computation, the
     limit to [1.0, 8.5] and the rounding are exact ``long`` arithmetic.
-    Inputs beyond 1e9 in size take the same steps in DECIMAL arithmetic.
+    Inputs beyond 1e9 in size, where a hundredth can't matter, use doubles.
     """
     ok = _usable(rain) & _usable(temp) & days.isNotNull()
     fert01 = F.coalesce(fert, F.lit(0.0))
@@ -87,24 +87,9 @@ def heuristic_rounded(
     scale = 3000 * 10**7 // 10**decimals
     fast = F.call_function("div", limited * F.lit(2) + F.lit(scale), F.lit(2 * scale)) / F.lit(float(10**decimals))
 
-    # DECIMAL path for very large inputs
-    def dec(c: Column) -> Column:
-        return c.try_cast("decimal(38,6)")
-
-    scaled = (
-        F.lit(7500).cast("decimal(5,0)")
-        + F.lit(2400) * fert01.cast("decimal(2,0)")
-        + F.lit(1800) * irr01.cast("decimal(2,0)")
-        + F.lit(1.5).cast("decimal(2,1)") * dec(rain)
-        + F.lit(22.5).cast("decimal(3,1)") * dec(temp)
-        + F.lit(8).cast("decimal(1,0)") * days.cast("decimal(10,0)")
-    )
-    low = F.lit(LOWEST * 3000).cast("decimal(6,0)")
-    high = F.lit(HIGHEST * 3000).cast("decimal(6,0)")
-    wide = F.round(F.least(F.greatest(scaled, low), high) / F.lit(3000).cast("decimal(4,0)"), decimals)
-
+    wide = F.round(heuristic_yield(rain, temp, days, fert, irr), decimals)
     ordinary = (F.abs(rain) < F.lit(1e9)) & (F.abs(temp) < F.lit(1e9))
-    value = F.when(ordinary, fast.cast("double")).otherwise(wide.cast("double"))
+    value = F.when(ordinary, fast.cast("double")).otherwise(wide)
     return F.when(ok, value)
 
 

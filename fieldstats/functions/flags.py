@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+WHITE_SPACE = " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0"
+
+
 def flag_is_set(column: Column, strict: bool = False) -> Column:
     """True exactly when the flag text reads TRUE; never null."""
-    text = column if strict else F.upper(F.trim(column))
+    text = column if strict else F.upper(F.btrim(column, F.lit(WHITE_SPACE)))
     return F.coalesce(text == F.lit("TRUE"), F.lit(False))
 
 

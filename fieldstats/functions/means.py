@@ -8,8 +8,13 @@ A DECIMAL sum wider than 18 digits leaves Spark's fast path, and one
 ``long`` sum could overflow on a very large group. So each micro-unit value
 is split into three 21-bit parts, each part is summed as a ``long`` (exact
 for up to 2^42 values per group), and the parts are recombined once per
-group. The final rounding is integer division, half away from zero. NaN
-anywhere in the group gives NaN; no usable value gives null.
+group. The final rounding is integer division, half away from zero.
+
+What a value has beyond its whole micro-units (more decimals, or a size that
+no ``long`` of micro-units holds) is summed beside it as a double. That rest is
+exactly 0 for ordinary measures; otherwise it is added to the total before
+rounding, so no value is left out. NaN anywhere in the group gives NaN; no
+value at all gives null.
 """
 
 from __future__ import annotations
@@ -22,13 +27,13 @@ _MASK = (1 << PART_BITS) - 1
 _WIDE = "decimal(38,0)"
 
 
-# Values at or beyond this size have no exact micro-unit form in a long.
-MAX_MAGNITUDE = 1e12
+# Values of this size or more go into the rest as a whole.
+EXACT_BELOW = 1e9
 
 
 def micro_units(c: Column) -> Column:
-    """The value in whole millionths as a long; null for null, NaN, infinity
-    or magnitudes of 1e12 and more.
+    """The value in whole millionths as a long; null for null, and 0 for values
+    that only the rest holds (NaN, infinity and very large ones).
 
     ``rint`` (nearest integer, a native double operation) is used rather than
     ``round``, which goes through BigDecimal for every row; for a value with
@@ -36,7 +41,13 @@ def micro_units(c: Column) -> Column:
     give the same integer.
     """
     d = c.cast("double")
-    return F.when(F.abs(d) < F.lit(MAX_MAGNITUDE), F.rint(d * F.lit(1_000_000.0)).cast("long"))
+    exact = F.when(F.abs(d) < F.lit(EXACT_BELOW), F.rint(d * F.lit(1_000_000.0)).cast("long")).otherwise(F.lit(0))
+    return F.when(d.isNotNull(), exact)
+
+
+def units_rest(c: Column) -> Column:
+    """What the value has beyond its micro-units, as a double."""
+    return c.cast("double") - micro_units(c) / F.lit(1_000_000.0)
 
 
 def unit_parts(c: Column) -> tuple[Column, Column, Column]:
@@ -58,21 +69,20 @@ def join_parts(low: Column, middle: Column, high: Column) -> Column:
     )
 
 
-def round_units_mean(total: Column, count: Column, decimals: int) -> Column:
-    """total / count micro-units, rounded half away from zero to ``decimals``."""
+def round_units_mean(total: Column, rest: Column, count: Column, decimals: int) -> Column:
+    """(total micro-units + rest) / count, rounded half away from zero to ``decimals``."""
     step = count.cast(_WIDE) * F.lit(10 ** (6 - decimals)).cast(_WIDE)
     q = F.call_function("div", F.abs(total) * F.lit(2) + step, step * F.lit(2))
     value = F.signum(total) * q / F.lit(float(10**decimals))
-    return F.when(count > 0, value.cast("double"))
+    with_rest = F.round((total.cast("double") / F.lit(1_000_000.0) + rest) / count, decimals)
+    return F.when(count > 0, F.when(rest == 0, value.cast("double")).otherwise(with_rest))
 
 
 def rounded_mean(column: str | Column, decimals: int) -> Column:
     c = F.col(column) if isinstance(column, str) else column
     low, middle, high = unit_parts(c)
     total = join_parts(F.sum(low), F.sum(middle), F.sum(high))
-    exact = round_units_mean(total, F.count(micro_units(c)), decimals)
-    has_nan = F.bool_or(F.isnan(c.cast("double")))
-    return F.when(F.coalesce(has_nan, F.lit(False)), F.lit(float("nan"))).otherwise(exact)
+    return round_units_mean(total, F.sum(units_rest(c)), F.count(c), decimals)
 
 
 def rounded_mean_sql(column: str, decimals: int) -> str:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldstats import schema as S
-from fieldstats.functions.means import join_parts, micro_units, round_units_mean, unit_parts
+from fieldstats.functions.means import join_parts, round_units_mean, unit_parts, units_rest
 from fieldstats.functions.timeparts import as_date, utc_date, week_ending_sunday
 
 DAY = "day"
@@ -42,7 +42,8 @@ def daily_cube(rows: DataFrame) -> DataFrame:
             F.sum(low).alias(f"{short}_p0"),
             F.sum(middle).alias(f"{short}_p1"),
             F.sum(high).alias(f"{short}_p2"),
-            F.count(micro_units(value)).alias(f"{short}_n"),
+            F.sum(units_rest(value)).alias(f"{short}_rest"),
+            F.count(value).alias(f"{short}_n"),
         ]
     keyed = rows.withColumn(DAY, utc_date(F.col(S.D_DATE)))
     return keyed.groupBy(DAY, S.D_CROP, S.REGION).agg(*aggs)
@@ -55,11 +56,11 @@ def _total(short: str) -> Column:
 def _mean(short: str) -> Column:
     """Unrounded mean: the exact total divided once, as a double."""
     n = F.sum(f"{short}_n")
-    return F.when(n > 0, _total(short).cast("double") / n / F.lit(1_000_000.0))
+    return F.when(n > 0, (_total(short).cast("double") / F.lit(1_000_000.0) + F.sum(f"{short}_rest")) / n)
 
 
 def _rounded(short: str, decimals: int) -> Column:
-    return round_units_mean(_total(short), F.sum(f"{short}_n"), decimals)
+    return round_units_mean(_total(short), F.sum(f"{short}_rest"), F.sum(f"{short}_n"), decimals)
 
 
 def filter_cube(

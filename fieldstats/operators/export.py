@@ -1,7 +1,7 @@
 """Export dashboard rows as a headed UTF-8 CSV named by the export date.
 
 The dashboard's export is a download of the filtered rows, so by default it
-is one file: the rows are written by one task and the part file is renamed
+is one file: the rows are read and filtered in parallel, written by one task, and the part file is renamed
 (a metadata operation on the file system, no data through the driver). For
 large exports ``single_file=False`` keeps Spark's parallel part files in a
 folder with the same name.
@@ -51,7 +51,7 @@ def write_csv_export(
         df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(target)
         return target
     staging = f"{folder.rstrip('/')}/_staging_{uuid.uuid4().hex}"
-    df.coalesce(1).write.options(**CSV_OPTIONS).mode("errorifexists").csv(staging)
+    df.repartition(1).write.options(**CSV_OPTIONS).mode("errorifexists").csv(staging)
     fs, staging_path = _fs(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
@@ -66,7 +66,7 @@ def write_csv_export(
 # Reading: an unquoted empty field is null, a quoted "" is the empty string
 # (the writer quotes empty strings); the null marker is a character that
 # never occurs in the data.
-READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -91,6 +91,8 @@ def ranked_quantiles(
     parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     keys = [F.col(group).asc_nulls_first(), F.col(value).asc()]
     ranged = counts.repartitionByRange(parts, *keys).withColumn("_part", F.spark_partition_id())
+    # Bounds are sampled anew in each run, so all steps below share one.
+    ranged = ranged.checkpoint()
 
     pieces = ranged.groupBy(group, "_part").agg(F.sum("_c").alias("_size"))
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

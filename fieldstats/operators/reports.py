@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fieldstats import schema as S
 from fieldstats.functions.flags import flag_expression
-from fieldstats.functions.means import PART_BITS, micro_units, rounded_mean, unit_parts
+from fieldstats.functions.means import PART_BITS, rounded_mean, unit_parts, units_rest
 from fieldstats.session import fresh_folder
 
 AVG = "Avg_Yield"
@@ -126,8 +126,7 @@ def report_cube(df: DataFrame) -> DataFrame:
     """One row per (crop, region, weather, fertilizer, irrigation) cell.
 
     Each cell holds its row count and, for yield, temperature and rainfall,
-    the exact DECIMAL sum and count of usable values and whether any value is
-    NaN. Every grouped report is a re-aggregation of these cells, so the ten
+    the exact sum in parts, its rest and the count of values (see ``means``). Every grouped report is a re-aggregation of these cells, so the ten
     reports need one scan for the cells plus one top-k scan for report 6.
     """
     measures = {"y": S.YIELD, "t": S.TEMP, "r": S.RAIN}
@@ -138,8 +137,8 @@ def report_cube(df: DataFrame) -> DataFrame:
             F.sum(low).alias(f"{short}_p0"),
             F.sum(middle).alias(f"{short}_p1"),
             F.sum(high).alias(f"{short}_p2"),
-            F.count(micro_units(F.col(column))).alias(f"{short}_n"),
-            F.bool_or(F.isnan(column)).alias(f"{short}_nan"),
+            F.sum(units_rest(F.col(column))).alias(f"{short}_rest"),
+            F.count(column).alias(f"{short}_n"),
         ]
     keys = [
         F.col(S.CROP),
@@ -160,8 +159,9 @@ def _cube_mean(short: str, decimals: int = 2) -> str:
     )
     step = f"(CAST(SUM({short}_n) AS {wide}) * {10 ** (6 - decimals)})"
     return (
-        f"CASE WHEN coalesce(bool_or({short}_nan), false) THEN double('NaN') "
-        f"WHEN SUM({short}_n) = 0 THEN NULL "
+        f"CASE WHEN SUM({short}_n) = 0 THEN NULL "
+        f"WHEN SUM({short}_rest) <> 0 THEN "
+        f"ROUND((CAST({total} AS DOUBLE) / 1e6 + SUM({short}_rest)) / SUM({short}_n), {decimals}) "
         f"ELSE CAST(sign({total}) * ((abs({total}) * 2 + {step}) div ({step} * 2)) "
         f"/ {10 ** decimals}.0 AS DOUBLE) END"
     )

@@ -10,22 +10,25 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = None,
     app_name: str = "fieldstats",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE on, no UI."""
+    """A session with the settings the jobs assume: UTC, AQE on, no UI.
+
+    The master and the number of shuffle partitions stay as the launcher set
+    them unless they are given here.
+    """
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -41,6 +44,10 @@ def build_session(
         .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -69,9 +76,12 @@ def dataset_folder(spark: SparkSession, data_dir: str, kind: str) -> str:
     """A stable sub-folder of the shared folder for one input data folder.
 
     Jobs that hand results to each other (train -> evaluate, clean ->
-    dashboard) find them here without passing paths around.
+    dashboard) find them here without passing paths around. A URI names the
+    same folder from any working directory; a plain local path is completed.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    is_uri = re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", data_dir)
+    place = data_dir.rstrip("/") if is_uri else os.path.abspath(data_dir)
+    tag = hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
     return f"{shared_folder(spark)}/fieldstats/{tag}/{kind}"
 
 

@@ -16,7 +16,8 @@ class SourceNotFound(FileNotFoundError):
     """None of the candidate locations exists."""
 
 
-def _is_missing(err: AnalysisException) -> bool:
+def is_missing(err: AnalysisException) -> bool:
+    """Whether a read failed because nothing is stored at its path."""
     cond = (err.getCondition() or "") if hasattr(err, "getCondition") else ""
     return cond == "PATH_NOT_FOUND" or "Path does not exist" in str(err)
 
@@ -33,7 +34,7 @@ def preferred_source_scan(
         try:
             return spark.read.format(fmt).load(path)
         except AnalysisException as err:
-            if _is_missing(err):
+            if is_missing(err):
                 continue
             raise
     raise SourceNotFound(f"no source found among: {', '.join(candidates)}")
@@ -45,22 +46,14 @@ _NEVER_NULL = "\u0000"
 
 
 def _text_fields(line: Column) -> Column:
-    """Split one CSV line into its twelve text fields (quotes removed)."""
+    """One CSV line's twelve text fields (quotes removed), and ``_bad``: the
+    line itself if the parser finds too few or many fields or an open quote."""
     names = [f.name for f in S.UPLOAD_SCHEMA.fields]
     ddl = ", ".join(f"`{n}` string" for n in names)
-    opts = {"nullValue": _NEVER_NULL, "emptyValue": "", "mode": "PERMISSIVE"}
-    return F.from_csv(line, ddl, opts)
-
-
-def _field_count(text: Column) -> Column:
-    """Number of comma-separated fields, commas inside double quotes excluded.
-
-    Lines without a quote (most of them) are simply split; only quoted lines
-    pay for the regular expression that removes quoted sections.
-    """
-    unquoted = F.regexp_replace(text, r'"(?:[^"]|"")*"', "")
-    quoted_count = F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + F.lit(1)
-    return F.when(F.instr(text, '"') == 0, F.size(F.split(text, ",", -1))).otherwise(quoted_count)
+    opts = {
+        "nullValue": _NEVER_NULL, "emptyValue": "", "mode": "PERMISSIVE", "escape": '"', "columnNameOfCorruptRecord": "_bad",
+    }
+    return F.from_csv(line, f"{ddl}, `_bad` string", opts)
 
 
 def _nulled(text: Column) -> Column:
@@ -74,7 +67,8 @@ def _typed(text: Column, dtype: T.DataType) -> Column:
         whole = F.regexp_like(text, F.lit(r"^[+-]?[0-9]+$"))
         return F.when(whole, text.try_cast(dtype))
     if isinstance(dtype, T.DoubleType):
-        return text.try_cast(dtype)
+        number = F.regexp_like(text, F.lit(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(NaN|Infinity)$"))
+        return F.when(number, text.try_cast(dtype))
     if isinstance(dtype, T.TimestampType):
         # Upload times are UTC wall-clock text: pin the offset explicitly.
         shaped = F.regexp_like(
@@ -106,13 +100,13 @@ def csv_scan(lines: DataFrame) -> DataFrame:
     raw = parsed.select(
         "file_name",
         "line_no",
-        _field_count(F.col("_text")).alias("_fields"),
+        F.col("f._bad").isNull().alias("_whole"),
         *[_nulled(F.col("f")[f.name]).alias(f"_raw_{f.name}") for f in fields],
     )
     typed = raw.select(
         "file_name",
         "line_no",
-        "_fields",
+        "_whole",
         *[F.col(f"_raw_{f.name}") for f in fields],
         *[_typed(F.col(f"_raw_{f.name}"), f.dataType).alias(f.name) for f in fields],
     )
@@ -123,7 +117,7 @@ def csv_scan(lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         *[f.name for f in fields],
-        F.coalesce((F.col("_fields") == F.lit(len(fields))) & values_ok, F.lit(False)).alias("_good"),
+        F.coalesce(F.col("_whole") & values_ok, F.lit(False)).alias("_good"),
     )
     return judged.select(
         "file_name",

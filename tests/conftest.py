@@ -28,7 +28,7 @@ def odd(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", app_name="fieldstats-tests")
+    session = build_session("local[8]", shuffle_partitions=8, app_name="fieldstats-tests")
     sc = session.sparkContext
     if not sc.getConf().get("spark.checkpoint.dir", None) and not sc.getCheckpointDir():
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="fieldstats-tests-"))
