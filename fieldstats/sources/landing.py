@@ -100,7 +100,8 @@ def csv_scan(lines: DataFrame) -> DataFrame:
     raw = parsed.select(
         "file_name",
         "line_no",
-        F.col("f._bad").isNull().alias("_whole"),
+        # The parser takes an empty line for one without faults.
+        (F.col("f._bad").isNull() & (F.instr("_text", ",") > 0)).alias("_whole"),
         *[_nulled(F.col("f")[f.name]).alias(f"_raw_{f.name}") for f in fields],
     )
     typed = raw.select(

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from fieldstats.functions.flags import WHITE_SPACE
 from fieldstats import schema as S
 from fieldstats.operators import cleaning as C
 from fieldstats.operators.quantiles import exact_quantiles
@@ -108,7 +109,7 @@ flag_text = st.one_of(st.none(), st.sampled_from(["TRUE", "true", " True ", "FAL
 def test_flags_follow_the_rule(spark, values):
     df = spark.createDataFrame([(v, v) for v in values], "Fertilizer_Used string, Irrigation_Used string")
     got = [r[0] for r in C.flags_to_boolean(df).collect()]
-    want = [v is not None and v.strip(" ").upper() == "TRUE" for v in values]
+    want = [v is not None and v.strip(WHITE_SPACE).upper() == "TRUE" for v in values]
     assert got == want
 
 
