@@ -39,12 +39,15 @@ def _numbered(rows: DataFrame, groups: list[str], name: str, total: int) -> Data
 def _wishes(placed: DataFrame) -> DataFrame:
     """(link, shard, to): where the documents of a link group in one shard want
     to go: to the shard with most of the group among those that have documents
-    to give in exchange, if more of the group is there than here."""
+    to give in exchange, if more of the group is there than here or if all of
+    the group has room there."""
     free = placed.where("not linked").groupBy("shard").agg(F.count(F.lit(1)).alias("free"))
     parts = placed.where("linked").groupBy("link", "shard").count().join(F.broadcast(free), "shard", "left")
-    parts = parts.select("link", "shard", F.struct("count", F.xxhash64("link", "shard"), "shard").alias("weight"), F.col("free").isNotNull().alias("open"))
-    best = parts.where("open").groupBy("link").agg(F.max("weight").alias("best"))
-    return parts.join(best, "link").where("weight < best").select("link", "shard", F.col("best.shard").alias("to"))
+    parts = parts.select("link", "shard", F.struct("count", F.xxhash64("link", "shard"), "shard").alias("weight"), "free")
+    best = parts.groupBy("link").agg(F.max(F.when(F.col("free") > 0, F.struct("weight", "free"))).alias("best"), F.sum("weight.count").alias("size"))
+    going = (F.col("weight") < F.col("best.weight")) | (F.col("size") <= F.col("best.free"))
+    wishes = parts.join(best, "link").where(going & (F.col("shard") != F.col("best.weight.shard")))
+    return wishes.select("link", "shard", F.col("best.weight.shard").alias("to"))
 
 
 def _exchange(wanted: dict[tuple[int, int], int], spare: dict[int, int]) -> list[tuple[int, int, bool, int, int]]:

@@ -1,6 +1,5 @@
 """Document operators against brute force, on rows made up for the tests."""
 
-import hashlib
 import itertools
 import math
 import random
