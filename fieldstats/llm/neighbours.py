@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by a graph of near vectors.
 
-NN-descent builds the graph: each vector starts with near ones of random small
-blocks, then repeatedly looks at the neighbours of its neighbours and keeps the
+NN-descent builds the graph: each vector starts with near ones of a few blocks
+that form around sampled vectors, then repeatedly looks at the neighbours of its neighbours and keeps the
 best. Neighbours travel by Spark joins; no task sees more than the vectors
 around a few nodes. A query walks the graph greedily: it holds the best
 vectors found so far and looks at the neighbours of those not yet visited,
@@ -18,15 +18,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Neighbours that each node keeps in the graph.
-DEGREE = 24
+DEGREE = 32
 #: Vectors of a starting block, on average; all pairs in it are compared.
-BLOCK_ROWS = 250
+BLOCK_ROWS = 2_000
+#: Blocks that each vector is in.
 START_BLOCKS = 3
-DESCENT_ROUNDS = 2
+#: Vectors around which blocks form, at most: a sample of bounded size.
+CENTRES = 4_096
+#: Descent ends when less than this share of the links is new, or after so many rounds.
+SETTLED = 0.05
+DESCENT_ROUNDS = 5
 #: Best vectors that a query holds while it walks.
 BEAM = 64
 WALK_STEPS = 3
@@ -38,7 +44,7 @@ def _usable(vector: Column) -> Column:
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
-    return np.stack(column.to_numpy()).astype(np.float64)
+    return np.stack(column.to_numpy()).astype(np.float32)
 
 
 def _best(rows: DataFrame, by: str, other: str, keep: int) -> DataFrame:
@@ -47,55 +53,93 @@ def _best(rows: DataFrame, by: str, other: str, keep: int) -> DataFrame:
 
 
 def _start_graph(nodes: DataFrame, total: int, degree: int) -> DataFrame:
-    """Near vectors within random blocks: vectors of a block agree in the signs
-    of some random projections."""
-    bits = max(0, int(np.ceil(np.log2(max(total, 1) / BLOCK_ROWS))))
+    """Near vectors within blocks: each vector joins the blocks of the few
+    sampled centres that are nearest to it."""
+    wanted = min(CENTRES, max(1, START_BLOCKS * total // BLOCK_ROWS))
+    sample = [r.point for r in nodes.orderBy(F.xxhash64("node")).limit(wanted).collect()]
+    centres = np.array(sample, np.float32)
 
-    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def join_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            points = _matrix(rows["point"])
-            for table in range(START_BLOCKS):
-                planes = np.random.default_rng(table).normal(size=(points.shape[1], max(bits, 1)))
-                code = ((points @ planes > 0) @ (1 << np.arange(max(bits, 1)))) % (1 << bits)
-                # Blocks that turn out too full are cut by a further random key.
-                yield rows.assign(block=code.astype(np.int64) * START_BLOCKS + table)
+            if len(rows):
+                product = _matrix(rows["point"]) @ centres.T
+                nearest_centres = np.argsort(-product, axis=1)[:, :START_BLOCKS]
+                for block in nearest_centres.T:
+                    yield rows.assign(block=block)
 
-    spread = nodes.mapInPandas(keys, "node long, point array<float>, block long")
-    sizes = spread.groupBy("block").count().select("block", F.ceil(F.col("count") / (4 * BLOCK_ROWS)).alias("cuts"))
-    spread = spread.join(sizes, "block").withColumn("cut", F.pmod(F.xxhash64("node"), F.col("cuts")))
+    spread = nodes.mapInPandas(join_blocks, "node long, point array<float>, block long")
+    # A block that turns out too full is cut at random.
+    sizes = spread.groupBy("block").count().select("block", F.ceil(F.col("count") / (2 * BLOCK_ROWS)).alias("cuts"))
+    spread = spread.join(F.broadcast(sizes), "block").withColumn("cut", F.pmod(F.xxhash64("node"), F.col("cuts")))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         points, ids = _matrix(rows["point"]), rows["node"].to_numpy()
-        score = points @ points.T
-        np.fill_diagonal(score, -np.inf)
         keep = min(degree, len(ids) - 1)
-        if keep < 1:
-            return pd.DataFrame({"node": [], "near": [], "score": []})
-        best = np.argpartition(-score, keep - 1, axis=1)[:, :keep]
-        return pd.DataFrame({"node": np.repeat(ids, keep), "near": ids[best].ravel(), "score": np.take_along_axis(score, best, 1).ravel()})
-
-    found = spread.groupBy("block", "cut").applyInPandas(compare, "node long, near long, score double")
-    return _best(found.distinct(), "node", "near", degree)
+        found = [pd.DataFrame({"node": ids[:0], "near": ids[:0], "score": points[:0, 0]})]
+        for start in range(0, len(ids) if keep else 0, 500):
+            score = points[start : start + 500] @ points.T
+            own = np.arange(len(score))
+            score[own, start + own] = -np.inf
+            best = np.argpartition(-score, keep - 1, axis=1)[:, :keep]
+            near = {"near": ids[best].ravel(), "score": np.take_along_axis(score, best, 1).ravel()}
+            found.append(pd.DataFrame({"node": np.repeat(ids[start : start + 500], keep), **near}))
+        return pd.concat(found)
+
+    found = spread.groupBy("block", "cut").applyInPandas(compare, "node long, near long, score float")
+    found = found.groupBy("node", "near").agg(F.max("score").alias("score"))
+    return _best(found, "node", "near", degree).withColumn("fresh", F.lit(True))
+
+
+def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by node, in stretches that never cut a node's rows."""
+    held = None
+    for batch in batches:
+        if batch.num_rows:
+            new = pa.Table.from_batches([batch])
+            held = new if held is None else pa.concat_tables([held, new])
+            nodes = held["node"].to_numpy()
+            cut = int(np.searchsorted(nodes, nodes[-1]))
+            if cut:
+                yield held.slice(0, cut)
+                held = held.slice(cut)
+    if held is not None:
+        yield held
+
+
+def _compare_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Offers (node, near, score) among the vectors around each node that beat
+    a present neighbour. Pairs of which neither is new there met before."""
+    for rows in _whole_nodes(batches):
+        around, ids, least = (rows[c].to_numpy() for c in ("node", "near", "worst"))
+        fresh = rows["fresh"].to_numpy()
+        points = np.concatenate([c.flatten().to_numpy() for c in rows["point"].chunks]).reshape(len(ids), -1)
+        edges = np.r_[0, np.flatnonzero(np.diff(around)) + 1, len(ids)]
+        to, near, scores = [], [], []
+        for start, end in zip(edges, edges[1:]):
+            part = slice(start, end)
+            score = points[part] @ points[part].T
+            np.fill_diagonal(score, -np.inf)
+            a, b = np.nonzero((score > least[part, None]) & (fresh[part, None] | fresh[part]))
+            to.append(a + start)
+            near.append(b + start)
+            scores.append(score[a, b])
+        columns = [pa.array(ids[np.concatenate(to)]), pa.array(ids[np.concatenate(near)]), pa.array(np.concatenate(scores))]
+        yield pa.RecordBatch.from_arrays(columns, ["node", "near", "score"])
 
 
 def _descend(graph: DataFrame, nodes: DataFrame, degree: int) -> DataFrame:
     """One round: vectors around each node are compared with each other, and
     what improves on a neighbour list is offered to it."""
     # Both directions of a link; of a hub's many followers the nearest come along.
-    followers = _best(graph.select(F.col("near").alias("node"), F.col("node").alias("near"), "score"), "node", "near", degree)
-    around = graph.unionByName(followers).select("node", "near").distinct()
-    worst = graph.groupBy("node").agg(F.min("score").alias("worst"))
-    carried = around.join(nodes.join(worst, "node", "left").select(F.col("node").alias("near"), "point", F.coalesce("worst", F.lit(-1e300)).alias("worst")), "near")
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        points, ids, least = _matrix(rows["point"]), rows["near"].to_numpy(), rows["worst"].to_numpy()
-        score = points @ points.T
-        np.fill_diagonal(score, -np.inf)
-        a, b = np.nonzero(score > least[:, None])
-        return pd.DataFrame({"node": ids[a], "near": ids[b], "score": score[a, b]})
-
-    offers = carried.groupBy("node").applyInPandas(compare, "node long, near long, score double")
-    return _best(graph.unionByName(offers.groupBy("node", "near").agg(F.max("score").alias("score"))).distinct(), "node", "near", degree)
+    followers = _best(graph.select(F.col("near").alias("node"), F.col("node").alias("near"), "score", "fresh"), "node", "near", degree)
+    around = graph.unionByName(followers).groupBy("node", "near").agg(F.max("fresh").alias("fresh"))
+    worst = graph.groupBy("node").agg(F.when(F.count(F.lit(1)) >= degree, F.min("score")).alias("worst"))
+    points = nodes.join(worst, "node", "left").select(F.col("node").alias("near"), "point", F.coalesce("worst", F.lit(-3e38)).cast("float").alias("worst"))
+    carried = around.join(points, "near").repartition("node").sortWithinPartitions("node")
+    offers = carried.select("node", "near", "worst", "fresh", "point").mapInArrow(_compare_around, "node long, near long, score float")
+    # A pair has one score, though products may differ in their last bits.
+    pairs = graph.withColumn("fresh", F.lit(False)).unionByName(offers.withColumn("fresh", F.lit(True)))
+    return _best(pairs.groupBy("node", "near").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh")), "node", "near", degree)
 
 
 def build_graph(nodes: DataFrame, degree: int = DEGREE, rounds: int = DESCENT_ROUNDS) -> DataFrame:
@@ -104,7 +148,9 @@ def build_graph(nodes: DataFrame, degree: int = DEGREE, rounds: int = DESCENT_RO
     graph = _start_graph(nodes, nodes.count(), degree).checkpoint()
     for _ in range(rounds):
         graph = _descend(graph, nodes, degree).checkpoint()
-    return graph
+        if (graph.agg(F.avg(F.col("fresh").cast("int"))).first()[0] or 0) < SETTLED:
+            break
+    return graph.drop("fresh")
 
 
 def nearest(
@@ -129,7 +175,7 @@ def nearest(
     nodes = copies.where("_copy = 1").select("node", F.array_append("vector", rest).cast("array<float>").alias("point")).checkpoint()
     graph = build_graph(nodes)
     linked = graph.select("node", "near").unionByName(graph.select(F.col("near").alias("node"), F.col("node").alias("near"))).distinct()
-    linked = linked.groupBy("node").agg(F.slice(F.collect_list("near"), 1, 1 << 20).alias("near")).checkpoint()
+    linked = linked.checkpoint()
 
     places = copies.where("_copy = 1").select("node", "vector")
     # Queries with equal vectors walk once. A query starts at its own node.
@@ -137,7 +183,7 @@ def nearest(
     product = F.aggregate(F.zip_with("sought", "vector", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
     held = asked.select("query", F.col("query").alias("node"), F.lit(float("inf")).alias("score"), F.lit(False).alias("visited"))
     for _ in range(steps):
-        ahead = held.where("not visited").join(linked, "node").select("query", F.explode("near").alias("node")).distinct()
+        ahead = held.where("not visited").join(linked, "node").select("query", F.col("near").alias("node")).distinct()
         new = ahead.join(held, ["query", "node"], "left_anti").join(places, "node").join(asked, "query")
         new = new.select("query", "node", product.alias("score"), F.lit(False).alias("visited"))
         held = _best(held.withColumn("visited", F.lit(True)).unionByName(new), "query", "node", beam).checkpoint()
