@@ -34,8 +34,8 @@ CENTRES = 4_096
 SETTLED = 0.05
 DESCENT_ROUNDS = 5
 #: Best vectors that a query holds while it walks.
-BEAM = 64
-WALK_STEPS = 3
+BEAM = 200
+WALK_STEPS = 4
 
 
 def _usable(vector: Column) -> Column:
