@@ -60,6 +60,22 @@ def rename_columns(
     return df.withColumnsRenamed(present) if present else df
 
 
+def coerce_types(df: DataFrame, date_col: str = S.D_DATE) -> DataFrame:
+    """Text dates -> timestamps; a table without text dates is returned as it is.
+
+    Text without a zone is UTC, without a time of day midnight. Null stays
+    null; text that names no date fails the job.
+    """
+    if not isinstance({f.name: f.dataType for f in df.schema}.get(date_col), T.StringType):
+        return df
+    text = F.col(date_col)
+    timed = F.when(F.length(text) == 10, F.concat(text, F.lit(" 00:00:00"))).otherwise(text)
+    zoned = F.when(F.regexp_like(timed, F.lit(r"(Z|[+-]\d{2}:\d{2})$")), timed).otherwise(F.concat(timed, F.lit("Z")))
+    shaped = F.regexp_like(text, F.lit(r"^\d{4}-\d{2}-\d{2}([ T]\d|$)"))
+    instant = F.coalesce(F.when(shaped, zoned.try_cast("timestamp")), F.raise_error(F.concat(F.lit("not a date: "), text)).cast("timestamp"))
+    return df.withColumn(date_col, F.when(text.isNotNull(), instant))
+
+
 def downcast_types(df: DataFrame) -> DataFrame:
     """Doubles -> float, bigints -> int (overflow fails the job), rest unchanged."""
 

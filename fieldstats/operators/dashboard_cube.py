@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -166,3 +167,29 @@ def region_yields(cube: DataFrame) -> DataFrame:
     return cube.groupBy(S.REGION).agg(
         F.sum("records").cast("long").alias("Records"), _mean("y").alias("Avg_Yield")
     )
+
+
+def overview(cube: DataFrame) -> DataFrame:
+    """Rows and mean yield, temperature and NPK in all, per crop, region and
+    month, and per week and crop. Without rows only the total is returned."""
+    figures = [F.coalesce(F.sum("records"), F.lit(0)).cast("long").alias("Records")]
+    figures += [_mean(short).alias(name) for short, name in (("y", "Avg_Yield"), ("t", "Avg_Temperature"), ("k", "Avg_NPK"))]
+    no_period, no_text = F.lit(None).cast("date"), F.lit(None).cast("string")
+    keys = {
+        "total": (no_period, no_text, no_text),
+        "crop": (no_period, F.col(S.D_CROP), no_text),
+        "region": (no_period, no_text, F.col(S.REGION)),
+        "month": (F.trunc(F.col(DAY), "month").cast("date"), no_text, no_text),
+        "trend": (_period_end(F.col(DAY), "W").cast("date"), F.col(S.D_CROP), no_text),
+    }
+    views = []
+    for view, (period, crop, region) in keys.items():
+        named = cube.withColumns({"_period": period, "_crop": crop, "_region": region})
+        grouped = named.agg(*figures) if view == "total" else named.groupBy("_period", "_crop", "_region").agg(*figures)
+        own = (no_period, no_text, no_text) if view == "total" else ("_period", "_crop", "_region")
+        period, crop, region = (F.col(c) if isinstance(c, str) else c for c in own)
+        means = [F.coalesce(n, F.lit(0.0)).alias(n) for n in ("Avg_Yield", "Avg_Temperature", "Avg_NPK")]
+        views.append(grouped.select(
+            F.lit(view).alias("view"), period.alias("period"), crop.alias(S.D_CROP), region.alias(S.REGION), "Records", *means
+        ))
+    return reduce(DataFrame.unionByName, views)

@@ -7,7 +7,7 @@ list falls back to an ordinary shuffle join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldstats import schema as S
@@ -113,3 +113,40 @@ def region_yield_map(rows: DataFrame, places: DataFrame) -> DataFrame:
     return joined.select(S.REGION, "lat", "lon", "Records", "Avg_Yield").orderBy(
         F.asc_nulls_first(S.REGION)
     )
+
+
+READING_COLUMNS = ("reading_id", "read_at", "Temperature_C", "Humidity_pct", "rainfall_mm", "wind_kmh", "condition")
+
+
+def observation_weather(observations: DataFrame, readings: DataFrame, places: DataFrame, hours: int = 1) -> DataFrame:
+    """Each observation with the latest reading of its region at that moment.
+
+    Both tables are cut by region and stretches of ``hours``, so that no task
+    sorts a whole region. The last reading of each stretch is handed on to the
+    next ones through a table of one row per region and stretch.
+    """
+    def stretch(at: str) -> Column:
+        return F.floor(F.unix_micros(at) / F.lit(hours * 3_600_000_000))
+
+    city = cities(places).select("place_name", F.col("region").alias("_region")).distinct()
+    read = readings.filter(F.col("read_at").isNotNull()).join(city, F.col("place") == F.col("place_name")).select(
+        "_region", stretch("read_at").alias("_stretch"), F.struct("read_at", "reading_id", *READING_COLUMNS[2:]).alias("_reading")
+    )
+    seen = observations.select(S.RECORD_ID, S.OBSERVED_AT, S.REGION, S.YIELD)
+    timed = F.col(S.REGION).isNotNull() & F.col(S.OBSERVED_AT).isNotNull()
+    wanted = seen.filter(timed).withColumns({"_region": F.col(S.REGION), "_stretch": stretch(S.OBSERVED_AT)})
+
+    last = read.groupBy("_region", "_stretch").agg(F.max("_reading").alias("_reading"))
+    stretches = wanted.select("_region", "_stretch").distinct().join(last, ["_region", "_stretch"], "full")
+    before = Window.partitionBy("_region").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = stretches.select("_region", "_stretch", F.last("_reading", ignorenulls=True).over(before).alias("_reading"))
+
+    known = read.unionByName(handed_on.filter(F.col("_reading").isNotNull()))
+    both = wanted.withColumn("_seen", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    # At equal times readings come before observations, the greatest id last.
+    order = [F.coalesce(S.OBSERVED_AT, "_reading.read_at"), F.col("_seen").asc_nulls_first(), F.col("_reading.reading_id")]
+    so_far = Window.partitionBy("_region", "_stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    matched = both.withColumn("_reading", F.last("_reading", ignorenulls=True).over(so_far)).filter("_seen")
+    rest = seen.filter(~timed)
+    joined = matched.select(*seen.columns, "_reading").unionByName(rest, allowMissingColumns=True)
+    return joined.select(*seen.columns, *(F.col(f"_reading.{c}").alias(c) for c in READING_COLUMNS))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
     OneHotEncoder,
@@ -20,7 +21,7 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,6 +125,18 @@ def fit_yield_model(rows: DataFrame) -> PipelineModel:
     return yield_pipeline().fit(rows)
 
 
+def fit_candidates(rows: DataFrame) -> dict[str, PipelineModel]:
+    """A linear model, the forest and boosted trees on the same encoded rows."""
+    names = {"featuresCol": FEATURES, "labelCol": S.YIELD, "predictionCol": PREDICTION}
+    kinds = {"linear": LinearRegression(**names), "forest": forest(), "boosted": GBTRegressor(**names, seed=SEED)}
+    encoders = Pipeline(stages=[category_values(), category_indexer(), category_encoder(), feature_assembler()]).fit(rows)
+    encoded = encoders.transform(rows).select(FEATURES, S.YIELD).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return {name: PipelineModel([*encoders.stages, kind.fit(encoded)]) for name, kind in kinds.items()}
+    finally:
+        encoded.unpersist()
+
+
 def save_model(model: PipelineModel, path: str) -> str:
     model.write().overwrite().save(path)
     return path

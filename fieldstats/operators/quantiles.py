@@ -1,11 +1,9 @@
 """Exact and approximate quantiles per group.
 
-Exact quantiles never gather an unbounded group in one task. When every
-group has few distinct values, one ``percentile`` aggregate (a value -> count
-map per group, bounded by that check) is exact and cheapest. Otherwise rows
-are reduced to (group, value, count), range-partitioned on (group, value) so
-a hot group spreads over many tasks, and each wanted 0-based position
-p * (n - 1) is found by counting only inside the range piece that holds it.
+Exact quantiles never gather a group in one task. Rows are reduced to (group,
+value, count) and range-partitioned on (group, value), so a hot group spreads
+over many tasks, and each wanted 0-based position p * (n - 1) is found by
+counting only inside the range piece that holds it.
 Tables with one row per group are joined without a hint: adaptive execution
 measures them at run time and broadcasts them when they are small.
 """
@@ -18,12 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
-# Most distinct values per group for which one exact ``percentile`` aggregate
-# is used: its buffer holds one (value, count) entry per distinct value.
-MAX_DISTINCT_IN_MEMORY = 100_000
-
-
 def exact_quantiles(
     df: DataFrame,
     group: str,
@@ -31,40 +23,9 @@ def exact_quantiles(
     probs: Sequence[float],
     names: Sequence[str],
     num_partitions: int | None = None,
-    max_distinct_in_memory: int = MAX_DISTINCT_IN_MEMORY,
-) -> DataFrame:
-    """Per group: Records, Min, Max and the linearly interpolated quantiles.
-
-    A sketch pass (HyperLogLog per group) bounds the distinct values of the
-    largest group. Under ``max_distinct_in_memory`` (with margin for the
-    sketch's error) one exact ``percentile`` aggregate answers in a single
-    pass; beyond it the answer comes from rank selection on range partitions
-    (``ranked_quantiles``), whose per-task work does not depend on group size.
-    Both give the same values.
-    """
-    rows = df.select(group, value)
-    widest = rows.groupBy(group).agg(F.approx_count_distinct(value, 0.02).alias("_d")).agg(F.max("_d"))
-    distinct = widest.first()[0] or 0
-    if distinct <= max_distinct_in_memory * 0.9:
-        q = F.percentile(F.col(value), list(probs))
-        agg = rows.groupBy(group).agg(
-            F.count("*").alias("Records"), F.min(value).alias("Min"), q.alias("_q"), F.max(value).alias("Max")
-        )
-        return agg.select(
-            group, "Records", "Min", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)], "Max"
-        )
-    return ranked_quantiles(df, group, value, probs, names, num_partitions)
-
-
-def ranked_quantiles(
-    df: DataFrame,
-    group: str,
-    value: str,
-    probs: Sequence[float],
-    names: Sequence[str],
-    num_partitions: int | None = None,
 ) -> DataFrame:
-    """Exact quantiles by rank selection, for groups of any size.
+    """Per group: Records, Min, Max and the linearly interpolated quantiles,
+    found by rank selection whatever the group's size.
 
     The p-quantile of n sorted values is the value at 0-based position
     p * (n - 1), interpolated between its two neighbours. Null values are
@@ -146,7 +107,7 @@ def ranked_quantiles(
         F.max(F.when(F.col("_end") == "lo", F.col("_k"))).alias("_k_lo"),
         F.max(F.when(F.col("_end") == "hi", F.col("_k"))).alias("_k_hi"),
     )
-    # The same arithmetic as Spark's percentile, so both paths agree exactly.
+    # The same arithmetic as Spark's percentile, so values agree to the last bit.
     between = (F.col("_k_hi") - F.col("_pos")) * F.col("_v_lo") + (
         F.col("_pos") - F.col("_k_lo")
     ) * F.col("_v_hi")

@@ -43,7 +43,23 @@ def region_yield_map(
     return EN.region_yield_map(chosen, places(spark, data_dir))
 
 
+def observation_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations beside the weather measured in their region at the time."""
+    return EN.observation_weather(observations(spark, data_dir), weather_readings(spark, data_dir), places(spark, data_dir))
+
+
 # Expected-result SQL (DuckDB dialect).
+OBSERVATION_WEATHER_SQL = """
+WITH r AS (
+  SELECT c.region, w.* FROM weather_readings w
+  JOIN (SELECT DISTINCT place_name, region FROM places WHERE place_kind = 'city') c ON w.place = c.place_name
+  WHERE read_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY c.region, read_at ORDER BY reading_id DESC) = 1)
+SELECT o.record_id, o.observed_at, o.Region, o.Yield_tons_per_hectare, r.reading_id, r.read_at,
+       r.Temperature_C, r.Humidity_pct, r.rainfall_mm, r.wind_kmh, r.condition
+FROM observations o ASOF LEFT JOIN r ON o.Region = r.region AND o.observed_at >= r.read_at
+"""
+
 LOCATION_LOOKUP_SQL = f"""
 WITH c AS (SELECT place_name, lat, lon FROM places WHERE place_kind = 'city'),
 d AS (SELECT lat, lon FROM c WHERE place_name = '{DEFAULT_PLACE}')

@@ -45,27 +45,47 @@ def training_rows(rows: DataFrame, seed: int = SEED, fraction: float = TRAIN_FRA
     return sample_fraction(rows.filter(train_side(SPLIT, seed)), fraction, seed)
 
 
-def train_yield_model(
-    spark: SparkSession, data_dir: str, model_path: str | None = None, seed: int = SEED
-) -> DataFrame:
-    """Fit and save the model; report rows used and held-out quality."""
-    path = model_path or model_location(spark, data_dir)
-    rows = cleaned(spark, data_dir)
+def fit_and_check(rows: DataFrame, path: str, seed: int = SEED) -> DataFrame:
+    """Fit on the training sample of cleaned rows, save, and score the held-out side."""
     fit_rows = training_rows(rows, seed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = M.fit_yield_model(fit_rows)
-        M.save_model(model, path)
+        M.save_model(M.fit_yield_model(fit_rows), path)
         train_count = fit_rows.agg(F.count("*")).scalar()
         test = M.score(M.load_model(path), held_out(rows, seed))
         summary = test.agg(*M.regression_summary(test, S.YIELD, "prediction", None, "test_rows"))
-        out = summary.select(
-            train_count.alias("train_rows"), "test_rows", "r2", "rmse", "mae"
-        )
-        return spark.createDataFrame(out.collect(), out.schema)
+        out = summary.select(train_count.alias("train_rows"), "test_rows", "r2", "rmse", "mae")
+        return rows.sparkSession.createDataFrame(out.collect(), out.schema)
     finally:
         fit_rows.unpersist()
 
 
+def train_yield_model(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, seed: int = SEED
+) -> DataFrame:
+    """Fit and save the model; report rows used and held-out quality."""
+    return fit_and_check(cleaned(spark, data_dir), model_path or model_location(spark, data_dir), seed)
+
+
+def select_yield_model(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, seed: int = SEED
+) -> DataFrame:
+    """Fit several kinds of model on the whole training side, compare them and
+    the rule of thumb on held-out rows, and save the one with the least error."""
+    rows = cleaned(spark, data_dir)
+    models = M.fit_candidates(rows.filter(train_side(SPLIT, seed)))
+    test = held_out(rows, seed)
+    scored = test.withColumn("heuristic", _heuristic(test))
+    for name, model in models.items():
+        scored = M.score(model, scored, name)
+    each = F.explode(F.array(*(F.struct(F.lit(n).alias("model"), F.col(n).alias("estimate")) for n in ("heuristic", *models))))
+    long = scored.select(S.YIELD, each.alias("of")).select(S.YIELD, "of.*")
+    compared = long.groupBy("model").agg(*M.regression_summary(long, S.YIELD, "estimate", None, "test_rows")).collect()
+    best = min((r.rmse, r.model) for r in compared if r.model in models)[1]
+    M.save_model(models[best], model_path or dataset_folder(spark, data_dir, "selected_yield_model"))
+    table = [(r.model, r.test_rows, r.rmse, r.r2, r.mae, r.model == best) for r in compared]
+    return spark.createDataFrame(table, "model string, test_rows long, rmse double, r2 double, mae double, selected boolean")
+
+
 def evaluate_yield_model(
     spark: SparkSession, data_dir: str, model_path: str | None = None, seed: int = SEED
 ) -> DataFrame:

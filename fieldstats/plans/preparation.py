@@ -143,6 +143,11 @@ def batched_ingest(
     ).orderBy("batch_no")
 
 
+def message_batches(df: DataFrame, batch_size: int = 1000) -> DataFrame:
+    """(batch_no, value): each row as one JSON message."""
+    return batched(df, batch_size).select("batch_no", TP.encode_rows(df, df.columns).alias("value"))
+
+
 def publish_observations(
     spark: SparkSession,
     data_dir: str,
@@ -157,8 +162,7 @@ def publish_observations(
     column); with ``kafka_servers`` they go to the topic. Returns
     the published (batch_no, value) rows.
     """
-    df = observations(spark, data_dir)
-    encoded = batched(df, batch_size).select("batch_no", TP.encode_rows(df, df.columns).alias("value"))
+    encoded = message_batches(observations(spark, data_dir), batch_size)
     if kafka_servers:
         TP.write_kafka(encoded, kafka_servers, kafka_topic)
         return encoded

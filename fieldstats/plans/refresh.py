@@ -1,21 +1,27 @@
-"""The daily refresh: publish, clean the stream, report, retrain.
+"""The daily run: publish new rows, take them in, report, retrain.
 
 Steps run in order; a step that fails is retried once, and a second failure
-stops the run with the error. Each step is an ordinary job from this
-package, so the refresh adds ordering and retry, nothing else.
+stops the run with the error. Runs share a folder with the messages, the
+table of cleaned records with its stream progress, the reports and the model
+quality, so each run takes in only messages that no earlier one has.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldstats import schema as S
+from fieldstats.operators import cleaning as C
+from fieldstats.operators.reports import sql_reports
 from fieldstats.plans import model as MJ
-from fieldstats.plans import preparation as P
-from fieldstats.plans import reports as R
+from fieldstats.plans.preparation import message_batches
+from fieldstats.session import dataset_folder, fresh_folder
+from fieldstats.sources.tables import observations
 from fieldstats.streaming import jobs as SJ
 
 Step = tuple[str, Callable[[], DataFrame]]
@@ -40,12 +46,67 @@ def run_steps(spark: SparkSession, steps: list[Step], retries: int = 1) -> DataF
     return spark.createDataFrame(log, schema)
 
 
-def daily_refresh(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Publish observations, ingest the topic, run the reports, retrain."""
+def daily_run(spark: SparkSession, rows: DataFrame, folder: str, run_no: int, model_path: str | None = None) -> DataFrame:
+    """One run over new observation rows; returns the log of its steps.
+
+    ``folder`` lasts between runs. It gets ``messages``, ``records``,
+    ``reports`` and ``quality`` (the last two with the number of their run).
+    """
+    sink = SJ.StreamRun(f"{folder}/records", f"{folder}/progress")
+
+    def publish() -> DataFrame:
+        message_batches(rows).write.mode("append").parquet(f"{folder}/messages")
+        return rows
+
+    def ingest() -> DataFrame:
+        sent = spark.readStream.schema("batch_no int, value string").parquet(f"{folder}/messages")
+        return SJ.stream_ingest(spark, folder, topic=sent.select(F.col("value").alias("payload")), run=sink)
+
+    def records() -> DataFrame:
+        return spark.read.parquet(sink.sink)
+
+    def saved(result: DataFrame, name: str) -> DataFrame:
+        numbered = result.withColumns({"run_no": F.lit(run_no), "saved_at": F.current_timestamp()})
+        numbered.write.mode("append").parquet(f"{folder}/{name}")
+        return result
+
+    def train() -> DataFrame:
+        usable = C.flags_to_numeric(records())
+        if MJ.training_rows(usable).isEmpty():
+            return usable.limit(0)
+        return saved(MJ.fit_and_check(usable, model_path or f"{folder}/model"), "quality")
+
     steps: list[Step] = [
-        ("publish_observations", lambda: P.publish_observations(spark, data_dir)),
-        ("stream_ingest", lambda: SJ.stream_ingest(spark, data_dir)),
-        ("sql_reports", lambda: R.sql_reports(spark, data_dir)),
-        ("train_yield_model", lambda: MJ.train_yield_model(spark, data_dir, model_path)),
+        ("publish", publish),
+        ("ingest", ingest),
+        ("reports", lambda: saved(sql_reports(records()), "reports")),
+        ("train", train),
     ]
-    return run_steps(spark, steps).withColumn("seconds", F.round("seconds", 3))
+    return run_steps(spark, steps)
+
+
+def daily_refresh(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """A run over the landed observations, after earlier ones for this folder."""
+    folder = dataset_folder(spark, data_dir, "daily")
+    number = int(time.time())
+    log = daily_run(spark, observations(spark, data_dir), folder, number, model_path or MJ.model_location(spark, data_dir))
+    return log.withColumn("seconds", F.round("seconds", 3))
+
+
+def successive_daily_runs(
+    spark: SparkSession, data_dir: str, cut: dt.datetime = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc), folder: str | None = None
+) -> DataFrame:
+    """Two connected runs: rows observed before ``cut`` or at no known time,
+    then all others. One row per run with what it sent, added and learnt."""
+    folder = folder or fresh_folder(spark, "daily_runs")
+    rows = observations(spark, data_dir)
+    late = F.coalesce(F.col(S.OBSERVED_AT) >= F.lit(cut), F.lit(False))
+    table, before = [], 0
+    for run_no, part in ((1, rows.filter(~late)), (2, rows.filter(late))):
+        log = {r.step: r.rows for r in daily_run(spark, part, folder, run_no).collect() if r.status == "ok"}
+        r2 = None
+        if log["train"]:
+            r2 = spark.read.parquet(f"{folder}/quality").filter(F.col("run_no") == run_no).agg(F.max_by("r2", "saved_at")).first()[0]
+        table.append((run_no, log["publish"], log["ingest"] - before, log["ingest"], r2))
+        before = log["ingest"]
+    return spark.createDataFrame(table, "run_no int, published long, added long, table_rows long, r2 double")

@@ -81,18 +81,19 @@ def _typed(text: Column, dtype: T.DataType) -> Column:
     raise TypeError(f"unsupported upload type {dtype}")
 
 
-def csv_scan(lines: DataFrame) -> DataFrame:
+def csv_scan(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse uploaded CSV lines with the declared schema, keeping bad lines.
 
     ``lines`` has one row per text line: file_name, line_no and line. Line 1
     of each file is its header. Every other line becomes one row with the
     twelve typed columns and ``malformed``: a line without exactly twelve
     fields, or with a non-null value that does not parse as its type, keeps
-    its position but gets null values and malformed = true.
+    its position but gets null values and malformed = true. Columns of
+    ``lines`` named in ``keep`` come along.
     """
     body = lines.filter(F.col("line_no") != 1)
     text = F.regexp_replace(F.col("line"), r"\r$", "")
-    parsed = body.select("file_name", "line_no", text.alias("_text"), _text_fields(text).alias("f"))
+    parsed = body.select("file_name", "line_no", *keep, text.alias("_text"), _text_fields(text).alias("f"))
 
     # Stage the work in projections that reference earlier columns, so each
     # field is typed once and the line verdict is computed once per line.
@@ -100,6 +101,7 @@ def csv_scan(lines: DataFrame) -> DataFrame:
     raw = parsed.select(
         "file_name",
         "line_no",
+        *keep,
         # The parser takes an empty line for one without faults.
         (F.col("f._bad").isNull() & (F.instr("_text", ",") > 0)).alias("_whole"),
         *[_nulled(F.col("f")[f.name]).alias(f"_raw_{f.name}") for f in fields],
@@ -107,6 +109,7 @@ def csv_scan(lines: DataFrame) -> DataFrame:
     typed = raw.select(
         "file_name",
         "line_no",
+        *keep,
         "_whole",
         *[F.col(f"_raw_{f.name}") for f in fields],
         *[_typed(F.col(f"_raw_{f.name}"), f.dataType).alias(f.name) for f in fields],
@@ -117,12 +120,14 @@ def csv_scan(lines: DataFrame) -> DataFrame:
     judged = typed.select(
         "file_name",
         "line_no",
+        *keep,
         *[f.name for f in fields],
         F.coalesce(F.col("_whole") & values_ok, F.lit(False)).alias("_good"),
     )
     return judged.select(
         "file_name",
         "line_no",
+        *keep,
         *[F.when(F.col("_good"), F.col(f.name)).alias(f.name) for f in fields],
         (~F.col("_good")).alias("malformed"),
     )

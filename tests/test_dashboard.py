@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldstats.operators import explore as E
 from fieldstats.operators.sampling import sample_capped
@@ -248,8 +249,7 @@ def _linear_quantile(sorted_values, p):
 
 
 @pytest.mark.parametrize("parts", [1, 7, 31])
-@pytest.mark.parametrize("limit", [0, 100_000])
-def test_exact_quantiles_hot_group_across_partitions(spark, parts, limit):
+def test_exact_quantiles_hot_group_across_partitions(spark, parts):
     from fieldstats.operators.quantiles import exact_quantiles
 
     # made-up values: one group holds almost every row, with repeats
@@ -257,7 +257,7 @@ def test_exact_quantiles_hot_group_across_partitions(spark, parts, limit):
     data += [("cold", 1.0), ("cold", 5.0), ("single", 2.5), ("empty", None)]
     df = spark.createDataFrame(data, "g string, v double")
     out = {r["g"]: r for r in exact_quantiles(
-        df, "g", "v", (0.25, 0.5, 0.75), ("Q1", "Median", "Q3"), parts, max_distinct_in_memory=limit).collect()}
+        df, "g", "v", (0.25, 0.5, 0.75), ("Q1", "Median", "Q3"), parts).collect()}
     for g in ("hot", "cold", "single"):
         vs = sorted(v for k, v in data if k == g and v is not None)
         r = out[g]
@@ -267,11 +267,11 @@ def test_exact_quantiles_hot_group_across_partitions(spark, parts, limit):
     assert out["empty"]["Records"] == 1 and out["empty"]["Q1"] is None
 
 
-def test_both_exact_paths_agree_on_tables(spark, sf001):
+def test_exact_quantiles_equal_spark_percentile(spark, sf001):
     from fieldstats.operators.quantiles import exact_quantiles
 
     rows = D.rows(spark, sf001)
     args = (rows, "Crop_Type", "Yield_Tons_ha", (0.25, 0.5, 0.75), ("Q1", "Median", "Q3"), 8)
-    in_memory = sorted(map(tuple, exact_quantiles(*args).collect()), key=str)
-    ranked = sorted(map(tuple, exact_quantiles(*args, max_distinct_in_memory=0).collect()), key=str)
-    assert in_memory == ranked
+    found = {r.Crop_Type: [r.Q1, r.Median, r.Q3] for r in exact_quantiles(*args).collect()}
+    want = rows.groupBy("Crop_Type").agg(F.percentile("Yield_Tons_ha", [0.25, 0.5, 0.75]).alias("q"))
+    assert found == {r.Crop_Type: r.q for r in want.collect()}
