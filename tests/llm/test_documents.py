@@ -195,15 +195,32 @@ def test_licences(spark):
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.licenses) for r in found) == [(1, ["MIT"]), (2, ["GPL-3.0"]), (3, []), (4, []), (5, []), (6, []), (6, ["CC-BY-NC-4.0", "MIT"])]
 
-    def dice(a, b):
-        pairs = lambda t: {tuple(w) for words in [re.findall(r"\w+", t.lower())] for w in zip(words, words[1:])}
-        return 2 * len(pairs(a) & pairs(b)) / (len(pairs(a)) + len(pairs(b)))
-
+    def likeness(text, template):
+        """Of the likest run of words."""
+        pairs = lambda t: [w for words in [re.findall(r"[^\W_]+", t.lower())] for w in zip(words, words[1:])]
+        own, known = pairs(text), set(pairs(template))
+        runs = (set(own[a:b]) for a in range(len(own)) for b in range(a + 1, len(own) + 1))
+        return max((2 * len(run & known) / (len(run) + len(known)) for run in runs), default=0)
+
+    rng = random.Random(5)
     lines = [t.replace("License", "Licence").replace("work", "book") for t in licenses.TEMPLATES.values()]
+    words = " ".join(licenses.TEMPLATES.values()).split()[:12]
+    lines += [" ".join(rng.choices(words, k=60)) for _ in range(30)] + ["under the MIT x " * 12]
     table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
-    for r in licenses.find_licenses(table, least=0.5).collect():
-        best = max(dice(lines[r.doc_id], t) for t in licenses.TEMPLATES.values())
-        assert (r.likeness or 0) == pytest.approx(best if best >= 0.5 else 0)
+    for least in (0.5, 0.8):
+        for r in licenses.find_licenses(table, templates=licenses.TEMPLATES, least=least).collect():
+            alike = {name: likeness(lines[r.doc_id], t) for name, t in licenses.TEMPLATES.items()}
+            assert r.licenses == sorted(name for name, x in alike.items() if x >= least)
+            assert (r.likeness or 0) == pytest.approx(max(alike.values()) if r.licenses else 0)
+
+
+def test_licences_within_paragraphs_and_whole_texts(spark):
+    mit, gpl = licenses.TEMPLATES["MIT"], licenses.TEMPLATES["GPL-3.0"]
+    texts = [f"The tool sorts lists of names by length. {mit} It was written in spring.", "Hello. " + gpl.replace("GNU ", "GNU\n")]
+    texts += [f"Copyright 2020 A. Person\n\n{t}\nint main;" for t in licenses.FULL_TEXTS.values()]
+    expected = ["MIT", "GPL-3.0", *licenses.FULL_TEXTS]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.best, r.likeness) for r in found} == {i: (name, 1.0) for i, name in enumerate(expected)}
 
 
 def test_shards_are_even_and_keep_copies_together(spark, monkeypatch):
