@@ -240,6 +240,21 @@ def test_shards_are_even_and_keep_copies_together(spark, monkeypatch):
     assert sharding.balanced_shards(docs.limit(0), docs.text).count() == 0
 
 
+def test_shards_of_copies_only(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "ROWS_PER_BUCKET", 100)
+    monkeypatch.setattr(sharding, "ROWS_PER_CELL", 100)
+    texts = [f"pair {i // 2}" for i in range(400)] + [f"seven {i // 7}" for i in range(350)] + ["crowd"] * 453
+    random.Random(2).shuffle(texts)
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    rows = sharding.balanced_shards(docs, docs.text, shards=8).collect()
+    counts = Counter(r.shard for r in rows)
+    assert len(rows) == len(texts) and set(counts) == set(range(8)) and max(counts.values()) - min(counts.values()) <= 1
+    places = defaultdict(set)
+    for r in rows:
+        places[r.text].add(r.shard)
+    assert sum(len(v) - 1 for v in places.values()) <= 7  # one for each cut between shards
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(3)
     words = ["".join(rng.choices(["ba", "ne", "ti", "ro", "lu", "sha"], k=rng.randint(1, 4))) for _ in range(400)]
