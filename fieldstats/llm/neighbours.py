@@ -28,14 +28,14 @@ DEGREE = 32
 BLOCK_ROWS = 2_000
 #: Blocks that each vector is in.
 START_BLOCKS = 3
-#: Vectors around which blocks form, at most: a sample of bounded size.
+#: Vectors around which the first blocks form, at most: a sample of bounded size.
 CENTRES = 4_096
-#: Descent ends when less than this share of the links is new, or after so many rounds.
+#: New blocks that a full one is split into at once, on average, at most.
+SPLITS = 64
+#: Descent ends when less than this share of the links is new.
 SETTLED = 0.05
-DESCENT_ROUNDS = 5
 #: Best vectors that a query holds while it walks.
 BEAM = 200
-WALK_STEPS = 4
 
 
 def _usable(vector: Column) -> Column:
@@ -52,6 +52,39 @@ def _best(rows: DataFrame, by: str, other: str, keep: int) -> DataFrame:
     return rows.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= keep).drop("_place")
 
 
+def _split_full_blocks(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``members`` (node, block) with each block that is too full split around
+    new centres from its own vectors, until none is."""
+    first, turn = CENTRES, 0
+    while True:
+        sizes = members.groupBy("block").count().where(F.col("count") > 2 * BLOCK_ROWS).checkpoint()
+        if sizes.isEmpty():
+            return members
+        turn += 1
+        full = members.join(F.broadcast(sizes), "block").join(nodes, "node")
+        wanted = F.least(F.ceil(F.col("count") / BLOCK_ROWS), F.lit(SPLITS)) + 1
+        drawn = full.where(F.pmod(F.xxhash64("node", F.lit(turn)), F.col("count")) < wanted)
+        sample = drawn.select("block", "node", "point").orderBy("block", "node").collect()
+        centres, owners = np.array([r.point for r in sample], np.float32), np.array([r.block for r in sample], np.int64)
+
+        def join_nearest(batches: Iterator[pd.DataFrame], centres=centres, owners=owners, first=first) -> Iterator[pd.DataFrame]:
+            for rows in batches:
+                for block, part in rows.groupby("block"):
+                    start, end = np.searchsorted(owners, [block, block + 1])
+                    if start == end:  # none was drawn; the next turn draws anew
+                        yield part[["node", "block"]]
+                        continue
+                    product = _matrix(part["point"]) @ centres[start:end].T
+                    # Vectors that centres can't tell apart are dealt out among these.
+                    noise = np.random.default_rng(abs(int(part["node"].iloc[0]))).random(product.shape)
+                    nearest_centre = np.argmax(product + 1e-6 * np.abs(product).max() * noise, axis=1)
+                    yield pd.DataFrame({"node": part["node"], "block": first + start + nearest_centre})
+
+        split = full.select("node", "block", "point").mapInPandas(join_nearest, "node long, block long")
+        members = members.join(F.broadcast(sizes), "block", "left_anti").select("node", "block").unionByName(split).checkpoint()
+        first += len(sample)
+
+
 def _start_graph(nodes: DataFrame, total: int, degree: int) -> DataFrame:
     """Near vectors within blocks: each vector joins the blocks of the few
     sampled centres that are nearest to it."""
@@ -65,12 +98,10 @@ def _start_graph(nodes: DataFrame, total: int, degree: int) -> DataFrame:
                 product = _matrix(rows["point"]) @ centres.T
                 nearest_centres = np.argsort(-product, axis=1)[:, :START_BLOCKS]
                 for block in nearest_centres.T:
-                    yield rows.assign(block=block)
+                    yield pd.DataFrame({"node": rows["node"], "block": block})
 
-    spread = nodes.mapInPandas(join_blocks, "node long, point array<float>, block long")
-    # A block that turns out too full is cut at random.
-    sizes = spread.groupBy("block").count().select("block", F.ceil(F.col("count") / (2 * BLOCK_ROWS)).alias("cuts"))
-    spread = spread.join(F.broadcast(sizes), "block").withColumn("cut", F.pmod(F.xxhash64("node"), F.col("cuts")))
+    members = _split_full_blocks(nodes.mapInPandas(join_blocks, "node long, block long").checkpoint(), nodes)
+    spread = members.join(nodes, "node")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         points, ids = _matrix(rows["point"]), rows["node"].to_numpy()
@@ -85,7 +116,7 @@ def _start_graph(nodes: DataFrame, total: int, degree: int) -> DataFrame:
             found.append(pd.DataFrame({"node": np.repeat(ids[start : start + 500], keep), **near}))
         return pd.concat(found)
 
-    found = spread.groupBy("block", "cut").applyInPandas(compare, "node long, near long, score float")
+    found = spread.groupBy("block").applyInPandas(compare, "node long, near long, score float")
     found = found.groupBy("node", "near").agg(F.max("score").alias("score"))
     return _best(found, "node", "near", degree).withColumn("fresh", F.lit(True))
 
@@ -142,19 +173,18 @@ def _descend(graph: DataFrame, nodes: DataFrame, degree: int) -> DataFrame:
     return _best(pairs.groupBy("node", "near").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh")), "node", "near", degree)
 
 
-def build_graph(nodes: DataFrame, degree: int = DEGREE, rounds: int = DESCENT_ROUNDS) -> DataFrame:
+def build_graph(nodes: DataFrame, degree: int = DEGREE) -> DataFrame:
     """(node, near, score): about the ``degree`` nearest of each node.
     ``nodes`` has a long ``node`` and its vector ``point``."""
     graph = _start_graph(nodes, nodes.count(), degree).checkpoint()
-    for _ in range(rounds):
+    while True:
         graph = _descend(graph, nodes, degree).checkpoint()
         if (graph.agg(F.avg(F.col("fresh").cast("int"))).first()[0] or 0) < SETTLED:
-            break
-    return graph.drop("fresh")
+            return graph.drop("fresh")
 
 
 def nearest(
-    vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", beam: int = BEAM, steps: int = WALK_STEPS
+    vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", beam: int = BEAM
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): for each row that ``is_query`` selects,
     the ``k`` other rows found with the largest inner products.
@@ -182,7 +212,7 @@ def nearest(
     asked = keyed.where("asks").select(F.col("node").alias("query"), F.col("vector").alias("sought")).dropDuplicates(["query"]).checkpoint()
     product = F.aggregate(F.zip_with("sought", "vector", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
     held = asked.select("query", F.col("query").alias("node"), F.lit(float("inf")).alias("score"), F.lit(False).alias("visited"))
-    for _ in range(steps):
+    while not held.where("not visited").isEmpty():
         ahead = held.where("not visited").join(linked, "node").select("query", F.col("near").alias("node")).distinct()
         new = ahead.join(held, ["query", "node"], "left_anti").join(places, "node").join(asked, "query")
         new = new.select("query", "node", product.alias("score"), F.lit(False).alias("visited"))

@@ -79,3 +79,24 @@ def test_nearest_vectors_by_brute_force(spark):
     assert right >= 0.9 * 20 * len(found)
     few = neighbours.nearest(table.where("vec_id < 5"), table.vec_id % 20 == 0)
     assert few.count() == 4 and neighbours.nearest(table.limit(0), table.vec_id % 20 == 0).count() == 0
+
+
+def test_walk_to_distant_vectors(spark):
+    # The largest products are with the longest vectors, many links away.
+    table = spark.createDataFrame([(i, [i / 300]) for i in range(1, 301)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, table.vec_id == 100, k=5, beam=40).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [300, 299, 298, 297, 296]
+
+
+def test_full_blocks_keep_near_vectors_together(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(neighbours, "CENTRES", 2)
+    points = np.random.default_rng(8).normal(size=(1500, 3)) * np.where(np.arange(1500) < 1200, 0.01, 1)[:, None] + [3, 0, 0]
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    points[:100] = points[0]  # can't be told apart
+    nodes = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "node long, point array<float>")
+    near = {}
+    for r in neighbours._start_graph(nodes, 1500, 5).collect():
+        near.setdefault(r.node, set()).add(r.near)
+    right = sum(len(near[i] & set(np.argsort(-(points @ points[i]))[1:6].tolist())) for i in range(100, 1500))
+    assert right >= 0.7 * 5 * 1400, right / 7000
