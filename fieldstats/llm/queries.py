@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldstats.llm import (
-    decontamination, language_model, licenses, neighbours, pieces, sharding, simhash, toxicity, url_filter, warc,
+    decontamination, hard_negatives, language_model, licenses, neighbours, pieces, sharding, simhash, toxicity, url_filter, warc,
 )
 from fieldstats.session import fresh_folder
 
@@ -107,3 +107,11 @@ def document_pieces(spark: SparkSession, folder: str, vocabulary: str | None = N
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     encoded = pieces.encode(docs, vocabulary or pieces.default_vocabulary(), keep_text=False)
     return encoded.select("doc_id", F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"), "piece_ids", "restored")
+
+
+def hard_negatives_of_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh row is given the
+    next label first, as a stand-in for noisy labels."""
+    relabelled = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = hard_negatives.whole_vectors(_table(spark, folder, "embeddings").withColumn("label", relabelled))
+    return hard_negatives.mine_hard_negatives(vectors, F.col("id") % 100 == 0)
