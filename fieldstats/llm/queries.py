@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldstats.llm import (
-    decontamination, hard_negatives, language_model, licenses, neighbours, pieces, sharding, simhash, toxicity, url_filter, warc,
+    decontamination, hard_negatives, language_model, licenses, neighbours, pieces, ranked_search, sharding, simhash, toxicity, url_filter, warc,
 )
 from fieldstats.session import fresh_folder
 
@@ -115,3 +115,9 @@ def hard_negatives_of_anchors(spark: SparkSession, folder: str) -> DataFrame:
     relabelled = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     vectors = hard_negatives.whole_vectors(_table(spark, folder, "embeddings").withColumn("label", relabelled))
     return hard_negatives.mine_hard_negatives(vectors, F.col("id") % 100 == 0)
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for the words of each benchmark item."""
+    index = ranked_search.build_index(_table(spark, folder, "documents"))
+    return ranked_search.search(_table(spark, folder, "benchmark"), index)
