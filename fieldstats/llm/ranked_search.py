@@ -22,8 +22,10 @@ on the order of additions.
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -95,13 +97,13 @@ def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, shard_bytes: i
 
 def _write_shard(parts: list[pa.RecordBatch], folder: str) -> pa.RecordBatch:
     """Store the inverted lists of some documents and return their words' counts."""
-    number: dict[bytes, int] = {}
+    number: dict[bytes, int] = defaultdict(count().__next__)  # new words get the next one
     found, lengths = [], []
     for part in parts:
         for text in utf8_texts(part.column("text")):
             words = words_of(text)
             lengths.append(len(words))
-            found.append(np.fromiter((number.setdefault(w, len(number)) for w in words), np.int64, len(words)))
+            found.append(np.fromiter(map(number.__getitem__, words), np.int64, len(words)))
     lengths = np.array(lengths, np.int64)
     names = pa.array(list(number), pa.binary())
     order = pc.sort_indices(names).to_numpy()
@@ -154,7 +156,7 @@ def _summary(shard: str, index: Index) -> pa.RecordBatch:
     shares = _shares(lists.tf, lists.lengths[lists.docs], index) if len(lists.tf) else lists.tf
     most = np.maximum.reduceat(shares, lists.starts[:-1]) if len(shares) else shares
     added = np.zeros((len(index.paired), len(lists.lengths)), np.int64)
-    for row, (place, (_, weight)) in enumerate(zip(lists.find([w for w, _ in index.paired]), index.paired)):
+    for row, (place, (_, weight)) in enumerate(zip(lists.find(pa.array([w for w, _ in index.paired], pa.binary())), index.paired)):
         if place >= 0:
             at = slice(lists.starts[place], lists.starts[place + 1])
             added[row, lists.docs[at]] = weight * shares[at]
@@ -176,13 +178,13 @@ class _Lists:
         documents = load_table(f"{index.folder}/documents", shard)
         self.ids, self.lengths = documents.column("id").combine_chunks(), documents.column("length").to_numpy()
 
-    def find(self, words: list[bytes]) -> list[int]:
+    def find(self, words: pa.Array) -> np.ndarray:
         """Places of words in the lists; -1 for absent ones."""
-        return pc.fill_null(pc.index_in(pa.array(words, pa.binary()), self.words), -1).to_pylist()
+        return pc.fill_null(pc.index_in(words, self.words), -1).to_numpy()
 
 
-def search(queries: DataFrame, index: Index, count: int = 10, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
-    """(query id, rank, doc_id, score) of each query's ``count`` best documents.
+def search(queries: DataFrame, index: Index, limit: int = 10, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
+    """(query id, rank, doc_id, score) of each query's ``limit`` best documents.
 
     Only scores above zero count, and equal ones go by the smaller id (null
     last). A query's words count once each. Rows that share a query id are one
@@ -209,12 +211,12 @@ def search(queries: DataFrame, index: Index, count: int = 10, id_col: str = "ite
             for shard, most, pairs in zip(batch.column("shard").to_pylist(), batch.column("most"), batch.column("pairs")):
                 searched = _Shard(shard, index, most.values.to_numpy(), pairs.values.to_numpy())
                 for asked in stored_batches(folder, QUERIES_AT_ONCE):
-                    yield searched.best(asked, count)
+                    yield searched.best(asked, limit)
 
     maxima = spark.read.parquet(f"{index.folder}/maxima")
     found = maxima.repartition(max(1, maxima.count())).mapInArrow(run, f"query {kind}, doc_id long, score long")
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))))
-    return ranked.where(F.col("rank") <= count).select(F.col("query").alias(id_col), "rank", "doc_id", "score")
+    return ranked.where(F.col("rank") <= limit).select(F.col("query").alias(id_col), "rank", "doc_id", "score")
 
 
 class _Shard(_Lists):
@@ -225,17 +227,20 @@ class _Shard(_Lists):
         self.joint = pairs.reshape(len(index.paired), -1) if len(pairs) else pairs
         self.by_id = pc.rank(self.ids, "ascending", null_placement="at_end", tiebreaker="first").to_numpy().astype(np.int64)
 
-    def best(self, queries: pa.RecordBatch, count: int) -> pa.RecordBatch:
+    def best(self, queries: pa.RecordBatch, limit: int) -> pa.RecordBatch:
         """Each query's best documents of this shard."""
         asked, docs, scores = [], [], []
-        for row, (words, df) in enumerate(zip(queries.column("word").to_pylist(), queries.column("df").to_pylist())):
-            doc, score = self._rank(words, _weight(df, self.index.documents), count)
+        words, df = queries.column("word"), queries.column("df").flatten().to_numpy()
+        bounds = np.cumsum([0, *pc.list_value_length(words).to_numpy()])
+        known = list(zip(words.flatten().to_pylist(), self.find(words.flatten()), _weight(df, self.index.documents)))
+        for row, (start, stop) in enumerate(zip(bounds, bounds[1:])):
+            doc, score = self._rank(known[start:stop], limit)
             asked.append(np.full(len(doc), row)), docs.append(doc), scores.append(score)
         at = [pa.array(np.concatenate([np.empty(0, np.int64), *part]).astype(np.int64)) for part in (asked, docs, scores)]
         return pa.RecordBatch.from_arrays([queries.column("query").take(at[0]), self.ids.take(at[1]), at[2]], ["query", "doc_id", "score"])
 
-    def _rank(self, words: list[bytes], weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        found = [(int(w) * int(self.most[p]), word, p, int(w)) for word, p, w in zip(words, self.find(words), weights) if p >= 0 and w > 0]
+    def _rank(self, words: list[tuple[bytes, int, int]], limit: int) -> tuple[np.ndarray, np.ndarray]:
+        found = [(int(weight * self.most[place]), word, place, weight) for word, place, weight in words if place >= 0 and weight > 0]
         found.sort(reverse=True)
         rest = self._bounds([(bound, self.paired.get(word)) for bound, word, *_ in found])
         scores = np.zeros(len(self.lengths), np.int64)
@@ -243,13 +248,13 @@ class _Shard(_Lists):
         while done < len(found) and rest[done] >= least:
             self._add(scores, *found[done][2:])
             done += 1
-            if len(scores) >= count:
-                least = max(1, int(np.partition(scores, -count)[-count]))
+            if len(scores) >= limit:
+                least = max(1, int(np.partition(scores, -limit)[-limit]))
         candidates = np.flatnonzero(scores + rest[done] >= least)
         total = scores[candidates]
         for _, _, place, weight in found[done:]:
             total += self._looked_up(candidates, place, weight)
-        order = np.lexsort((self.by_id[candidates], -total))[:count]
+        order = np.lexsort((self.by_id[candidates], -total))[:limit]
         return candidates[order], total[order]
 
     def _bounds(self, found: list[tuple[int, int | None]]) -> list[int]:
