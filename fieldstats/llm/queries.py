@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldstats.llm import (
-    decontamination, hard_negatives, language_model, licenses, neighbours, pieces, ranked_search, sharding, simhash, toxicity, url_filter, warc,
+    decontamination, hard_negatives, language_model, licenses, neighbours, pieces, ranked_search, repeated_spans, sharding, simhash, toxicity, url_filter, warc,
 )
 from fieldstats.session import fresh_folder
 
@@ -121,3 +121,12 @@ def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that rank highest for the words of each benchmark item."""
     index = ranked_search.build_index(_table(spark, folder, "documents"))
     return ranked_search.search(_table(spark, folder, "benchmark"), index)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document an earlier one already has, and a digest of the rest."""
+    found = repeated_spans.remove_repeats(_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
