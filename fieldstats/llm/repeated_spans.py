@@ -5,23 +5,26 @@ with a smaller id. No text is compared with all others:
 
 1. Documents are stored in text shards. Each string of ``length`` bytes has a
    key: the smallest hash of the short strings in it. Neighbouring strings
-   mostly share their key, and equal strings always do. Shards list their
-   keys in order, and binary search merges these lists, which gives each shard
-   the keys that occur more than once. Unique text is not handled further.
-2. Runs of strings whose key occurs again are dealt by key, each different run
-   of a shard once, so that copies of a hot passage do not add up in one place.
-3. The runs that meet get a suffix array with common prefixes. Equal strings are
-   neighbours in it, and all but those of the smallest id are removed.
+   mostly share their key and form a run, and equal strings always share it.
+2. Shards list their different runs as key, hash of the text and smallest id.
+   The lists are merged key by key. Binary search in the merged list tells each
+   shard which runs a smaller id has entirely; these are removed. Where a key
+   has runs of different texts, such as at the ends of a shared passage, one of
+   each text goes on. Everything else is unique.
+3. The runs that go on are dealt by key, and get suffix arrays with common
+   prefixes. Equal strings are neighbours there, and all but those of the
+   smallest id are removed.
 4. Every text shard is read again, without its removed bytes.
 
-A very common key is not used: its strings are dealt one by one, by their
-own hashes. So no key gathers more text than a task can hold.
+A key with very many texts is not used in step 3: its strings are dealt one by
+one, by their own hashes. So no key gathers more text than a task can hold, and
+copies of a hot passage are one run for each shard.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import cycle
 
 import numpy as np
@@ -36,17 +39,24 @@ from fieldstats.llm.suffix_arrays import common_prefixes, suffix_array, words_at
 from fieldstats.session import fresh_folder
 
 #: Bytes of text in a shard; a longer document is a shard of its own.
-SHARD_BYTES = 16 << 20
-#: Bytes of text whose keys are merged in one task.
-MERGED_BYTES = 64 << 20
+SHARD_BYTES = 8 << 20
+#: Bytes of text that are hashed at once.
+HASHED_BYTES = 1 << 20
+#: Bytes of text whose runs are merged in one task.
+MERGED_BYTES = 32 << 20
 #: Bytes of runs that get a suffix array together.
-ARRAY_BYTES = 4 << 20
-#: Runs with one key from which its strings are dealt one by one.
-COMMON_RUNS = 20_000
+ARRAY_BYTES = 2 << 20
+#: Texts of one key from which its strings are dealt one by one.
+COMMON_TEXTS = 20_000
 #: The short strings whose hashes make keys are 20 bytes long.
 _SHORT = 20
 _MIX = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
+_UNMIX = np.uint64(pow(int(_MIX[0]), -1, 1 << 64))
+#: Bits that listed keys don't need, as a part tells runs apart as well.
+_SPARE_BITS = np.uint64(24)
 _LAST_ID = np.iinfo(np.int64).max
+# What becomes of a run.
+_UNIQUE, _REMOVED, _COMPARED, _COMPARED_SINGLY = range(4)
 _RUN = "key long, id long, shard string, at long, size long, bytes binary"
 
 
@@ -68,15 +78,21 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, folder):
-            yield _listed_keys(shard, _Shard(folder, shard), length, parts)
-
-    named.mapInArrow(store, "part long, shard string, keys binary, times binary").write.parquet(f"{folder}/keys")
-    listed = spark.read.parquet(f"{folder}/keys")
-    merged = listed.groupBy("part").applyInArrow(_merge_keys, "shard string, repeated binary, common binary")
-    runs = merged.groupBy("shard").applyInArrow(lambda t: _repeated_runs(t, folder, length), _RUN)
+            yield pa.RecordBatch.from_arrays([pa.array([shard])], ["shard"])
+
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (name for batch in batches for name in batch.column("shard").to_pylist()):
+            yield _Runs(_Shard(folder, shard), length).listed(shard, parts)
+
+    named.mapInArrow(store, "shard string").write.parquet(f"{folder}/shards")
+    shards = spark.read.parquet(f"{folder}/shards")
+    spread = shards.repartition(max(1, shards.count()))
+    listed = spread.mapInArrow(list_runs, "part long, shard string, runs binary")
+    merged = listed.groupBy("part").applyInArrow(_merge, "part long, shard string, fates binary")
+    runs = merged.groupBy("shard").applyInArrow(lambda t: _undecided(t, folder, length, parts), _RUN)
     dealt = runs.repartition("key").sortWithinPartitions("key", "id")
     removed = dealt.mapInArrow(lambda batches: _judge(batches, length), "shard string, at long, size long")
-    everywhere = listed.select("shard", F.lit(0).cast("long").alias("at"), F.lit(0).cast("long").alias("size")).distinct()
+    everywhere = shards.select("shard", F.lit(0).cast("long").alias("at"), F.lit(0).cast("long").alias("size"))
     schema = f"`{id_col}` long, n_bytes long, spans array<struct<from: long, to: long>>, kept binary"
     return removed.unionByName(everywhere).groupBy("shard").applyInArrow(lambda t: _without_removed(t, folder, id_col), schema)
 
@@ -110,108 +126,144 @@ class _Shard:
         self.data, self.bounds = utf8_buffer(table.column("text"))
         self.order = pc.fill_null(self.ids, _LAST_ID).to_numpy()
 
-    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Runs of neighbouring strings of ``length`` bytes with one key: where
-        the first string starts, where the last one does and one more, and the key."""
-        places = len(self.data) - length + 1
-        if places <= 0:
-            return tuple(np.empty(0, np.int64) for _ in range(3))
-        keys = _hashes(self.data, (0, 8, _SHORT - 8), len(self.data) - _SHORT + 1)
-        window, wanted = 1, length - _SHORT + 1
-        while window < wanted:
-            step = min(window, wanted - window)
-            keys = np.minimum(keys[:-step], keys[step:])
-            window += step
-        inside = np.zeros(places + 1, np.int32)
-        starts, stops = self.bounds[:-1], self.bounds[1:] - length + 1
-        long_enough = stops > starts
-        inside[starts[long_enough]] += 1
-        inside[stops[long_enough]] -= 1
-        inside = np.cumsum(inside[:-1]).astype(bool)
-        fresh = np.append(True, (keys[1:] != keys[:-1]) | (inside[1:] != inside[:-1]))
-        first = np.flatnonzero(fresh)
-        last = np.append(first[1:], places)
-        return tuple(values[inside[first]] for values in (first, last, keys[first].view(np.int64)))
-
-
-def _hashes(data: np.ndarray, offsets: tuple[int, ...], count: int, at: np.ndarray | None = None) -> np.ndarray:
-    """Hashes of strings, given by the eight-byte words they consist of."""
-    words = words_at(np.append(data, np.zeros(8, np.uint8)), len(data))
-    mixed = np.zeros(count if at is None else len(at), np.uint64)
-    for offset, factor in zip(offsets, cycle(_MIX)):
-        mixed += (words[offset : offset + count] if at is None else words[at + offset]) * factor
+
+class _Runs:
+    """The runs of a shard: where the first string of each starts, where the last
+    one does and one more, its key and the hash of its text."""
+
+    def __init__(self, shard: _Shard, length: int):
+        found, start = [], 0
+        while start < len(shard.ids):  # a few documents at a time, as hashes take much more memory than text
+            stop = max(start + 1, int(np.searchsorted(shard.bounds, shard.bounds[start] + HASHED_BYTES, side="right")) - 1)
+            begin, end = shard.bounds[start], shard.bounds[stop]
+            first, last, key, text = _runs(shard.data[begin:end], shard.bounds[start : stop + 1] - begin, length)
+            found.append((first + begin, last + begin, key, text))
+            start = stop
+        self.first, self.last, self.key, self.text = (np.concatenate(part) for part in zip(*found))
+        self.ids = shard.order[np.searchsorted(shard.bounds, self.first, side="right") - 1]
+
+    def different(self, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Runs by part, key and text, where each different one starts in this order,
+        and the parts. Equal runs are in the order of their ids."""
+        part = self.key % np.uint64(parts)
+        order = np.lexsort((self.text, self.key, part))
+        key, text = self.key[order], self.text[order]
+        start = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (text[1:] != text[:-1]))[: len(key)])
+        return order, start, part[order[start]]
+
+    def listed(self, name: str, parts: int) -> pa.RecordBatch:
+        """The different runs of each part, packed."""
+        order, start, part = self.different(parts)
+        runs = order[start]
+        cuts = np.searchsorted(part, np.arange(parts + 1))
+        filled = [i for i in range(parts) if cuts[i] < cuts[i + 1]] or [0]
+        columns = (self.key[runs] >> _SPARE_BITS, self.text[runs], self.ids[runs].view(np.uint64))
+        packed = [_pack([c[cuts[i] : cuts[i + 1]] for c in columns]) for i in filled]
+        return pa.RecordBatch.from_arrays([pa.array(filled, pa.int64()), pa.array([name] * len(filled)), pa.array(packed, pa.binary())], ["part", "shard", "runs"])
+
+
+def _pack(columns: list[np.ndarray]) -> bytes:
+    """Numbers of eight bytes, all first bytes first: so shuffled data compress well."""
+    return np.concatenate([c.view(np.uint8).reshape(-1, 8).T for c in columns]).tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    """Keys, texts and ids as three rows."""
+    planes = np.frombuffer(packed, np.uint8).reshape(3, 8, -1)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.uint64)[:, :, 0]
+
+
+def _runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    places = len(data) - length + 1
+    if places <= 0:
+        return tuple(np.empty(0, kind) for kind in (np.int64, np.int64, np.uint64, np.uint64))
+    words, short = words_at(data, len(data) - 7), len(data) - _SHORT + 1
+    keys = _hashes(words[offset : offset + short] for offset in (0, 8, _SHORT - 8))
+    window, wanted = 1, length - _SHORT + 1
+    while window < wanted:
+        step = min(window, wanted - window)
+        keys = np.minimum(keys[:-step], keys[step:])
+        window += step
+    inside = np.zeros(places + 1, np.int32)
+    starts, stops = bounds[:-1], bounds[1:] - length + 1
+    long_enough = stops > starts
+    inside[starts[long_enough]] += 1
+    inside[stops[long_enough]] -= 1
+    inside = np.cumsum(inside[:-1]).astype(bool)
+    fresh = np.append(True, (keys[1:] != keys[:-1]) | (inside[1:] != inside[:-1]))
+    first = np.flatnonzero(fresh)
+    last = np.append(first[1:], places)
+    first, last = first[inside[first]], last[inside[first]]
+    # A text's hash is a polynomial of the hashes of its words, from running sums.
+    sums = np.append(np.uint64(0), np.cumsum(_hashes([words]) * np.cumprod(np.full(len(words), _MIX[0]))))
+    text = (sums[last + length - 8] - sums[first]) * np.cumprod(np.full(len(words), _UNMIX))[first]
+    return first, last, keys[first], text ^ (last - first).view(np.uint64)
+
+
+def _hashes(words: Iterable[np.ndarray]) -> np.ndarray:
+    """Hashes of strings, given by their first eight bytes, some next eight and so on."""
+    mixed = np.uint64(0)
+    for word, factor in zip(words, cycle(_MIX)):
+        mixed = word * factor + mixed
         mixed ^= mixed >> np.uint64(31)
     mixed *= _MIX[3]
     mixed ^= mixed >> np.uint64(29)
     return mixed
 
 
-def _listed_keys(name: str, shard: _Shard, length: int, parts: int) -> pa.RecordBatch:
-    """A shard's keys in parts, packed, and how often each occurs."""
-    keys, times = np.unique(shard.runs(length)[2], return_counts=True)
-    times = times.astype(np.int32)
-    part = keys.view(np.uint64) % np.uint64(parts)
-    order = np.argsort(part, kind="stable")
-    cuts = np.searchsorted(part[order], np.arange(parts + 1))
-    filled = np.flatnonzero(np.diff(cuts)) if len(keys) else [0]
-    lists = [[values[order[cuts[i] : cuts[i + 1]]].tobytes() for i in filled] for values in (keys, times)]
-    columns = [pa.array(filled, pa.int64()), pa.array([name] * len(filled)), *(pa.array(packed, pa.binary()) for packed in lists)]
-    return pa.RecordBatch.from_arrays(columns, ["part", "shard", "keys", "times"])
-
-
-def _unpacked(column: pa.ChunkedArray, kind=np.int64) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
-def _merge_keys(lists: pa.Table) -> pa.Table:
-    """For every shard its keys that occur several times in all, and the common ones."""
-    keys, place = np.unique(_unpacked(lists.column("keys")), return_inverse=True)
-    times = np.bincount(place, _unpacked(lists.column("times"), np.int32), len(keys))
-    columns = [[], []]
-    for packed in lists.column("keys").to_pylist():
-        own = np.frombuffer(packed, np.int64)
-        total = times[np.searchsorted(keys, own)]
-        columns[0].append(own[(total > 1) & (total <= COMMON_RUNS)].tobytes())
-        columns[1].append(own[total > COMMON_RUNS].tobytes())
-    return pa.table([lists.column("shard"), *(pa.array(c, pa.binary()) for c in columns)], ["shard", "repeated", "common"])
-
-
-def _repeated_runs(keys: pa.Table, folder: str, length: int) -> pa.Table:
-    """The runs of a shard whose keys occur again, each different one once.
-
-    A run that a smaller id of the same shard has too is decided at once; it is
-    passed on without its bytes.
-    """
-    name = keys.column("shard")[0].as_py()
+def _merge(lists: pa.Table) -> pa.Table:
+    """The fate of every run, from the lists of all shards."""
+    packed = lists.column("runs").to_pylist()
+    sizes = [len(p) // 24 for p in packed]
+    key, text, ids = np.concatenate([_unpack(p) for p in packed], axis=1)
+    order = np.lexsort((ids, text, key))
+    key, text, ids = key[order], text[order], ids[order]
+    new_key = np.append(True, key[1:] != key[:-1])[: len(key)]
+    new_text = new_key | np.append(True, text[1:] != text[:-1])[: len(key)]
+    keys, texts = np.flatnonzero(new_key), np.flatnonzero(new_text)
+    lowest = np.repeat(ids[texts], np.diff(np.append(texts, len(key))))
+    count = np.diff(np.searchsorted(texts, np.append(keys, len(key))))
+    span = np.diff(np.append(keys, len(key)))
+    several = np.minimum.reduceat(lowest, keys) != np.maximum.reduceat(lowest, keys) if len(keys) else new_key
+    compared = np.where(several, np.where(count > COMMON_TEXTS, _COMPARED_SINGLY, _COMPARED), _UNIQUE)
+    fates = np.empty(len(key), np.uint8)
+    fates[order] = np.where(ids > lowest, _REMOVED, np.repeat(compared, span))
+    cuts = np.cumsum([0, *sizes])
+    own = pa.array([fates[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
+    return pa.table([lists.column("part"), lists.column("shard"), own], ["part", "shard", "fates"])
+
+
+def _undecided(fates: pa.Table, folder: str, length: int, parts: int) -> pa.Table:
+    """The runs of a shard that are removed, without bytes, and those to compare."""
+    name = fates.column("shard")[0].as_py()
     shard = _Shard(folder, name)
-    repeated, common = (np.sort(_unpacked(keys.column(c))) for c in ("repeated", "common"))
-    first, last, key = shard.runs(length)
-    alone = _among(key, common)
-    sizes = (last - first)[alone]
-    single = np.repeat(first[alone], sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    own_keys = _hashes(shard.data, (*range(0, length - 8, 8), length - 8), 0, single).view(np.int64)
-    chosen = _among(key, repeated)
-    first, last = np.append(first[chosen], single), np.append(last[chosen], single + 1)
-    key = np.append(key[chosen], own_keys)
-    order = np.argsort(first, kind="stable")
-    first, last, key = first[order], last[order], key[order]
-    ids = shard.order[np.searchsorted(shard.bounds, first, side="right") - 1]
-
-    data, seen = shard.data.tobytes(), {}
-    texts: list[bytes | None] = []
-    for start, stop, own in zip(first.tolist(), (last + length - 1).tolist(), ids.tolist()):
-        text = data[start:stop]
-        texts.append(text if seen.setdefault(text, own) == own else None)
-    columns = [pa.array(key), pa.array(ids), pa.array([name] * len(ids), pa.string()), pa.array(first), pa.array(last - first + length - 1), pa.array(texts, pa.binary())]
+    runs = _Runs(shard, length)
+    order, start, _ = runs.different(parts)
+    own = np.frombuffer(b"".join(fates.sort_by("part").column("fates").to_pylist()), np.uint8)
+    times = np.diff(np.append(start, len(order)))
+    fate = np.empty(len(order), np.uint8)
+    fate[order] = np.where(runs.ids[order] > np.repeat(runs.ids[order[start]], times), _REMOVED, np.repeat(own, times))
+
+    gone = np.flatnonzero(fate == _REMOVED)
+    first, last = runs.first[gone], runs.last[gone]
+    joined = np.append(True, first[1:] != last[:-1])[: len(gone)]  # neighbours become one
+    first, last = first[joined], last[np.append(joined[1:], True)[: len(gone)]]
+    whole, cut = (np.flatnonzero(fate == kind) for kind in (_COMPARED, _COMPARED_SINGLY))
+    sizes = (runs.last - runs.first)[cut]
+    single = np.repeat(runs.first[cut], sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    words = words_at(shard.data, max(len(shard.data) - 7, 0))
+    own_keys = _hashes(words[single + offset] for offset in (*range(0, length - 8, 8), length - 8))
+
+    at = np.concatenate([first, runs.first[whole], single])
+    size = np.concatenate([last, runs.last[whole], single + 1]) - at + length - 1
+    key = np.concatenate([first.view(np.uint64), runs.key[whole], own_keys]).view(np.int64)
+    ids = np.concatenate([np.zeros(len(first), np.int64), runs.ids[whole], np.repeat(runs.ids[cut], sizes)])
+    data = shard.data.tobytes()
+    texts = [None] * len(first) + [data[a : a + n] for a, n in zip(at[len(first) :].tolist(), size[len(first) :].tolist())]
+    columns = [pa.array(key), pa.array(ids), pa.array([name] * len(at), pa.string()), pa.array(at), pa.array(size), pa.array(texts, pa.binary())]
     return pa.table(columns, ["key", "id", "shard", "at", "size", "bytes"])
 
 
-def _among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
-    if not len(ascending):
-        return np.zeros(len(values), bool)
-    return ascending[np.minimum(np.searchsorted(ascending, values), len(ascending) - 1)] == values
-
-
 def _judge(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """(shard, at, size) of removed bytes, from runs sorted by key and id."""
     held: list[pa.RecordBatch] = []
@@ -276,9 +328,10 @@ def _shared_strings(texts: list[bytes], ids: np.ndarray, length: int) -> tuple[n
 def _without_removed(removed: pa.Table, folder: str, id_col: str) -> pa.Table:
     shard = _Shard(folder, removed.column("shard")[0].as_py())
     at, size = removed.column("at").to_numpy(), removed.column("size").to_numpy()
-    change = np.bincount(at, minlength=len(shard.data) + 1) - np.bincount(at + size, minlength=len(shard.data) + 1)
-    gone = np.cumsum(change[:-1]) > 0
-    # A span ends with its document, even if the next one starts with another.
+    change = np.zeros(len(shard.data) + 1, np.int32)
+    np.add.at(change, at, 1)
+    np.add.at(change, at + size, -1)
+    gone = np.cumsum(change[:-1], dtype=np.int32) > 0
     bound = np.zeros(len(gone) + 1, bool)
     bound[shard.bounds] = True
     now, before = np.append(gone, False), np.insert(gone, 0, False)
@@ -287,6 +340,6 @@ def _without_removed(removed: pa.Table, folder: str, id_col: str) -> pa.Table:
     offset = shard.bounds[owner]
     spans = pa.StructArray.from_arrays([pa.array(first - offset), pa.array(last - offset)], ["from", "to"])
     spans = pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(shard.ids) + 1)).astype(np.int32)), spans)
-    kept = np.append(0, np.cumsum(~gone))[shard.bounds].astype(np.int32)
+    kept = np.append(np.int32(0), np.cumsum(~gone, dtype=np.int32))[shard.bounds]
     texts = pa.Array.from_buffers(pa.binary(), len(shard.ids), [None, pa.py_buffer(kept), pa.py_buffer(shard.data[~gone])])
     return pa.table([shard.ids, pa.array(np.diff(shard.bounds)), spans, texts], [id_col, "n_bytes", "spans", "kept"])

@@ -6,8 +6,9 @@ import numpy as np
 
 
 def words_at(data: np.ndarray, count: int, order: str = "<") -> np.ndarray:
-    """The eight bytes from each of the first ``count`` places as one number."""
-    return np.ndarray(count, f"{order}u8", np.ascontiguousarray(data), strides=(1,)).astype(np.uint64)
+    """The eight bytes from each of the first ``count`` places as one number: a
+    view, which takes no memory of its own."""
+    return np.ndarray(count, f"{order}u8", np.ascontiguousarray(data), strides=(1,))
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -21,7 +22,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     """
     padded = np.concatenate([text, np.zeros(16, np.uint8)])
     total = len(text) + 8
-    first = words_at(padded, total, ">")
+    first = words_at(padded, total, ">").astype(np.uint64)
     order = np.argsort(first, kind="stable")
     starts = np.diff(first[order], prepend=first[order[0]] + np.uint64(1)) != 0
     places = np.arange(total)

@@ -4,6 +4,7 @@ import random
 import tempfile
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
@@ -57,14 +58,14 @@ def test_common_keys_are_dealt_string_by_string(monkeypatch):
     rows = made_up_rows(60, seed=9)
     folder = tempfile.mkdtemp(prefix="repeats-")
     monkeypatch.setattr(repeated_spans, "SHARD_BYTES", 2_000)
-    monkeypatch.setattr(repeated_spans, "COMMON_RUNS", 3)
+    monkeypatch.setattr(repeated_spans, "COMMON_TEXTS", 3)
     monkeypatch.setattr(repeated_spans, "ARRAY_BYTES", 3_000)
     docs = pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows])], ["id", "text"])
     names = list(repeated_spans._shards(iter([docs]), folder))
-    listed = pa.Table.from_batches([repeated_spans._listed_keys(n, repeated_spans._Shard(folder, n), 50, 1) for n in names])
-    merged = repeated_spans._merge_keys(listed)
-    assert len(names) > 5 and any(merged.column("common").to_pylist())
-    runs = pa.concat_tables(repeated_spans._repeated_runs(merged.slice(i, 1), folder, 50) for i in range(len(names)))
+    listed = [repeated_spans._Runs(repeated_spans._Shard(folder, n), 50).listed(n, 1) for n in names]
+    merged = repeated_spans._merge(pa.Table.from_batches(listed))
+    assert len(names) > 5 and any(repeated_spans._COMPARED_SINGLY in fates for fates in merged.column("fates").to_pylist())
+    runs = pa.concat_tables(repeated_spans._undecided(merged.slice(i, 1), folder, 50, 1) for i in range(len(names)))
     judged = pa.Table.from_batches(repeated_spans._judge(iter(runs.sort_by([("key", "ascending"), ("id", "ascending")]).to_batches(40)), 50))
     out = Counter()
     for name in names:
@@ -75,6 +76,16 @@ def test_common_keys_are_dealt_string_by_string(monkeypatch):
     assert out == expected(rows)
 
 
+def test_equal_passages_give_equal_runs_wherever_they_stand():
+    passage = "".join(random.Random(4).choices("abcdefgh ", k=900)).encode()
+    found = []
+    for before in (b"", b"some other beginning, of another length "):
+        text = np.frombuffer(before + passage, np.uint8)
+        _, _, keys, texts = repeated_spans._runs(text, np.array([0, len(text)]), 50)
+        found.append(set(zip(keys.tolist(), texts.tolist())))
+    assert len(found[0] & found[1]) >= len(found[0]) - 1 > 20
+
+
 def test_empty_table_and_short_strings(spark):
     assert found(spark.createDataFrame([], SCHEMA)) == Counter()
     assert found(spark.createDataFrame([(1, "short", "", ""), (2, "short", "", "")], SCHEMA)) == Counter({(1, 5, (), b"short"): 1, (2, 5, (), b"short"): 1})
