@@ -78,6 +78,15 @@ def round_units_mean(total: Column, rest: Column, count: Column, decimals: int)
     return F.when(count > 0, F.when(rest == 0, value.cast("double")).otherwise(with_rest))
 
 
+def comparable_mean(total: Column, rest: Column, count: Column) -> Column:
+    """The mean as a double that is the same for equal means, however many values
+    they come from. The exact total is divided once, as a decimal: totals and
+    counts of any size then give one quotient for one ratio."""
+    exact = (total / count.cast("decimal(20,0)")).cast("double") / F.lit(1_000_000.0)
+    with_rest = (total.cast("double") / F.lit(1_000_000.0) + rest) / count
+    return F.when(count > 0, F.when(rest == 0, exact).otherwise(with_rest))
+
+
 def rounded_mean(column: str | Column, decimals: int) -> Column:
     c = F.col(column) if isinstance(column, str) else column
     low, middle, high = unit_parts(c)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldstats import schema as S
-from fieldstats.functions.means import join_parts, round_units_mean, unit_parts, units_rest
+from fieldstats.functions.means import comparable_mean, join_parts, round_units_mean, unit_parts, units_rest
 from fieldstats.functions.timeparts import as_date, utc_date, week_ending_sunday
 
 DAY = "day"
@@ -97,7 +97,7 @@ def kpi_leaders(cube: DataFrame) -> DataFrame:
     """Rows, mean yield, and the crop and region with the best mean yield."""
 
     def leader(key: str) -> DataFrame:
-        means = cube.groupBy(key).agg(_mean("y").alias("_m"))
+        means = cube.groupBy(key).agg(comparable_mean(_total("y"), F.sum("y_rest"), F.sum("y_n")).alias("_m"))
         rank = F.struct(-F.col("_m"), F.col(key))
         return means.agg(F.min_by(F.col(key), F.when(F.col("_m").isNotNull(), rank)).alias(key))
 

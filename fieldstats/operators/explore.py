@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldstats import schema as S
-from fieldstats.functions.means import rounded_mean
+from fieldstats.functions.means import comparable_mean, join_parts, rounded_mean, unit_parts, units_rest
 from fieldstats.functions.timeparts import (
     as_date,
     month_start,
@@ -99,15 +99,19 @@ def kpi_leaders(df: DataFrame) -> DataFrame:
     """Row count, mean yield, and the crop and region with the best mean.
 
     One pass with GROUPING SETS ((crop), (region), ()), then a global
-    aggregate over that small result picks each leader (ties to the smallest
-    value). Empty input gives Records 0 and nulls.
+    aggregate over that small result picks each leader. Means are compared by
+    their exact sums, so equal ones go to the smallest value in any row order.
+    Empty input gives Records 0 and nulls.
     """
+    low, middle, high = unit_parts(F.col(S.D_YIELD))
+    exact = comparable_mean(join_parts(F.sum(low), F.sum(middle), F.sum(high)), F.sum(units_rest(F.col(S.D_YIELD))), F.count(S.D_YIELD))
     rows = df.select(S.D_CROP, S.REGION, S.D_YIELD)
     sets = rows.groupingSets(
         [[S.D_CROP], [S.REGION], []], S.D_CROP, S.REGION
     ).agg(
         F.count("*").alias("_n"),
         F.avg(S.D_YIELD).alias("_mean"),
+        exact.alias("_exact"),
         F.grouping_id().alias("_gid"),
     )
     # grouping_id bits: crop is the high bit, region the low bit.
@@ -116,8 +120,8 @@ def kpi_leaders(df: DataFrame) -> DataFrame:
     overall = F.col("_gid") == 3
 
     def leader(key: str, chosen: Column) -> Column:
-        rank = F.struct(-F.col("_mean"), F.col(key))
-        return F.min_by(F.when(chosen, F.col(key)), F.when(chosen & F.col("_mean").isNotNull(), rank))
+        rank = F.struct(-F.col("_exact"), F.col(key))
+        return F.min_by(F.when(chosen, F.col(key)), F.when(chosen & F.col("_exact").isNotNull(), rank))
 
     return sets.agg(
         F.coalesce(F.max(F.when(overall, F.col("_n"))), F.lit(0)).cast("long").alias("Records"),

@@ -1,20 +1,22 @@
 """Exact and approximate quantiles per group.
 
-Exact quantiles never gather a group in one task. Rows are reduced to (group,
-value, count) and range-partitioned on (group, value), so a hot group spreads
-over many tasks, and each wanted 0-based position p * (n - 1) is found by
-counting only inside the range piece that holds it.
-Tables with one row per group are joined without a hint: adaptive execution
-measures them at run time and broadcasts them when they are small.
+Exact quantiles are found by bracketed selection. A first pass takes a sketch of
+each group, which gives two values close around every wanted quantile. A second
+pass counts the rows outside these brackets and the values inside them, with
+map-side combination. What is sorted are only the values inside, less than a
+hundredth of a large group, so no group is ever gathered in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Ranks in the sketch are right to within a group's size divided by this.
+SKETCH_ACCURACY = 10_000
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -22,103 +24,59 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     names: Sequence[str],
-    num_partitions: int | None = None,
+    accuracy: int = SKETCH_ACCURACY,
 ) -> DataFrame:
-    """Per group: Records, Min, Max and the linearly interpolated quantiles,
-    found by rank selection whatever the group's size.
+    """Per group: Records, Min, Max and the linearly interpolated quantiles.
 
     The p-quantile of n sorted values is the value at 0-based position
-    p * (n - 1), interpolated between its two neighbours. Null values are
-    left out; a group with no value gets null statistics.
-
-    Steps: (1) reduce rows to (group, value, count); (2) range-partition that
-    table on (group, value), so a hot group spans many partitions; (3) size
-    every (group, partition) piece and give it its offset within the group
-    (a small table); (4) find the piece holding each wanted position; (5)
-    only in those pieces, run a count over the sorted values to find the
-    value at the position. Only step (1) and (2) move the reduced table; step
-    (5) moves at most two pieces per quantile and group.
+    p * (n - 1), interpolated between its two neighbours. ``probs`` ascend. Null
+    values are left out; a group with no value gets null statistics.
     """
-    rows = df.select(group, value)
-    counts = rows.filter(F.col(value).isNotNull()).groupBy(group, value).agg(
-        F.count("*").alias("_c")
-    )
-    stats = rows.groupBy(group).agg(
-        F.count("*").alias("Records"),
-        F.count(value).alias("_n"),
-        F.min(value).alias("Min"),
-        F.max(value).alias("Max"),
+    rows = df.select(F.col(group).alias("_g"), F.col(value).alias("_v"))
+    # Three times the sketch's error covers both neighbours of a position.
+    margin = 3 / accuracy
+    wanted = [min(max(p + side, 0.0), 1.0) for p in probs for side in (-margin, margin)]
+    stats = rows.groupBy("_g").agg(
+        F.count("*").alias("Records"), F.count("_v").alias("_n"), F.min("_v").alias("Min"), F.max("_v").alias("Max"),
+        F.percentile_approx("_v", wanted, accuracy).alias("_near"),
     )
-    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    keys = [F.col(group).asc_nulls_first(), F.col(value).asc()]
-    ranged = counts.repartitionByRange(parts, *keys).withColumn("_part", F.spark_partition_id())
-    # Bounds are sampled anew in each run, so all steps below share one.
-    ranged = ranged.checkpoint()
-
-    pieces = ranged.groupBy(group, "_part").agg(F.sum("_c").alias("_size"))
-    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = pieces.select(
-        F.col(group).alias("_g"),
-        "_part",
-        "_size",
-        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"),
+    # A group no larger than the sketch is one bracket.
+    near = F.when(F.col("_n") > accuracy, F.col("_near")).otherwise(F.array_repeat("Min", len(wanted)))
+    last = F.when(F.col("_n") > accuracy, F.col("_near")).otherwise(F.array_repeat("Max", len(wanted)))
+    brackets = stats.select(
+        F.col("_g").alias("_bg"), *(near[2 * i].alias(f"_from{i}") for i in range(len(probs))), *(last[2 * i + 1].alias(f"_to{i}") for i in range(len(probs)))
     )
 
-    ends = []
-    for prob, name in zip(probs, names):
-        pos = F.lit(prob) * (F.col("_n") - 1)
-        wanted = stats.filter(F.col("_n") > 0).select(
-            F.col(group).alias("_g"), F.lit(name).alias("_q"), pos.alias("_pos")
-        )
-        for end, k in (("lo", F.floor("_pos")), ("hi", F.ceil("_pos"))):
-            ends.append(wanted.select("_g", "_q", "_pos", k.alias("_k"), F.lit(end).alias("_end")))
-    target = ends[0]
-    for more in ends[1:]:
-        target = target.unionByName(more)
-    placed = target.join(
-        pieces,
-        target["_g"].eqNullSafe(pieces["_g"])
-        & (target["_k"] >= pieces["_offset"])
-        & (target["_k"] < pieces["_offset"] + pieces["_size"]),
-    ).select(
-        target["_g"], "_q", "_pos", "_k", "_end", "_part", (F.col("_k") - F.col("_offset")).alias("_local_k")
-    )
+    # A row's place is the last bracket that begins at or below it. Inside the
+    # bracket its value is kept, beyond it only counted.
+    placed = rows.where(F.col("_v").isNotNull()).join(brackets, F.col("_g").eqNullSafe(F.col("_bg")))
+    place = sum((F.col("_v") >= F.col(f"_from{i}")).cast("int") for i in range(len(probs)))
+    inside = F.lit(False)
+    for i in range(len(probs)):
+        inside = inside | F.col("_v").between(F.col(f"_from{i}"), F.col(f"_to{i}"))
+    counts = placed.groupBy("_g", place.alias("_place"), F.when(inside, F.col("_v")).alias("_v")).agg(F.count("*").alias("_c"))
+    ascending = Window.partitionBy("_g").orderBy("_place", F.asc_nulls_last("_v"))
+    ranked = counts.withColumn("_end", F.sum("_c").over(ascending.rowsBetween(Window.unboundedPreceding, 0)))
+    sized = ranked.withColumn("_n", F.sum("_c").over(Window.partitionBy("_g")))
 
-    needed = placed.select(F.col("_g").alias("_ng"), F.col("_part").alias("_np")).distinct()
-    chosen = ranged.join(
-        needed, ranged[group].eqNullSafe(needed["_ng"]) & (ranged["_part"] == needed["_np"]), "left_semi"
-    )
-    running = Window.partitionBy(group, "_part").orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    located = chosen.withColumn("_cum", F.sum("_c").over(running)).select(
-        F.col(group).alias("_rg"), F.col("_part").alias("_rp"), value, "_c", "_cum"
-    )
-    hit = located.join(
-        placed,
-        located["_rg"].eqNullSafe(placed["_g"])
-        & (located["_rp"] == placed["_part"])
-        & (placed["_local_k"] >= located["_cum"] - located["_c"])
-        & (placed["_local_k"] < located["_cum"]),
-    )
-    picked = hit.groupBy("_g", "_q", "_pos").agg(
-        F.max(F.when(F.col("_end") == "lo", F.col(value))).alias("_v_lo"),
-        F.max(F.when(F.col("_end") == "hi", F.col(value))).alias("_v_hi"),
-        F.max(F.when(F.col("_end") == "lo", F.col("_k"))).alias("_k_lo"),
-        F.max(F.when(F.col("_end") == "hi", F.col("_k"))).alias("_k_hi"),
-    )
-    # The same arithmetic as Spark's percentile, so values agree to the last bit.
-    between = (F.col("_k_hi") - F.col("_pos")) * F.col("_v_lo") + (
-        F.col("_pos") - F.col("_k_lo")
-    ) * F.col("_v_hi")
-    interp = picked.select(
-        "_g",
-        "_q",
-        F.when(F.col("_k_hi") == F.col("_k_lo"), F.col("_v_lo")).otherwise(between).alias("_v"),
-    )
-    wide = interp.groupBy("_g").pivot("_q", list(names)).agg(F.first("_v"))
-    out = stats.join(wide, stats[group].eqNullSafe(wide["_g"]), "left")
-    return out.select(group, "Records", "Min", *names, "Max")
+    def at(position: Column) -> Column:
+        return F.max(F.when((position >= F.col("_end") - F.col("_c")) & (position < F.col("_end")), F.col("_v")))
+
+    found = []
+    for p, name in zip(probs, names):
+        position = F.lit(p) * (F.col("_n") - 1)
+        found += [at(F.floor(position)).alias(f"_low_{name}"), at(F.ceil(position)).alias(f"_high_{name}")]
+    ends = sized.groupBy(F.col("_g").alias("_eg")).agg(*found)
+
+    def quantile(p: float, name: str) -> Column:
+        position = F.lit(p) * (F.col("_n") - 1)
+        low, high = F.col(f"_low_{name}"), F.col(f"_high_{name}")
+        # The same arithmetic as Spark's percentile, so values agree to the last bit.
+        between = (F.ceil(position) - position) * low + (position - F.floor(position)) * high
+        return F.when(F.ceil(position) == F.floor(position), low).otherwise(between).alias(name)
+
+    out = stats.join(ends, F.col("_g").eqNullSafe(F.col("_eg")), "left")
+    return out.select(F.col("_g").alias(group), "Records", "Min", *(quantile(p, n) for p, n in zip(probs, names)), "Max")
 
 
 def approx_quantiles(

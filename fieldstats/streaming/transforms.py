@@ -16,7 +16,7 @@ from fieldstats import schema as S
 from fieldstats.functions.means import rounded_mean
 from fieldstats.operators.cleaning import drop_nulls, flags_to_boolean, flags_to_numeric
 from fieldstats.operators.model import score
-from fieldstats.sources.topic import decode_payload, decoded_records
+from fieldstats.sources.topic import decoded_records
 
 
 def distinct_records(topic: DataFrame) -> DataFrame:
@@ -76,9 +76,8 @@ def throughput(topic: DataFrame, lateness: str | None = None, seconds: int = 5)
     with it, a watermark on broker time lets old windows leave the state
     store, and messages read later than that are dropped.
     """
-    observed = decode_payload(F.col("payload"))[S.OBSERVED_AT]
-    delay = (F.unix_micros("sent_at") - F.unix_micros(observed)) / F.lit(1_000_000.0)
-    timed = topic.select("sent_at", delay.alias("_delay"))
+    delay = (F.unix_micros("sent_at") - F.unix_micros(S.OBSERVED_AT)) / F.lit(1_000_000.0)
+    timed = decoded_records(topic, ("sent_at",), (S.OBSERVED_AT,)).select("sent_at", delay.alias("_delay"))
     if lateness:
         timed = timed.withWatermark("sent_at", lateness)
     counted = timed.groupBy(F.window("sent_at", f"{seconds} seconds").alias("w")).agg(

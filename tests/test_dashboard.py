@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from fieldstats.operators import dashboard_cube as DC
 from fieldstats.operators import explore as E
 from fieldstats.operators.sampling import sample_capped
 from fieldstats.plans import dashboard as D
@@ -71,6 +72,17 @@ def test_kpi_leaders_tie_goes_to_smallest(spark):
     assert (out["Best_Crop"], out["Best_Region"]) == ("Maize", "a")
 
 
+@pytest.mark.parametrize("crops", ["AB", "BA"])
+def test_kpi_leaders_tie_in_any_row_order(spark, crops):
+    """0.1 + 0.2 + 0.3 depends on the order of additions, and so must not decide."""
+    t = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    yields = {crops[0]: [0.1, 0.2, 0.3], crops[1]: [0.3, 0.2, 0.1, 0.1, 0.2, 0.3]}
+    data = [(i, t, "North", crop, 20.0, y, 50) for crop in crops for i, y in enumerate(yields[crop])]
+    rows = _rows(spark, data).coalesce(1)
+    assert E.kpi_leaders(rows).first()["Best_Crop"] == "A"
+    assert DC.kpi_leaders(DC.daily_cube(rows)).first()["Best_Crop"] == "A"
+
+
 def test_week_labels_sunday(spark):
     data = [
         (1, dt.datetime(2024, 1, 7, 23, 59, tzinfo=UTC), "N", "Rice", 20.0, 1.0, 50),
@@ -248,8 +260,8 @@ def _linear_quantile(sorted_values, p):
     return sorted_values[lo] + (pos - lo) * (sorted_values[hi] - sorted_values[lo])
 
 
-@pytest.mark.parametrize("parts", [1, 7, 31])
-def test_exact_quantiles_hot_group_across_partitions(spark, parts):
+@pytest.mark.parametrize("accuracy", [20, 300, 10_000])
+def test_exact_quantiles_of_a_hot_group(spark, accuracy):
     from fieldstats.operators.quantiles import exact_quantiles
 
     # made-up values: one group holds almost every row, with repeats
@@ -257,7 +269,7 @@ def test_exact_quantiles_hot_group_across_partitions(spark, parts):
     data += [("cold", 1.0), ("cold", 5.0), ("single", 2.5), ("empty", None)]
     df = spark.createDataFrame(data, "g string, v double")
     out = {r["g"]: r for r in exact_quantiles(
-        df, "g", "v", (0.25, 0.5, 0.75), ("Q1", "Median", "Q3"), parts).collect()}
+        df, "g", "v", (0.25, 0.5, 0.75), ("Q1", "Median", "Q3"), accuracy).collect()}
     for g in ("hot", "cold", "single"):
         vs = sorted(v for k, v in data if k == g and v is not None)
         r = out[g]
@@ -271,7 +283,7 @@ def test_exact_quantiles_equal_spark_percentile(spark, sf001):
     from fieldstats.operators.quantiles import exact_quantiles
 
     rows = D.rows(spark, sf001)
-    args = (rows, "Crop_Type", "Yield_Tons_ha", (0.25, 0.5, 0.75), ("Q1", "Median", "Q3"), 8)
+    args = (rows, "Crop_Type", "Yield_Tons_ha", (0.25, 0.5, 0.75), ("Q1", "Median", "Q3"), 50)
     found = {r.Crop_Type: [r.Q1, r.Median, r.Q3] for r in exact_quantiles(*args).collect()}
     want = rows.groupBy("Crop_Type").agg(F.percentile("Yield_Tons_ha", [0.25, 0.5, 0.75]).alias("q"))
     assert found == {r.Crop_Type: r.q for r in want.collect()}

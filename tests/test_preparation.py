@@ -13,7 +13,7 @@ from fieldstats.session import fresh_folder
 from fieldstats.sources import landing as L
 from fieldstats.sources import topic as TP
 from fieldstats.sources.tables import observations
-from tests.sqlcheck import assert_matches, canonical
+from tests.sqlcheck import assert_matches, canonical, norm
 
 WITH_SQL = [
     "drop_duplicates",
@@ -252,18 +252,56 @@ def test_json_decode_cases(spark):
     assert rows[4].observed_at is None and rows[4].Temperature_Celsius == 21.0
 
 
+def _strictly_decoded(payload):
+    """The record fields of a message body, judged value by value in plain Python."""
+    try:
+        sent = json.loads(payload)
+    except ValueError:
+        sent = None
+    out = []
+    for field in S.MESSAGE_SCHEMA:
+        value, kind = (sent if isinstance(sent, dict) else {}).get(field.name), field.dataType.simpleString()
+        if kind == "string":
+            value = str(value).lower() if isinstance(value, bool) else value if isinstance(value, str) else None
+        elif kind == "double":
+            value = None if isinstance(value, (bool, str, list, dict, type(None))) else float(value)
+        elif kind == "timestamp":
+            value = dt.datetime.fromisoformat(value).astimezone(dt.timezone.utc) if isinstance(value, str) and value[:4].isdigit() else None
+        elif not isinstance(value, int) or isinstance(value, bool):
+            value = None
+        out.append(norm(value, 12))
+    return tuple(out)
+
+
 def test_json_decode_matches_python_json(spark, sf001):
-    df = P.json_decode(spark, sf001)
-    msgs = spark.read.parquet(f"{sf001}/messages.parquet").collect()
-    decodable = 0
-    for m in msgs:
-        try:
-            obj = json.loads(m.payload)
-            decodable += isinstance(obj, dict)
-        except ValueError:
-            pass
-    assert df.count() == len(msgs)
-    assert df.filter("record_id IS NOT NULL").count() <= decodable
+    sent = {r.msg_offset: _strictly_decoded(r.payload) for r in spark.read.parquet(f"{sf001}/messages.parquet").collect()}
+    found = {r[0]: tuple(norm(v, 12) for v in r[1:]) for r in P.json_decode(spark, sf001).collect()}
+    assert found == sent
+
+
+# Made-up bodies with values that are not of their field's type.
+MISTYPED = [
+    '{"Rainfall_mm": "NaN", "Temperature_Celsius": "Infinity", "Yield_tons_per_hectare": NaN, "Crop": 5, "Region": {"a": 1}}',
+    '{"Rainfall_mm": true, "Temperature_Celsius": [1], "Yield_tons_per_hectare": 12, "Crop": "5", "Region": ["North"], "Soil_Type": false}',
+    '{"record_id": "1", "field_id": 1.0, "Days_to_Harvest": 3000000000, "Weather_Condition": 1.5, "observed_at": 1700000000, "Crop": null}',
+    '{"record_id": true, "field_id": 12, "Days_to_Harvest": 90, "Rainfall_mm": 1.5e2, "Crop": "q\\"\\u00e9", "observed_at": "2024-02-30T00:00:00Z"}',
+    '[{"record_id": 1}]',
+]
+
+
+def test_mistyped_values_are_null(spark):
+    topic = spark.createDataFrame(list(enumerate(MISTYPED)), "msg_offset bigint, payload string")
+    rows = {r.msg_offset: r.asDict() for r in TP.json_decode(topic).collect()}
+    given = {k: {n: v for n, v in r.items() if v is not None and n != "msg_offset"} for k, r in rows.items()}
+    assert str(given[0]) == "{'Yield_tons_per_hectare': nan}"
+    assert given[1] == {"Yield_tons_per_hectare": 12.0, "Crop": "5", "Soil_Type": "false"}
+    assert given[2] == {} and given[4] == {}
+    assert given[3] == {"field_id": 12, "Days_to_Harvest": 90, "Rainfall_mm": 150.0, "Crop": 'q"é'}
+
+
+def test_each_message_is_parsed_once(spark, sf001):
+    plan = P.json_decode(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
 
 
 def test_upload_headers_are_declared(spark, sf001):

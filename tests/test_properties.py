@@ -32,10 +32,10 @@ groups = st.lists(
 
 
 @SETTINGS
-@given(rows=groups, parts=st.integers(1, 9))
-def test_exact_quantiles_match_brute_force(spark, rows, parts):
+@given(rows=groups, accuracy=st.sampled_from([5, 12, 10_000]))
+def test_exact_quantiles_match_brute_force(spark, rows, accuracy):
     df = spark.createDataFrame(rows, "g string, v double")
-    out = exact_quantiles(df, "g", "v", (0.25, 0.5, 0.75), ("Q1", "Median", "Q3"), parts).collect()
+    out = exact_quantiles(df, "g", "v", (0.25, 0.5, 0.75), ("Q1", "Median", "Q3"), accuracy).collect()
     got = {r["g"]: r for r in out}
     assert set(got) == {g for g, _ in rows}
     for g, r in got.items():
