@@ -54,20 +54,24 @@ def daily_run(spark: SparkSession, rows: DataFrame, folder: str, run_no: int, mo
     """
     sink = SJ.StreamRun(f"{folder}/records", f"{folder}/progress")
 
+    def replace_run(result: DataFrame, name: str) -> None:
+        """Store what belongs to this run; a repeated step writes over its first try."""
+        own = result.withColumn("run_no", F.lit(run_no)).write.mode("overwrite")
+        own.option("partitionOverwriteMode", "dynamic").partitionBy("run_no").parquet(f"{folder}/{name}")
+
     def publish() -> DataFrame:
-        message_batches(rows).write.mode("append").parquet(f"{folder}/messages")
+        replace_run(message_batches(rows), "messages")
         return rows
 
     def ingest() -> DataFrame:
-        sent = spark.readStream.schema("batch_no int, value string").parquet(f"{folder}/messages")
+        sent = spark.readStream.schema("batch_no int, value string, run_no int").parquet(f"{folder}/messages")
         return SJ.stream_ingest(spark, folder, topic=sent.select(F.col("value").alias("payload")), run=sink)
 
     def records() -> DataFrame:
         return spark.read.parquet(sink.sink)
 
     def saved(result: DataFrame, name: str) -> DataFrame:
-        numbered = result.withColumns({"run_no": F.lit(run_no), "saved_at": F.current_timestamp()})
-        numbered.write.mode("append").parquet(f"{folder}/{name}")
+        replace_run(result.withColumn("saved_at", F.current_timestamp()), name)
         return result
 
     def train() -> DataFrame:

@@ -95,3 +95,25 @@ def test_daily_runs_take_in_only_new_messages(spark, sf001):
     assert canonical(spark.read.parquet(f"{folder}/reports").groupBy("run_no").agg(F.count_distinct("report"))) == [(1, 10), (2, 10)]
     RF.daily_run(spark, rows.limit(100), folder, 3)
     assert spark.read.parquet(f"{folder}/records").count() == second.table_rows
+
+
+def test_a_repeated_step_stores_its_rows_once(spark, sf0001, monkeypatch):
+    """The reports fail after they were written once; the second try replaces them."""
+    folder, tries = fresh_folder(spark, "repeated_step"), []
+    report = RF.sql_reports
+
+    def failing_once(records):
+        tries.append(1)
+        result = report(records)
+        if len(tries) == 1:
+            result.withColumns({"run_no": F.lit(1), "saved_at": F.current_timestamp()}).write.partitionBy("run_no").parquet(f"{folder}/reports")
+            raise RuntimeError("made up for the test")
+        return result
+
+    monkeypatch.setattr(RF, "sql_reports", failing_once)
+    log = RF.daily_run(spark, observations(spark, sf0001), folder, 1)
+    assert [(r.step, r.status) for r in log.collect() if r.step == "reports"] == [("reports", "failed"), ("reports", "ok")]
+    assert spark.read.parquet(f"{folder}/reports").count() == report(spark.read.parquet(f"{folder}/records")).count()
+    again = RF.daily_run(spark, observations(spark, sf0001), folder, 1)
+    assert {r.status for r in again.collect()} == {"ok"}
+    assert spark.read.parquet(f"{folder}/messages").count() == observations(spark, sf0001).count()
