@@ -10,14 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldstats.operators import cleaning as C
 from fieldstats.operators import dashboard_cube as DC
 from fieldstats.plans.preparation import clean_observations
-from fieldstats.session import fresh_folder
+from fieldstats.session import dataset_folder
+
+
+def summary_location(spark: SparkSession, data_dir: str) -> str:
+    return dataset_folder(spark, data_dir, "daily_summary")
 
 
 def daily_summary(spark: SparkSession, data_dir: str, folder: str | None = None) -> str:
-    """Write the daily summary of the processed table and return its folder."""
-    target = folder or fresh_folder(spark, "daily_summary")
-    processed = clean_observations(spark, data_dir, fresh_folder(spark, "processed_observations"))
-    DC.daily_cube(C.dashboard_rows(processed)).write.parquet(target)
+    """Write the processed table and its daily summary, and return the summary's folder.
+
+    Without ``folder`` it is the data folder's own place (``summary_location``),
+    where later calls find it.
+    """
+    target = folder or summary_location(spark, data_dir)
+    DC.daily_cube(C.dashboard_rows(clean_observations(spark, data_dir))).write.mode("overwrite").parquet(target)
     return target
 
 
@@ -32,8 +39,9 @@ def dashboard_overview(
 ) -> DataFrame:
     """Headline figures, comparisons and trends of the filtered rows.
 
-    ``summary`` names a folder that ``daily_summary`` has written; the
-    observations aren't read again then.
+    ``summary`` names a folder that ``daily_summary`` has written, such as
+    ``summary_location``; the observations aren't read again then. Without it
+    the summary is written anew.
     """
     cube = spark.read.parquet(summary or daily_summary(spark, data_dir))
     return DC.overview(DC.filter_cube(cube, crops, regions, start, end))

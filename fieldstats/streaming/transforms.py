@@ -9,7 +9,7 @@ cleaned with the same steps the batch jobs use.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldstats import schema as S
@@ -66,6 +66,30 @@ def scored_records(cleaned: DataFrame, model: PipelineModel) -> DataFrame:
     return score(model, numeric).select(S.RECORD_ID, S.CROP, S.YIELD, "prediction")
 
 
+def hearings(topic: DataFrame, days: int = 30) -> DataFrame:
+    """When each field was first and last heard in every stretch of ``days``.
+
+    Silences longer than ``days`` lie between stretches, never inside one, so
+    these two times are all that has to be kept. They don't depend on the
+    order in which messages arrive. Messages without a field count for field null,
+    which tells how far the topic has come.
+    """
+    heard = decoded_records(topic, ("sent_at",), (S.FIELD_ID,))
+    stretch = F.floor(F.unix_micros("sent_at") / F.lit(days * 86_400_000_000)).cast("long")
+    grouped = heard.groupBy(S.FIELD_ID, stretch.alias("stretch"))
+    return grouped.agg(F.min("sent_at").alias("first_heard"), F.max("sent_at").alias("last_heard"))
+
+
+def silences(heard: DataFrame, days: int = 30) -> DataFrame:
+    """Stretches of more than ``days`` in which a field was not heard, from its
+    ``hearings``. One that still lasts has no end."""
+    now = heard.agg(F.max("last_heard")).scalar()
+    following = F.lead("first_heard").over(Window.partitionBy(S.FIELD_ID).orderBy("stretch"))
+    gaps = heard.where(F.col(S.FIELD_ID).isNotNull()).select(S.FIELD_ID, F.col("last_heard").alias("silent_from"), following.alias("silent_until"))
+    length = F.unix_micros(F.coalesce("silent_until", now)) - F.unix_micros("silent_from")
+    return gaps.where(length > days * 86_400_000_000)
+
+
 def throughput(topic: DataFrame, lateness: str | None = None, seconds: int = 5) -> DataFrame:
     """Messages, messages per second and mean broker delay per time window.
 
