@@ -19,11 +19,13 @@ import inspect
 import json
 import sys
 
-from fieldstats.plans import dashboard, enrich, model, preparation, refresh, reports
+from fieldstats.plans import (
+    advice, analytics, dashboard, effects, enrich, model, overview, preparation, quality, refresh, reports, summary, uploads,
+)
 from fieldstats.session import build_session
 from fieldstats.streaming import jobs as streams
 
-_MODULES = (reports, dashboard, preparation, model, enrich, refresh, streams)
+_MODULES = (reports, dashboard, overview, analytics, effects, quality, preparation, uploads, model, advice, enrich, summary, refresh, streams)
 
 
 def _is_job(module, name: str, value) -> bool:

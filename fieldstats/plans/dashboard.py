@@ -3,7 +3,7 @@
 Dashboard rows are the landed observations with no null and no NaN in any
 column, renamed to exploration names, with boolean flags; repeated rows
 count each time. ``dashboard_dataset`` prefers the processed table when one
-exists; the statistics read the landed table directly.
+exists; the statistics read the landed table unless they are given another.
 """
 
 from __future__ import annotations
@@ -29,9 +29,23 @@ def processed_location(spark: SparkSession, data_dir: str) -> str:
     return dataset_folder(spark, data_dir, "processed_observations")
 
 
-def rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dashboard rows from the landed observations."""
-    return C.dashboard_rows(observations(spark, data_dir))
+def rows(
+    spark: SparkSession,
+    data_dir: str,
+    crops: Sequence[str] | None = None,
+    regions: Sequence[str] | None = None,
+    start: str | dt.date | None = None,
+    end: str | dt.date | None = None,
+    source: str | None = None,
+) -> DataFrame:
+    """Dashboard rows that pass the user's filters.
+
+    They come from the landed observations, or from the table at ``source``, such
+    as the processed one (``processed_location``). The jobs below take the same
+    options.
+    """
+    table = spark.read.parquet(source) if source else observations(spark, data_dir)
+    return E.apply_filters(C.dashboard_rows(table), crops, regions, start, end)
 
 
 def dashboard_dataset(
@@ -48,62 +62,48 @@ def dashboard_dataset(
     return C.dashboard_rows(source)
 
 
-def kpi_summary(
-    spark: SparkSession,
-    data_dir: str,
-    crops: Sequence[str] | None = None,
-    regions: Sequence[str] | None = None,
-    start: str | dt.date | None = None,
-    end: str | dt.date | None = None,
-) -> DataFrame:
-    return E.kpi_summary(E.apply_filters(rows(spark, data_dir), crops, regions, start, end))
+def kpi_summary(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return E.kpi_summary(rows(spark, data_dir, **filters))
 
 
-def kpi_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.kpi_leaders(rows(spark, data_dir))
+def kpi_leaders(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return E.kpi_leaders(rows(spark, data_dir, **filters))
 
 
-def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.distinct_values(rows(spark, data_dir))
+def distinct_values(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return E.distinct_values(rows(spark, data_dir, **filters))
 
 
-def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.date_bounds(rows(spark, data_dir))
+def date_bounds(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return E.date_bounds(rows(spark, data_dir, **filters))
 
 
-def yield_timeline(spark: SparkSession, data_dir: str, period: str = "W") -> DataFrame:
-    return E.yield_timeline(rows(spark, data_dir), period)
+def yield_timeline(spark: SparkSession, data_dir: str, period: str = "W", **filters) -> DataFrame:
+    return E.yield_timeline(rows(spark, data_dir, **filters), period)
 
 
-def yield_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.yield_box_stats(rows(spark, data_dir))
+def yield_box_stats(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return E.yield_box_stats(rows(spark, data_dir, **filters))
 
 
-def yield_box_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.yield_box_stats_approx(rows(spark, data_dir))
+def yield_box_stats_approx(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return E.yield_box_stats_approx(rows(spark, data_dir, **filters))
 
 
-def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.correlation_matrix(rows(spark, data_dir))
+def correlation_matrix(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return E.correlation_matrix(rows(spark, data_dir, **filters))
 
 
-def yield_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.yield_histogram(rows(spark, data_dir))
+def yield_histogram(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return E.yield_histogram(rows(spark, data_dir, **filters))
 
 
-def kpi_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.kpi_period_change(rows(spark, data_dir))
+def kpi_period_change(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return E.kpi_period_change(rows(spark, data_dir, **filters))
 
 
-def latest_records(
-    spark: SparkSession,
-    data_dir: str,
-    crops: Sequence[str] | None = None,
-    regions: Sequence[str] | None = None,
-    start: str | dt.date | None = None,
-    end: str | dt.date | None = None,
-) -> DataFrame:
-    return E.latest_records(E.apply_filters(rows(spark, data_dir), crops, regions, start, end))
+def latest_records(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return E.latest_records(rows(spark, data_dir, **filters))
 
 
 def filter_members(
@@ -125,12 +125,12 @@ def filter_date_range(
     return E.filter_date_range(rows(spark, data_dir), start, end, whole_end_day)
 
 
-def sample_capped(spark: SparkSession, data_dir: str, max_points: int = 2000) -> DataFrame:
-    return SM.sample_capped(rows(spark, data_dir), max_points)
+def sample_capped(spark: SparkSession, data_dir: str, max_points: int = 2000, **filters) -> DataFrame:
+    return SM.sample_capped(rows(spark, data_dir, **filters), max_points)
 
 
-def scatter_points(spark: SparkSession, data_dir: str, max_points: int = 1500) -> DataFrame:
-    return E.scatter_points(SM.sample_capped(rows(spark, data_dir), max_points))
+def scatter_points(spark: SparkSession, data_dir: str, max_points: int = 1500, **filters) -> DataFrame:
+    return E.scatter_points(SM.sample_capped(rows(spark, data_dir, **filters), max_points))
 
 
 def csv_export(

@@ -12,6 +12,7 @@ import datetime as dt
 import time
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,9 @@ from fieldstats.operators.reports import sql_reports
 from fieldstats.plans import model as MJ
 from fieldstats.plans.preparation import message_batches
 from fieldstats.session import dataset_folder, fresh_folder
+from fieldstats.sources.landing import is_missing
 from fieldstats.sources.tables import observations
+from fieldstats.sources.topic import encode_rows
 from fieldstats.streaming import jobs as SJ
 
 Step = tuple[str, Callable[[], DataFrame]]
@@ -61,7 +64,7 @@ def daily_run(spark: SparkSession, rows: DataFrame, folder: str, run_no: int, mo
 
     def publish() -> DataFrame:
         replace_run(message_batches(rows), "messages")
-        return rows
+        return spark.read.parquet(f"{folder}/messages").where(F.col("run_no") == run_no)
 
     def ingest() -> DataFrame:
         sent = spark.readStream.schema("batch_no int, value string, run_no int").parquet(f"{folder}/messages")
@@ -89,11 +92,22 @@ def daily_run(spark: SparkSession, rows: DataFrame, folder: str, run_no: int, mo
     return run_steps(spark, steps)
 
 
+def unpublished(rows: DataFrame, folder: str) -> DataFrame:
+    """Rows that no earlier run in ``folder`` has sent as a message."""
+    try:
+        sent = rows.sparkSession.read.parquet(f"{folder}/messages").select(F.col("value").alias("_sent"))
+    except AnalysisException as err:
+        if is_missing(err):
+            return rows
+        raise
+    return rows.withColumn("_message", encode_rows(rows)).join(sent, F.col("_message") == F.col("_sent"), "left_anti").drop("_message")
+
+
 def daily_refresh(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """A run over the landed observations, after earlier ones for this folder."""
+    """A run over the observations that landed since earlier ones for this folder."""
     folder = dataset_folder(spark, data_dir, "daily")
-    number = int(time.time())
-    log = daily_run(spark, observations(spark, data_dir), folder, number, model_path or MJ.model_location(spark, data_dir))
+    landed = unpublished(observations(spark, data_dir), folder)
+    log = daily_run(spark, landed, folder, int(time.time()), model_path or MJ.model_location(spark, data_dir))
     return log.withColumn("seconds", F.round("seconds", 3))
 
 

@@ -117,3 +117,13 @@ def test_a_repeated_step_stores_its_rows_once(spark, sf0001, monkeypatch):
     again = RF.daily_run(spark, observations(spark, sf0001), folder, 1)
     assert {r.status for r in again.collect()} == {"ok"}
     assert spark.read.parquet(f"{folder}/messages").count() == observations(spark, sf0001).count()
+
+
+def test_only_new_observations_are_published(spark, sf0001):
+    folder = fresh_folder(spark, "only_new")
+    rows = observations(spark, sf0001)
+    first, second = rows.where(F.col("record_id") % 3 > 0), rows
+    RF.message_batches(first).withColumn("run_no", F.lit(1)).write.parquet(f"{folder}/messages")
+    assert RF.unpublished(rows, fresh_folder(spark, "nothing_sent")).count() == rows.count()
+    left = RF.unpublished(second, folder)
+    assert canonical(left) == canonical(rows.where(F.col("record_id") % 3 == 0))

@@ -3,12 +3,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from fieldstats.operators import cleaning as C
 from fieldstats.operators import dashboard_cube as DC
 from fieldstats.operators import explore as E
 from fieldstats.operators.sampling import sample_capped
 from fieldstats.plans import dashboard as D
 from fieldstats.session import fresh_folder
-from tests.sqlcheck import assert_matches
+from fieldstats.sources.tables import observations
+from tests.sqlcheck import assert_matches, canonical
 
 WITH_SQL = [
     "kpi_summary",
@@ -287,3 +289,16 @@ def test_exact_quantiles_equal_spark_percentile(spark, sf001):
     found = {r.Crop_Type: [r.Q1, r.Median, r.Q3] for r in exact_quantiles(*args).collect()}
     want = rows.groupBy("Crop_Type").agg(F.percentile("Yield_Tons_ha", [0.25, 0.5, 0.75]).alias("q"))
     assert found == {r.Crop_Type: r.q for r in want.collect()}
+
+
+FILTERS = {"crops": ["Wheat", "Rice"], "regions": ["North", "South"], "start": "2024-06-01", "end": "2025-03-31"}
+
+
+@pytest.mark.parametrize("name", ["kpi_leaders", "yield_timeline", "yield_box_stats", "correlation_matrix", "yield_histogram", "kpi_period_change"])
+def test_statistics_take_the_filters_and_another_source(spark, sf0001, tmp_path, name):
+    chosen = E.apply_filters(D.rows(spark, sf0001), **FILTERS)
+    assert canonical(getattr(D, name)(spark, sf0001, **FILTERS)) == canonical(getattr(E, name)(chosen))
+    source = str(tmp_path / "processed")
+    C.clean_observations(observations(spark, sf0001)).write.parquet(source)
+    distinct = E.apply_filters(C.dashboard_rows(spark.read.parquet(source)), **FILTERS)
+    assert canonical(getattr(D, name)(spark, sf0001, source=source, **FILTERS)) == canonical(getattr(E, name)(distinct))
