@@ -26,9 +26,9 @@ def _id_remainder(divisor: int) -> Column:
 
 
 def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents whose toxicity labels may be learnt from; the rest is held out."""
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    return _table(spark, folder, "documents").select("doc_id", "text").where(_id_remainder(5) != 0).join(labels, "doc_id")
+    """Documents to learn toxicity from; a fifth of all labels is held out."""
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic").where(_id_remainder(5) != 0)
+    return toxicity.draw_labelled(_table(spark, folder, "documents").select("doc_id", "text"), labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

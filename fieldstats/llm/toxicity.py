@@ -190,6 +190,24 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", keep_te
     return docs.select(*(f"`{n}`" for n in columns)).mapInArrow(run, T.StructType([*kept, T.StructField("score", T.DoubleType())]))
 
 
+def draw_labelled(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "toxic", rows: int = 3 * TRAINING_ROWS) -> DataFrame:
+    """Documents with their label, ``rows`` of each label at most.
+
+    They are chosen by a hash of their ids before any text is read, so the
+    texts that move are few however large the corpus is. Copies among them are
+    left to ``train``, hence the generous number.
+    """
+    place = F.xxhash64(id_col)
+    known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias(label_col))
+    sizes = dict(known.groupBy(label_col).count().collect())
+    drawn = known.limit(0)
+    for label, size in sorted(sizes.items()):
+        # About twice as many rows pass the threshold as are wanted.
+        near = (place / 2.0**64 + 0.5) * size <= 2 * rows + 100
+        drawn = drawn.unionByName(known.where((F.col(label_col) == label) & near).orderBy(place, id_col).limit(rows))
+    return docs.join(F.broadcast(drawn), id_col)
+
+
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Fit on labelled sentences or longer texts (label 1: toxic, 0: clean).
 

@@ -275,3 +275,15 @@ def test_toxicity_of_held_out_texts(spark):
     assert len(wrong) <= 4, wrong
     assert all(0 <= r.score <= 1 for r in rows)
     assert toxicity.score(held_out, toxicity.train(table.where("toxic = 0"))).where("score >= 0.5").count() == 0
+
+
+def test_labelled_texts_are_drawn_by_id(spark):
+    """Every label that is 0 or 1 counts while there are few, and no more than wanted of many."""
+    docs = spark.createDataFrame([(i, f"text {i}", "", "") for i in range(3_000)] + [(None, "no id", "", "")], SCHEMA)
+    labels = [(i, i % 3 if i % 3 < 2 else None) for i in range(3_000)] + [(9_999, 1), (None, 1), (5_000, 7)]
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    everything = toxicity.draw_labelled(docs, labels)
+    assert {(r.doc_id, r.toxic) for r in everything.collect()} == {(i, i % 3) for i in range(3_000) if i % 3 < 2}
+    few = toxicity.draw_labelled(docs, labels.where("doc_id < 3000"), rows=40)
+    assert dict(few.groupBy("toxic").count().collect()) == {0: 40, 1: 40}
+    assert toxicity.draw_labelled(docs, labels.limit(0)).count() == 0
