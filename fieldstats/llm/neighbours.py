@@ -4,8 +4,12 @@ NN-descent builds the graph: each vector starts with near ones of a few blocks
 that form around sampled vectors, then repeatedly looks at the neighbours of its neighbours and keeps the
 best. Neighbours travel by Spark joins; no task sees more than the vectors
 around a few nodes. A query walks the graph greedily: it holds the best
-vectors found so far and looks at the neighbours of those not yet visited,
-until none is left that could improve its result.
+vectors found so far and looks at the neighbours of the few best of them not yet
+visited, until none is left that could improve its result.
+
+Graph and walk work on vectors rounded to bytes. Each node is stored with its
+neighbours' vectors, so a query is scored where they lie, and only ids and scores
+that improve its result travel. The vectors found are then scored exactly.
 
 Nearness is the inner product. Vectors are put on a common sphere by one more
 component, which makes the order by inner product one by distance, so graph
@@ -22,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldstats.session import fresh_folder
+
 #: Neighbours that each node keeps in the graph.
 DEGREE = 32
 #: Vectors of a starting block, on average; all pairs in it are compared.
@@ -36,6 +42,8 @@ SPLITS = 64
 SETTLED = 0.05
 #: Best vectors that a query holds while it walks.
 BEAM = 200
+#: Held vectors that a query visits in one step.
+VISITS = 16
 
 
 def _usable(vector: Column) -> Column:
@@ -143,7 +151,7 @@ def _compare_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for rows in _whole_nodes(batches):
         around, ids, least = (rows[c].to_numpy() for c in ("node", "near", "worst"))
         fresh = rows["fresh"].to_numpy()
-        points = np.concatenate([c.flatten().to_numpy() for c in rows["point"].chunks]).reshape(len(ids), -1)
+        points = np.concatenate([c.flatten().to_numpy() for c in rows["point"].chunks]).reshape(len(ids), -1).astype(np.float32)
         edges = np.r_[0, np.flatnonzero(np.diff(around)) + 1, len(ids)]
         to, near, scores = [], [], []
         for start, end in zip(edges, edges[1:]):
@@ -168,7 +176,6 @@ def _descend(graph: DataFrame, nodes: DataFrame, degree: int) -> DataFrame:
     points = nodes.join(worst, "node", "left").select(F.col("node").alias("near"), "point", F.coalesce("worst", F.lit(-3e38)).cast("float").alias("worst"))
     carried = around.join(points, "near").repartition("node").sortWithinPartitions("node")
     offers = carried.select("node", "near", "worst", "fresh", "point").mapInArrow(_compare_around, "node long, near long, score float")
-    # A pair has one score, though products may differ in their last bits.
     pairs = graph.withColumn("fresh", F.lit(False)).unionByName(offers.withColumn("fresh", F.lit(True)))
     return _best(pairs.groupBy("node", "near").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh")), "node", "near", degree)
 
@@ -183,6 +190,49 @@ def build_graph(nodes: DataFrame, degree: int = DEGREE) -> DataFrame:
             return graph.drop("fresh")
 
 
+def _with_neighbours(graph: DataFrame, nodes: DataFrame, degree: int = DEGREE) -> DataFrame:
+    """Each node with the ids and vectors of its neighbours and nearest followers."""
+    followers = _best(graph.select(F.col("near").alias("node"), F.col("node").alias("near"), "score"), "node", "near", degree)
+    links = graph.select("node", "near").unionByName(followers.select("node", "near")).distinct()
+    placed = links.join(nodes.select(F.col("node").alias("near"), "point"), "near")
+    return placed.groupBy("node").agg(F.collect_list("near").alias("near"), F.flatten(F.collect_list("point")).alias("points"))
+
+
+def _look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(query, node, score) of a visited node's neighbours that beat what a query holds."""
+    for batch in batches:
+        query, least = batch.column("query").to_numpy(), batch.column("least").to_numpy()
+        found = [(query[:0], query[:0], least[:0])]
+        for row, (near, points, own) in enumerate(zip(batch.column("near"), batch.column("points"), batch.column("own"))):
+            own = own.values.to_numpy().astype(np.float32)
+            score = points.values.to_numpy().astype(np.float32).reshape(-1, len(own)) @ own
+            better = score > least[row]
+            found.append((np.full(better.sum(), query[row]), near.values.to_numpy()[better], score[better]))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["query", "node", "score"])
+
+
+def _walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: int) -> DataFrame:
+    """(query, node, score): the best nodes that each query's walk finds."""
+    stored = fresh_folder(graph.sparkSession, "neighbours")
+    _with_neighbours(graph, nodes).write.parquet(stored)
+    around = graph.sparkSession.read.parquet(stored)
+    own = queries.join(nodes.select(F.col("node").alias("query"), F.col("point").alias("own")), "query").checkpoint()
+    held = queries.select("query", F.col("query").alias("node"), F.lit(float("inf")).cast("float").alias("score"), F.lit(False).alias("visited"))
+    by_score = Window.partitionBy("query", "visited").orderBy(F.desc("score"), "node")
+    while True:
+        full = F.count(F.lit(1)).over(Window.partitionBy("query")) >= beam
+        least = F.when(full, F.min("score").over(Window.partitionBy("query"))).otherwise(F.lit(-3e38)).cast("float")
+        marked = held.withColumns({"least": least, "next": ~F.col("visited") & (F.row_number().over(by_score) <= VISITS)}).checkpoint()
+        ahead = marked.where("next")
+        if ahead.isEmpty():
+            return held
+        found = ahead.select("query", "node", "least").join(own, "query").join(around, "node")
+        found = found.select("query", "least", "own", "near", "points").mapInArrow(_look_around, "query long, node long, score float")
+        seen = marked.select("query", "node", "score", (F.col("visited") | F.col("next")).alias("visited"))
+        merged = seen.unionByName(found.withColumn("visited", F.lit(False))).groupBy("query", "node")
+        held = _best(merged.agg(F.max("score").alias("score"), F.max("visited").alias("visited")), "query", "node", beam)
+
+
 def nearest(
     vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", beam: int = BEAM
 ) -> DataFrame:
@@ -202,25 +252,19 @@ def nearest(
     length = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     longest = copies.agg(F.max(length)).first()[0] or 0.0
     rest = F.sqrt(F.greatest(F.lit(longest) - length, F.lit(0.0)))
-    nodes = copies.where("_copy = 1").select("node", F.array_append("vector", rest).cast("array<float>").alias("point")).checkpoint()
-    graph = build_graph(nodes)
-    linked = graph.select("node", "near").unionByName(graph.select(F.col("near").alias("node"), F.col("node").alias("near"))).distinct()
-    linked = linked.checkpoint()
+    point = F.array_append("vector", rest)
+    largest = copies.agg(F.max(F.array_max(F.transform(point, F.abs)))).first()[0] or 1.0
+    rounded = F.transform(point, lambda x: F.rint(x * (127 / largest)).cast("tinyint"))
+    nodes = copies.where("_copy = 1").select("node", rounded.alias("point")).checkpoint()
 
-    places = copies.where("_copy = 1").select("node", "vector")
     # Queries with equal vectors walk once. A query starts at its own node.
     asked = keyed.where("asks").select(F.col("node").alias("query"), F.col("vector").alias("sought")).dropDuplicates(["query"]).checkpoint()
+    held = _walk(build_graph(nodes), nodes, asked.select("query"), beam)
     product = F.aggregate(F.zip_with("sought", "vector", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
-    held = asked.select("query", F.col("query").alias("node"), F.lit(float("inf")).alias("score"), F.lit(False).alias("visited"))
-    while not held.where("not visited").isEmpty():
-        ahead = held.where("not visited").join(linked, "node").select("query", F.col("near").alias("node")).distinct()
-        new = ahead.join(held, ["query", "node"], "left_anti").join(places, "node").join(asked, "query")
-        new = new.select("query", "node", product.alias("score"), F.lit(False).alias("visited"))
-        held = _best(held.withColumn("visited", F.lit(True)).unionByName(new), "query", "node", beam).checkpoint()
 
     # From nodes to all rows with their vectors.
     queries = keyed.where("asks").select(F.col("id").alias("query_id"), F.col("node").alias("query")).distinct()
-    near = _best(held, "query", "node", k + 1)
+    near = _best(held, "query", "node", 3 * k + 1)  # more than wanted, as rounding blurs the order
     results = near.select("query", "node").join(copies, "node").join(asked, "query").select("query", F.col("id").alias("vec_id"), product.alias("score"))
     results = queries.join(results, "query").where("query_id <> vec_id")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
