@@ -216,7 +216,9 @@ def _walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: int) ->
     stored = fresh_folder(graph.sparkSession, "neighbours")
     _with_neighbours(graph, nodes).write.parquet(stored)
     around = graph.sparkSession.read.parquet(stored)
-    own = queries.join(nodes.select(F.col("node").alias("query"), F.col("point").alias("own")), "query").checkpoint()
+    # Without its last component, a query's products are those of the original vectors.
+    sought = F.array_append(F.slice("point", 1, F.size("point") - 1), F.lit(0).cast("tinyint"))
+    own = queries.join(nodes.select(F.col("node").alias("query"), sought.alias("own")), "query").checkpoint()
     held = queries.select("query", F.col("query").alias("node"), F.lit(float("inf")).cast("float").alias("score"), F.lit(False).alias("visited"))
     by_score = Window.partitionBy("query", "visited").orderBy(F.desc("score"), "node")
     while True:
