@@ -59,7 +59,7 @@ def _deciding_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 def alias_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(src, dst): each page's address and those its canonical links and
-    redirects name, without fragments. Relative addresses are completed."""
+    redirects name. Relative addresses are completed, and equal ones spelt alike."""
     tags = F.filter(F.regexp_extract_all(html_col, F.lit(_TAG), F.lit(0)), lambda tag: tag.rlike(_ALIAS_TAG))
     found = (
         pages.where(F.col(url_col).contains("://") & F.col(html_col).rlike(r"(?i)canonical|http-equiv"))
@@ -77,13 +77,26 @@ def alias_links(pages: DataFrame, url_col: str = "url", html_col: str = "html")
         F.when(to.contains("://"), to)
         .when(to.startswith("//"), F.concat(F.regexp_extract("url", r"(?s)^(.*?:)//", 1), to))
         .when(to.startswith("/"), F.concat(site, to))
+        .when(to.startswith("?"), F.concat(site, url_path(F.col("url")), to))
+        .when(to.startswith("#"), F.col("url"))
         .otherwise(F.concat(folder, to))
     )
     return found.select(_address(F.col("url")).alias("src"), _address(full).alias("dst"))
 
 
 def _address(url: Column) -> Column:
-    return F.regexp_extract(url, r"(?s)^([^#]*)", 1)
+    """One spelling for equal addresses: scheme and host in small letters, a path
+    of "/" at least, steps like "../" carried out, and no fragment."""
+    whole, path = F.regexp_extract(url, r"(?s)^([^#]*)", 1), url_path(url)
+    scheme = F.translate(F.regexp_extract(url, r"(?s)^(.*?)://", 1), _UPPER, _LOWER)
+    query = F.regexp_extract(whole, r"(?s)(\?.*)$", 1)
+    step = lambda taken, name: (
+        F.when(name == "..", F.slice(taken, 1, F.greatest(F.size(taken) - 1, F.lit(0)))).when(name == ".", taken).otherwise(F.array_append(taken, name))
+    )
+    names = F.split(F.regexp_replace(F.substr(path, F.lit(2)), r"(^|/)(\.\.?)$", "$1$2/"), "/")
+    stepped = F.concat(F.lit("/"), F.array_join(F.aggregate(names, F.array().cast("array<string>"), step), "/"))
+    plain = F.when(path == "", F.lit("/")).when(path.contains("/."), stepped).otherwise(path)
+    return F.when(url.contains("://"), F.concat(scheme, F.lit("://"), url_host(url), plain, query)).otherwise(whole)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, url_col: str = "url", html_col: str = "html") -> DataFrame:

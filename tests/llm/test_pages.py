@@ -3,6 +3,8 @@
 import base64
 import hashlib
 import random
+import re
+import urllib.parse
 
 import numpy as np
 import pytest
@@ -100,3 +102,27 @@ def test_full_blocks_keep_near_vectors_together(spark, monkeypatch):
         near.setdefault(r.node, set()).add(r.near)
     right = sum(len(near[i] & set(np.argsort(-(points @ points[i]))[1:6].tolist())) for i in range(100, 1500))
     assert right >= 0.7 * 5 * 1400, right / 7000
+
+
+def test_blocks_reach_aliases_however_they_are_spelt(spark):
+    """Made-up pages with random links, against a plain search of the graph."""
+    rng = random.Random(6)
+    urls = [f"http://{host}{path}" for host in ("bad.com", "a.net", "b.net", "c.io") for path in ("", "/x/1", "/x/y/2?q=1", "/x/y/", "/de/3", "/x/../z")]
+    forms = ["http://A.net/x/1#top", "//b.NET", "/x/y/2?q=1", "../1", "?q=1", "2?q=1", "#part", "./", "HTTP://c.io/z", "http://bad.com/de/./3"]
+    pages = [(i, url, f'<link rel="canonical" href="{rng.choice(forms)}">' if rng.random() < 0.9 else "<p>") for i, url in enumerate(urls)]
+
+    def spelt(url):
+        parts = urllib.parse.urlsplit(urllib.parse.urljoin(url, urllib.parse.urlsplit(url).path or "/"))
+        return f"{parts.scheme.lower()}://{parts.netloc.lower()}{parts.path or '/'}" + (f"?{urllib.parse.urlsplit(url).query}" if urllib.parse.urlsplit(url).query else "")
+
+    group = {}
+    find = lambda a: a if group.setdefault(a, a) == a else find(group[a])
+    for _, url, html in pages:
+        own = find(spelt(url))
+        if "href" in html:
+            group[own] = find(spelt(urllib.parse.urljoin(url, html.split('"')[3])))
+    rule = lambda a: re.match(r"http://bad\.com/de/", a)
+    blocked = {find(a) for a in list(group) if rule(a)}
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), [("bad.com", "/de/", "block")]).collect()}
+    assert found == {i: "block" if find(spelt(url)) in blocked else "allow" for i, url, _ in pages}
+    assert 3 < sum(v == "block" for v in found.values()) < len(pages)
