@@ -109,7 +109,8 @@ def test_blocks_reach_aliases_however_they_are_spelt(spark):
     rng = random.Random(6)
     urls = [f"http://{host}{path}" for host in ("bad.com", "a.net", "b.net", "c.io") for path in ("", "/x/1", "/x/y/2?q=1", "/x/y/", "/de/3", "/x/../z")]
     forms = ["http://A.net/x/1#top", "//b.NET", "/x/y/2?q=1", "../1", "?q=1", "2?q=1", "#part", "./", "HTTP://c.io/z", "http://bad.com/de/./3"]
-    pages = [(i, url, f'<link rel="canonical" href="{rng.choice(forms)}">' if rng.random() < 0.9 else "<p>") for i, url in enumerate(urls)]
+    links = [rng.choice(forms) for _ in range(3 * len(urls))]
+    pages = [(i, urls[i % len(urls)], f'<link rel="canonical" href="{link}">' if i % 3 else "<p>") for i, link in enumerate(links)]
 
     def spelt(url):
         parts = urllib.parse.urlsplit(urllib.parse.urljoin(url, urllib.parse.urlsplit(url).path or "/"))
