@@ -11,6 +11,11 @@ Graph and walk work on vectors rounded to bytes. Each node is stored with its
 neighbours' vectors, so a query is scored where they lie, and only ids and scores
 that improve its result travel. The vectors found are then scored exactly.
 
+What a walk finds depends on the data: without clear clusters, or beside a few
+very long vectors, it misses near ones. So its result only sets a bar for each
+query. All vectors lie in windows of near ones, and every window that can hold a
+vector above the bar is searched, which makes the answer exact.
+
 Nearness is the inner product. Vectors are put on a common sphere by one more
 component, which makes the order by inner product one by distance, so graph
 walks find large products even among vectors of different lengths.
@@ -26,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldstats.llm.shared_files import stored_batches
 from fieldstats.session import fresh_folder
 
 #: Neighbours that each node keeps in the graph.
@@ -44,6 +50,12 @@ SETTLED = 0.05
 BEAM = 200
 #: Held vectors that a query visits in one step.
 VISITS = 16
+#: Vectors of a window, at most.
+WINDOW_ROWS = 1_024
+#: Queries that a task compares with the windows at once.
+QUERIES_AT_ONCE = 2_048
+#: Pairs of a query and a vector that are scored exactly at once.
+PAIRS_AT_ONCE = 100_000
 
 
 def _usable(vector: Column) -> Column:
@@ -235,11 +247,92 @@ def _walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: int) ->
         held = _best(merged.agg(F.max("score").alias("score"), F.max("visited").alias("visited")), "query", "node", beam)
 
 
+def _doubles(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _write_windows(rows: DataFrame, folder: str) -> None:
+    """Store ``rows`` (id, vector) in windows of vectors around one sampled
+    vector, each with its middle and the largest distance from there."""
+    wanted = min(CENTRES, rows.count() // WINDOW_ROWS + 1)
+    centres = np.array([r.vector for r in rows.orderBy(F.xxhash64("id"), "id").limit(wanted).collect()])
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                closeness = _doubles(batch.column("vector")) @ centres.T - (centres**2).sum(1) / 2
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(closeness.argmax(1))], ["id", "vector", "cell"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = batch.column("cell").to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(cells)) + 1), len(cells)]
+            for start in (at for begin, end in zip(edges, edges[1:]) for at in range(begin, end, WINDOW_ROWS)):
+                size = min(WINDOW_ROWS, edges[np.searchsorted(edges, start, "right")] - start)
+                vectors = _doubles(batch.column("vector").slice(start, size))
+                middle = vectors.mean(0)
+                radius = np.linalg.norm(vectors - middle, axis=1).max()
+                window = {"ids": batch.column("id").slice(start, size).to_numpy(), "vectors": vectors.ravel(), "middle": middle, "radius": radius}
+                yield pa.RecordBatch.from_arrays([pa.array([v], pa.float64() if k == "radius" else pa.list_(pa.int64() if k == "ids" else pa.float64())) for k, v in window.items()], list(window))
+
+    placed = rows.select("id", "vector").mapInArrow(place, "id long, vector array<double>, cell long")
+    sorted_rows = placed.repartitionByRange("cell", "id").sortWithinPartitions("cell", "id")
+    sorted_rows.mapInArrow(pack, "ids array<long>, vectors array<double>, middle array<double>, radius double").write.parquet(folder)
+
+
+def _search_windows(folder: str, own: np.ndarray, sought: np.ndarray, bar: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """(query's place, score, id) of the ``k`` best rows of each query that reach its bar."""
+    bar, norms = bar.copy(), np.linalg.norm(sought, axis=1)
+    held = (np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))
+    for batch in stored_batches(folder, 1):
+        ids, vectors = batch.column("ids").flatten().to_numpy(), _doubles(batch.column("vectors")).reshape(-1, sought.shape[1])
+        middle, radius = _doubles(batch.column("middle"))[0], batch.column("radius")[0].as_py()
+        # More than the sums of a fast product lose by rounding.
+        slack = 1e-11 * norms * (np.linalg.norm(middle) + radius)
+        asking = np.flatnonzero(sought @ middle + norms * radius + slack >= bar)
+        if not len(asking):
+            continue
+        at, row = np.nonzero(sought[asking] @ vectors.T >= (bar - slack)[asking, None])
+        at = asking[at]
+        for start in range(0, len(at), PAIRS_AT_ONCE):
+            a, r = at[start : start + PAIRS_AT_ONCE], row[start : start + PAIRS_AT_ONCE]
+            # Summed in the order of the components, so equal vectors score alike anywhere.
+            score = np.cumsum(sought[a] * vectors[r], axis=1)[:, -1]
+            fits = (score >= bar[a]) & (ids[r] != own[a])
+            query, score, near = (np.concatenate(pair) for pair in zip(held, (a[fits], score[fits], ids[r][fits])))
+            order = np.lexsort((near, -score, query))
+            query, score, near = query[order], score[order], near[order]
+            place = np.arange(len(query)) - np.searchsorted(query, query)
+            held = tuple(c[place < k] for c in (query, score, near))
+            last = place == k - 1
+            bar[query[last]] = score[last]
+    return held
+
+
+def _above_bar(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
+    """(query_id, vec_id, score): the ``k`` best ``rows`` (id, vector) of each of
+    ``queries`` (query_id, sought, bar), of those that score its bar or more."""
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, "neighbour-windows")
+    _write_windows(rows, folder)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(at, QUERIES_AT_ONCE) for at in range(0, batch.num_rows, QUERIES_AT_ONCE)):
+                own = part.column("query_id").to_numpy()
+                query, score, near = _search_windows(folder, own, _doubles(part.column("sought")), part.column("bar").to_numpy(), k)
+                yield pa.RecordBatch.from_arrays([pa.array(own[query]), pa.array(near), pa.array(score)], ["query_id", "vec_id", "score"])
+
+    tasks = max(spark.sparkContext.defaultParallelism, -(-queries.count() // QUERIES_AT_ONCE))
+    dealt = queries.select("query_id", "sought", "bar").repartition(tasks, F.xxhash64("query_id"))
+    return dealt.mapInArrow(search, "query_id long, vec_id long, score double")
+
+
 def nearest(
     vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", beam: int = BEAM
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): for each row that ``is_query`` selects,
-    the ``k`` other rows found with the largest inner products.
+    the ``k`` other rows with the largest inner products.
 
     Equal products are ordered by id. Null, zero and non-finite vectors and
     rows without an id take no part. Equal vectors share one node of the graph,
@@ -248,7 +341,7 @@ def nearest(
     rows = vectors.where(_usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("asks")
     )
-    keyed = rows.withColumn("node", F.xxhash64("vector")).checkpoint()
+    keyed = rows.withColumn("node", F.xxhash64("vector")).groupBy("node", "id").agg(F.first("vector").alias("vector"), F.max("asks").alias("asks")).checkpoint()
     copies = keyed.withColumn("_copy", F.row_number().over(Window.partitionBy("node").orderBy("id"))).where(F.col("_copy") <= k + 1)
     copies = copies.select("node", "id", "vector", "_copy").checkpoint()
     length = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
@@ -270,5 +363,12 @@ def nearest(
     results = near.select("query", "node").join(copies, "node").join(asked, "query").select("query", F.col("id").alias("vec_id"), product.alias("score"))
     results = queries.join(results, "query").where("query_id <> vec_id")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = results.select("query_id", "vec_id", "score").distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+
+    def ranked(found: DataFrame) -> DataFrame:
+        placed = found.select("query_id", "vec_id", "score").distinct().withColumn("rank", F.row_number().over(order))
+        return placed.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    # The k-th best row that the walk found is the bar for all others.
+    bars = ranked(results).where(F.col("rank") == k).select("query_id", F.col("score").alias("bar"))
+    asking = queries.join(asked, "query").join(bars, "query_id", "left").withColumn("bar", F.coalesce("bar", F.lit(float("-inf"))))
+    return ranked(_above_bar(asking.checkpoint(), copies.select("id", "vector"), k))

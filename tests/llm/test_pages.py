@@ -83,6 +83,22 @@ def test_nearest_vectors_by_brute_force(spark):
     assert few.count() == 4 and neighbours.nearest(table.limit(0), table.vec_id % 20 == 0).count() == 0
 
 
+def test_no_near_vector_is_missed_beside_a_very_long_one(spark):
+    points = np.random.default_rng(6).normal(size=(1500, 24))
+    points[5] *= 3000
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest(table, table.vec_id % 20 == 0).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    right = {}
+    for query in range(0, 1500, 20):
+        score = points @ points[query]
+        score[query] = -np.inf
+        right[query] = np.argsort(-score)[:20].tolist()
+    share = np.mean([len(set(right[q]) & set(found.get(q, []))) / 20 for q in right])
+    assert found == right, f"recall {share}"
+
+
 def test_walk_to_distant_vectors(spark):
     # The largest products are with the longest vectors, many links away.
     table = spark.createDataFrame([(i, [i / 300]) for i in range(1, 301)], "vec_id long, embedding array<double>")
