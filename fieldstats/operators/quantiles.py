@@ -40,18 +40,18 @@ def exact_quantiles(
         F.count("*").alias("Records"), F.count("_v").alias("_n"), F.min("_v").alias("Min"), F.max("_v").alias("Max"),
         F.percentile_approx("_v", wanted, accuracy).alias("_near"),
     )
-    # A group no larger than the sketch is one bracket.
-    near = F.when(F.col("_n") > accuracy, F.col("_near")).otherwise(F.array_repeat("Min", len(wanted)))
-    last = F.when(F.col("_n") > accuracy, F.col("_near")).otherwise(F.array_repeat("Max", len(wanted)))
-    brackets = stats.select(
-        F.col("_g").alias("_bg"), *(near[2 * i].alias(f"_from{i}") for i in range(len(probs))), *(last[2 * i + 1].alias(f"_to{i}") for i in range(len(probs)))
+    # Only groups larger than the sketch need brackets, so these are few and go to
+    # every task. Joined by shuffle, all rows of a large group would meet in one.
+    brackets = stats.where(F.col("_n") > accuracy).select(
+        F.col("_g").alias("_bg"), F.lit(True).alias("_large"),
+        *(F.col("_near")[2 * i].alias(f"_from{i}") for i in range(len(probs))), *(F.col("_near")[2 * i + 1].alias(f"_to{i}") for i in range(len(probs)))
     )
 
     # A row's place is the last bracket that begins at or below it. Inside the
     # bracket its value is kept, beyond it only counted.
-    placed = rows.where(F.col("_v").isNotNull()).join(brackets, F.col("_g").eqNullSafe(F.col("_bg")))
-    place = sum((F.col("_v") >= F.col(f"_from{i}")).cast("int") for i in range(len(probs)))
-    inside = F.lit(False)
+    placed = rows.where(F.col("_v").isNotNull()).join(F.broadcast(brackets), F.col("_g").eqNullSafe(F.col("_bg")), "left")
+    place = sum(F.coalesce(F.col("_v") >= F.col(f"_from{i}"), F.lit(False)).cast("int") for i in range(len(probs)))
+    inside = F.col("_large").isNull()
     for i in range(len(probs)):
         inside = inside | F.col("_v").between(F.col(f"_from{i}"), F.col(f"_to{i}"))
     counts = placed.groupBy("_g", place.alias("_place"), F.when(inside, F.col("_v")).alias("_v")).agg(F.count("*").alias("_c"))

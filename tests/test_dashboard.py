@@ -281,6 +281,23 @@ def test_exact_quantiles_of_a_hot_group(spark, accuracy):
     assert out["empty"]["Records"] == 1 and out["empty"]["Q1"] is None
 
 
+def test_exact_quantiles_never_gather_a_large_group(spark):
+    from fieldstats.operators.quantiles import exact_quantiles
+
+    # As on a table too large for Spark to send a side of a join along unasked.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = spark.range(3003).select(F.when(F.col("id") < 3000, "large").alias("g"), F.col("id").cast("double").alias("v"))
+        found = exact_quantiles(df, "g", "v", (0.5,), ("middle",), accuracy=100)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert {r.g: r.middle for r in found.collect()} == {"large": 1499.5, None: 3001.0}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Only the join of one row per group is by shuffle.
+    assert plan.count("SortMergeJoin") == 1 and plan.count("BroadcastHashJoin") == 1
+
+
 def test_exact_quantiles_equal_spark_percentile(spark, sf001):
     from fieldstats.operators.quantiles import exact_quantiles
 
