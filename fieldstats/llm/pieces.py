@@ -31,6 +31,12 @@ SPACE_MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
 #: Distinct chunks whose pieces a task remembers; the memory starts anew beyond it.
 REMEMBERED_CHUNKS = 300_000
+#: The same for the pieces of those chunks, as chunks without spaces can be long.
+REMEMBERED_PIECES = 2_000_000
+#: Characters whose pieces are weighed at once, and bytes of text encoded at once.
+#: Each needs a few hundred bytes of working memory.
+STRETCH = 1 << 16
+SLICE_BYTES = 1 << 20
 
 
 @dataclass
@@ -136,6 +142,47 @@ def cut_chunks(table: PieceTable, chunks: list[bytes]) -> tuple[np.ndarray, np.n
     char_ends = np.r_[heads[1:], len(text)]
     char_ends = np.minimum(char_ends, stops[np.searchsorted(stops, heads)])
 
+    # Best way to reach each place: its score, and the last piece with its length.
+    best = np.full(len(text) + 1, -np.inf)
+    best[starts] = 0.0
+    last = np.full(len(text) + 1, -1, np.int32)
+    width = np.zeros(len(text) + 1, np.int32)
+    # A way only leads forward, so all pieces that start in one stretch of text
+    # can be weighed and dropped before those of the next are looked up.
+    for i in range(0, len(heads), STRETCH):
+        start, length, piece, score = _pieces_at(table, text, heads[i : i + STRETCH], char_ends[i : i + STRETCH])
+        depth = start - starts[np.searchsorted(stops, start)]
+        order = np.argsort(depth, kind="stable")
+        start, length, piece, score, depth = (x[order] for x in (start, length, piece, score, depth))
+        cuts = np.r_[np.flatnonzero(np.r_[True, depth[1:] != depth[:-1]]), len(depth)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            reach = best[start[a:b]] + score[a:b]
+            end = start[a:b] + length[a:b]
+            better = reach > best[end]
+            end = end[better]
+            best[end] = reach[better]
+            last[end] = piece[a:b][better]
+            width[end] = length[a:b][better]
+
+    # The chosen pieces, written at the places where they start.
+    chosen = np.full(len(text), -1, np.int32)
+    end, first = stops[stops > starts], starts[stops > starts]
+    while end.size:
+        begin = end - width[end]
+        known = last[end] >= 0
+        chosen[begin[known]] = last[end[known]]
+        for k in range(4):
+            more = ~known & (width[end] > k)
+            chosen[begin[more] + k] = table.byte_ids[text[begin[more] + k]]
+        going = begin > first
+        end, first = begin[going], first[going]
+    taken = np.cumsum(np.r_[0, chosen >= 0])
+    return chosen[chosen >= 0], (taken[stops] - taken[starts]).astype(np.int64)
+
+
+def _pieces_at(table: PieceTable, text: np.ndarray, heads: np.ndarray, char_ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Start, length, id and score of every piece that starts at one of the
+    characters ``heads``; a character that is no piece itself gets the id -1."""
     at, node, found = heads, np.zeros(len(heads), np.int64), []
     step = 0
     while at.size:
@@ -148,48 +195,15 @@ def cut_chunks(table: PieceTable, chunks: list[bytes]) -> tuple[np.ndarray, np.n
         piece = table.value[node]
         ends = piece >= 0
         found.append((at[ends], np.full(int(ends.sum()), step), piece[ends]))
-    start, length, piece = (np.concatenate(x).astype(np.int64) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 3
-    single = np.zeros(len(text) + 1, bool)
-    char_end_at = np.zeros(len(text), np.int64)
-    char_end_at[heads] = char_ends
-    single[start[start + length == char_end_at[start]]] = True
-    bare = ~single[heads]
+    start, length, piece = (np.concatenate(x).astype(np.int64) for x in zip(*found))
+    own = np.searchsorted(heads, start)
+    single = np.zeros(len(heads), bool)
+    single[own[start + length == char_ends[own]]] = True
+    bare = ~single
+    score = np.r_[table.scores[piece], np.full(int(bare.sum()), table.unknown)]
     start = np.r_[start, heads[bare]]
     length = np.r_[length, (char_ends - heads)[bare]]
-    score = np.r_[table.scores[piece], np.full(int(bare.sum()), table.unknown)]
-    piece = np.r_[piece, np.full(int(bare.sum()), -1)]
-
-    # Best way to reach each place, by distance from the chunk's start.
-    chunk_start = starts[np.searchsorted(stops, start)]
-    depth = start - chunk_start
-    order = np.argsort(depth, kind="stable")
-    start, length, score, piece, depth = (x[order] for x in (start, length, score, piece, depth))
-    best = np.full(len(text) + 1, -np.inf)
-    best[starts] = 0.0
-    back = np.zeros(len(text) + 1, np.int64)
-    cuts = np.r_[np.flatnonzero(np.r_[True, depth[1:] != depth[:-1]]), len(depth)] if len(depth) else [0]
-    for a, b in zip(cuts[:-1], cuts[1:]):
-        reach = best[start[a:b]] + score[a:b]
-        end = start[a:b] + length[a:b]
-        better = reach > best[end]
-        best[end[better]] = reach[better]
-        back[end[better]] = np.arange(a, b)[better]
-
-    # The chosen pieces, written at the places where they start.
-    chosen = np.full(len(text), -1, np.int64)
-    end, first = stops[stops > starts], starts[stops > starts]
-    while end.size:
-        edge = back[end]
-        begin = start[edge]
-        known = piece[edge] >= 0
-        chosen[begin[known]] = piece[edge[known]]
-        for k in range(4):
-            more = ~known & (length[edge] > k)
-            chosen[begin[more] + k] = table.byte_ids[text[begin[more] + k]]
-        going = begin > first
-        end, first = begin[going], first[going]
-    taken = np.cumsum(np.r_[0, chosen >= 0])
-    return chosen[chosen >= 0].astype(np.int32), (taken[stops] - taken[starts]).astype(np.int64)
+    return start, length, np.r_[piece, np.full(int(bare.sum()), -1)], score
 
 
 def _ragged(pool: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -214,7 +228,7 @@ class Encoder:
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All piece ids in a row, and the number of ids of each text."""
-        if len(self.known) > REMEMBERED_CHUNKS:
+        if len(self.known) > REMEMBERED_CHUNKS or len(self.pool) > REMEMBERED_PIECES:
             self._forget()
         chunks = [self.split(b" " + t) if t else [] for t in texts]
         new = list({c for row in chunks for c in row}.difference(self.known))
@@ -269,7 +283,7 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text", keep_text:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = Encoder(shared.value), Decoder(shared.value)
         for batch in batches:
-            for part in text_slices(batch, text_col):
+            for part in text_slices(batch, text_col, SLICE_BYTES):
                 column = part.column(text_col)
                 texts = utf8_texts(column)
                 ids, counts = encoder.encode(texts)

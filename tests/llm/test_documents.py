@@ -190,6 +190,25 @@ def test_pieces_restore_every_text_and_match_the_library(spark, docs):
     assert pieces.encode(empty(spark), path).count() == 0
 
 
+def test_cutting_chunks_needs_little_memory_and_no_certain_stretches(monkeypatch):
+    import random
+    import tracemalloc
+
+    table = pieces.read_pieces(pieces.default_vocabulary())
+    draw = random.Random(5)
+    # Words made up for the test, a text without spaces, and characters that no piece covers.
+    words = ["".join(draw.choices("aeinorstäß漢\U0001f9ff", k=draw.randint(1, 12))) for _ in range(60_000)]
+    chunks = [w.encode() for w in sorted(set(words))] + ["".join(words[:300]).encode()]
+    tracemalloc.start()
+    ids, sizes = pieces.cut_chunks(table, chunks)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 90 * sum(map(len, chunks))
+    monkeypatch.setattr(pieces, "STRETCH", 1 << 30)
+    whole = pieces.cut_chunks(table, chunks)
+    assert (ids == whole[0]).all() and (sizes == whole[1]).all()
+
+
 def test_licences(spark):
     rows = [(1, "Some words.\n  released UNDER the MIT license!\nmore"), (2, licenses.TEMPLATES["GPL-3.0"]), (3, None), (4, ""), (5, "the license"), (6, "Released under the MIT License.\nLicensed under CC BY-NC 4.0."), (6, "x\n" * 5_000)]
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
