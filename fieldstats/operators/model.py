@@ -36,6 +36,8 @@ NUM_TREES = 20
 MAX_DEPTH = 8
 FEATURE_SUBSET = "all"
 SEED = 42
+#: Rows that one task takes at least when a forest is fitted, once all cores are busy.
+ROWS_PER_PARTITION = 250_000
 
 
 def _value_col(c: str) -> str:
@@ -120,9 +122,18 @@ def intermediate_columns(categories: Sequence[str] = S.MODEL_CATEGORIES) -> list
     )
 
 
+def in_few_partitions(rows: DataFrame) -> DataFrame:
+    """The same rows in no more partitions than their number and the cores call for.
+
+    Growing trees, every partition sends its statistics of all nodes at each
+    level, however few rows it has.
+    """
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_PARTITION)))
+
+
 def fit_yield_model(rows: DataFrame) -> PipelineModel:
-    """Fit encoders and forest on cleaned rows with 0/1 flags."""
-    return yield_pipeline().fit(rows)
+    """Fit encoders and forest on cleaned rows with 0/1 flags, best persisted before."""
+    return yield_pipeline().fit(in_few_partitions(rows))
 
 
 def fit_candidates(rows: DataFrame) -> dict[str, PipelineModel]:

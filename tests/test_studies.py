@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldstats import schema as S
 from fieldstats.operators import cleaning as C
+from fieldstats.operators import model as M
 from fieldstats.plans import advice, analytics, effects, quality, summary
 from fieldstats.plans import model as MJ
 from fieldstats.session import fresh_folder
@@ -109,6 +110,19 @@ def test_recommended_crops(spark, sf0001):
         advice.recommend_crops(spark, sf0001, fresh_folder(spark, "no_model"))
 
 
+def test_forests_are_fitted_on_few_partitions(spark, monkeypatch):
+    rows = spark.range(1_000).repartition(90)
+    cores = spark.sparkContext.defaultParallelism
+    few = M.in_few_partitions(rows)
+    assert few.rdd.getNumPartitions() == min(90, cores) and few.distinct().count() == 1_000
+    monkeypatch.setattr(M, "ROWS_PER_PARTITION", 15)
+    assert M.in_few_partitions(rows).rdd.getNumPartitions() == min(90, max(67, cores))
+    fitted = []
+    monkeypatch.setattr(M, "yield_pipeline", lambda: type("Fit", (), {"fit": lambda self, given: fitted.append(given.rdd.getNumPartitions())})())
+    M.fit_yield_model(rows)
+    assert fitted == [min(90, max(67, cores))]
+
+
 def test_backtest(spark, sf001):
     found = advice.backtest_yield_model(spark, sf001).orderBy("quarter").collect()
     rows = MJ.cleaned(spark, sf001)
