@@ -4,8 +4,8 @@ NN-descent builds the graph: each vector starts with near ones of a few blocks
 that form around sampled vectors, then repeatedly looks at the neighbours of its neighbours and keeps the
 best. Neighbours travel by Spark joins; no task sees more than the vectors
 around a few nodes. A query walks the graph greedily: it holds the best
-vectors found so far and looks at the neighbours of the few best of them not yet
-visited, until none is left that could improve its result.
+vectors found so far and looks at the neighbours of those among the few best that it
+has not yet visited, until it has visited all of these.
 
 Graph and walk work on vectors rounded to bytes. Each node is stored with its
 neighbours' vectors, so a query is scored where they lie, and only ids and scores
@@ -28,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from fieldstats.llm.shared_files import stored_batches
@@ -48,8 +48,6 @@ SPLITS = 64
 SETTLED = 0.05
 #: Best vectors that a query holds while it walks.
 BEAM = 200
-#: Held vectors that a query visits in one step.
-VISITS = 16
 #: Vectors of a window, at most.
 WINDOW_ROWS = 1_024
 #: Queries that a task compares with the windows at once.
@@ -183,12 +181,12 @@ def _descend(graph: DataFrame, nodes: DataFrame, degree: int) -> DataFrame:
     what improves on a neighbour list is offered to it."""
     # Both directions of a link; of a hub's many followers the nearest come along.
     followers = _best(graph.select(F.col("near").alias("node"), F.col("node").alias("near"), "score", "fresh"), "node", "near", degree)
-    around = graph.unionByName(followers).groupBy("node", "near").agg(F.max("fresh").alias("fresh"))
+    around = graph.unionByName(followers).repartition("near").groupBy("node", "near").agg(F.max("fresh").alias("fresh"))
     worst = graph.groupBy("node").agg(F.when(F.count(F.lit(1)) >= degree, F.min("score")).alias("worst"))
     points = nodes.join(worst, "node", "left").select(F.col("node").alias("near"), "point", F.coalesce("worst", F.lit(-3e38)).cast("float").alias("worst"))
     carried = around.join(points, "near").repartition("node").sortWithinPartitions("node")
     offers = carried.select("node", "near", "worst", "fresh", "point").mapInArrow(_compare_around, "node long, near long, score float")
-    pairs = graph.withColumn("fresh", F.lit(False)).unionByName(offers.withColumn("fresh", F.lit(True)))
+    pairs = graph.withColumn("fresh", F.lit(False)).unionByName(offers.withColumn("fresh", F.lit(True))).repartition("node")
     return _best(pairs.groupBy("node", "near").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh")), "node", "near", degree)
 
 
@@ -197,8 +195,9 @@ def build_graph(nodes: DataFrame, degree: int = DEGREE) -> DataFrame:
     ``nodes`` has a long ``node`` and its vector ``point``."""
     graph = _start_graph(nodes, nodes.count(), degree).checkpoint()
     while True:
-        graph = _descend(graph, nodes, degree).checkpoint()
-        if (graph.agg(F.avg(F.col("fresh").cast("int"))).first()[0] or 0) < SETTLED:
+        links = Observation()
+        graph = _descend(graph, nodes, degree).observe(links, F.avg(F.col("fresh").cast("int")).alias("new")).checkpoint()
+        if (links.get["new"] or 0) < SETTLED:
             return graph.drop("fresh")
 
 
@@ -223,8 +222,11 @@ def _look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["query", "node", "score"])
 
 
-def _walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: int) -> DataFrame:
-    """(query, node, score): the best nodes that each query's walk finds."""
+def _walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: int, k: int) -> DataFrame:
+    """(query, node, score): the best nodes that each query's walk finds.
+
+    It ends when the ``k`` best are visited: they set the bar for all other vectors.
+    """
     stored = fresh_folder(graph.sparkSession, "neighbours")
     _with_neighbours(graph, nodes).write.parquet(stored)
     around = graph.sparkSession.read.parquet(stored)
@@ -232,18 +234,20 @@ def _walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: int) ->
     sought = F.array_append(F.slice("point", 1, F.size("point") - 1), F.lit(0).cast("tinyint"))
     own = queries.join(nodes.select(F.col("node").alias("query"), sought.alias("own")), "query").checkpoint()
     held = queries.select("query", F.col("query").alias("node"), F.lit(float("inf")).cast("float").alias("score"), F.lit(False).alias("visited"))
-    by_score = Window.partitionBy("query", "visited").orderBy(F.desc("score"), "node")
+    by_score = Window.partitionBy("query").orderBy(F.desc("score"), "node")
     while True:
         full = F.count(F.lit(1)).over(Window.partitionBy("query")) >= beam
         least = F.when(full, F.min("score").over(Window.partitionBy("query"))).otherwise(F.lit(-3e38)).cast("float")
-        marked = held.withColumns({"least": least, "next": ~F.col("visited") & (F.row_number().over(by_score) <= VISITS)}).checkpoint()
-        ahead = marked.where("next")
-        if ahead.isEmpty():
-            return held
-        found = ahead.select("query", "node", "least").join(own, "query").join(around, "node")
+        steps = Observation()
+        marked = held.withColumns({"least": least, "next": ~F.col("visited") & (F.row_number().over(by_score) <= k)})
+        marked = marked.join(own, "query").withColumn("own", F.when(F.col("next"), F.col("own")))
+        marked = marked.observe(steps, F.count_if("next").alias("ahead")).checkpoint()
+        if not steps.get["ahead"]:
+            return marked.select("query", "node", "score")
+        found = marked.where("next").select("query", "node", "least", "own").join(around, "node")
         found = found.select("query", "least", "own", "near", "points").mapInArrow(_look_around, "query long, node long, score float")
         seen = marked.select("query", "node", "score", (F.col("visited") | F.col("next")).alias("visited"))
-        merged = seen.unionByName(found.withColumn("visited", F.lit(False))).groupBy("query", "node")
+        merged = seen.unionByName(found.withColumn("visited", F.lit(False))).repartition("query").groupBy("query", "node")
         held = _best(merged.agg(F.max("score").alias("score"), F.max("visited").alias("visited")), "query", "node", beam)
 
 
@@ -354,7 +358,7 @@ def nearest(
 
     # Queries with equal vectors walk once. A query starts at its own node.
     asked = keyed.where("asks").select(F.col("node").alias("query"), F.col("vector").alias("sought")).dropDuplicates(["query"]).checkpoint()
-    held = _walk(build_graph(nodes), nodes, asked.select("query"), beam)
+    held = _walk(build_graph(nodes), nodes, asked.select("query"), beam, k + 1)
     product = F.aggregate(F.zip_with("sought", "vector", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
 
     # From nodes to all rows with their vectors.

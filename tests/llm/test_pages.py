@@ -106,6 +106,20 @@ def test_walk_to_distant_vectors(spark):
     assert [r.vec_id for r in found] == [300, 299, 298, 297, 296]
 
 
+def test_walk_ends_when_the_nearest_are_visited(spark, monkeypatch):
+    points = np.random.default_rng(9).normal(size=(400, 8))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    passes, plain = [], type(table).mapInArrow
+    monkeypatch.setattr(type(table), "mapInArrow", lambda rows, func, *rest: passes.append(func) or plain(rows, func, *rest))
+    found = {}
+    for r in neighbours.nearest(table, table.vec_id % 20 == 0, k=5).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    product = points @ points.T
+    np.fill_diagonal(product, -np.inf)
+    assert found == {q: np.argsort(-product[q])[:5].tolist() for q in range(0, 400, 20)}
+    assert passes.count(neighbours._look_around) <= 8
+
+
 def test_full_blocks_keep_near_vectors_together(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 50)
     monkeypatch.setattr(neighbours, "CENTRES", 2)
