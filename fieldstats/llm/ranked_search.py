op11_ranked_search: split and number words with Arrow

Symptom: Building the word index took most of the query's CPU time, nearly all of it in Python workers.
Evidence: In a profile of one task, 1.5 of 2.3 s went into splitting texts and looking up each word in a dict, one Python object per word.
Fix: A slice of texts is split into words and dictionary-encoded by Arrow; the words, their order and the stored lists are the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 647 -> 387 s, shuffle 0.16 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.85 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4531 -> 1573 s, shuffle 0.86 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 7.54 -> 8.27 GB, longest task 40 -> 21 s, peak JVM execution memory of a task 302 -> 134 MB; with hot keys, at 0.6 GB of input CPU 480 -> 231 s, shuffle 0.06 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.25 GB, longest task 43 -> 7 s, peak JVM execution memory of a task 68 -> 101 MB.

@@ -22,10 +22,8 @@ on the order of additions.
 from __future__ import annotations
 
 import uuid
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -48,8 +46,12 @@ QUERIES_AT_ONCE = 1_024
 _TO_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
-def words_of(text: bytes) -> list[bytes]:
-    return text.translate(_TO_WORDS).split()
+def words_of(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """All words of some texts, and for each the place of its text among them."""
+    split = pc.split_pattern(pa.array([text.translate(_TO_WORDS) for text in utf8_texts(texts)], pa.binary()), b" ")
+    words = split.flatten()
+    real = pc.greater(pc.binary_length(words), 0)  # spaces in a row have nothing between them
+    return words.filter(real), pc.list_parent_indices(split).filter(real)
 
 
 @dataclass(frozen=True)
@@ -97,20 +99,19 @@ def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, shard_bytes: i
 
 def _write_shard(parts: list[pa.RecordBatch], folder: str) -> pa.RecordBatch:
     """Store the inverted lists of some documents and return their words' counts."""
-    number: dict[bytes, int] = defaultdict(count().__next__)  # new words get the next one
     found, lengths = [], []
     for part in parts:
-        for text in utf8_texts(part.column("text")):
-            words = words_of(text)
-            lengths.append(len(words))
-            found.append(np.fromiter(map(number.__getitem__, words), np.int64, len(words)))
-    lengths = np.array(lengths, np.int64)
-    names = pa.array(list(number), pa.binary())
+        words, text = words_of(part.column("text"))
+        lengths.append(np.bincount(text, minlength=part.num_rows))
+        found.append(words.dictionary_encode())
+    lengths = np.concatenate(lengths)
+    numbered = pa.chunked_array(found).unify_dictionaries()
+    names, numbers = numbered.chunk(0).dictionary, np.concatenate([part.indices for part in numbered.chunks])
     order = pc.sort_indices(names).to_numpy()
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
     doc = np.repeat(np.arange(len(lengths)), lengths)
-    key, tf = np.unique(place[np.concatenate(found)] * len(lengths) + doc, return_counts=True)
+    key, tf = np.unique(place[numbers] * len(lengths) + doc, return_counts=True)
     word, doc = np.divmod(key, len(lengths))
     starts = np.searchsorted(word, np.arange(len(order) + 1)).astype(np.int32)
     shard = uuid.uuid4().hex
@@ -195,12 +196,12 @@ def search(queries: DataFrame, index: Index, limit: int = 10, id_col: str = "ite
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [sorted(set(words_of(t))) for t in utf8_texts(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("query"), pa.array(words, pa.list_(pa.binary()))], ["query", "words"])
+            words, text = words_of(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("query").take(text), words], ["query", "word"])
 
     named = queries.select(F.col(id_col).alias("query"), F.col(text_col).alias("text"))
     kind = named.schema["query"].dataType.simpleString()
-    asked = named.mapInArrow(split, f"query {kind}, words array<binary>").select("query", F.explode("words").alias("word")).distinct()
+    asked = named.mapInArrow(split, f"query {kind}, word binary").distinct()
     known = counted.join(asked.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.sum("df").alias("df"))
     folder = fresh_folder(spark, "queries")
     weighed = asked.join(known, "word").groupBy("query").agg(F.sort_array(F.collect_list(F.struct("word", "df"))).alias("words"))

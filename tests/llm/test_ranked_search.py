@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fieldstats.llm import ranked_search
@@ -55,6 +56,13 @@ def test_ranks_match_plain_scoring(spark, shard_bytes):
     assert Counter(tuple(r) for r in found.collect()) == expected(docs, queries)
 
 
+def test_words_come_with_the_place_of_their_text():
+    texts = pa.array(["left out", None, "", " .,;", "Ab  c9, É-é\n", "\x00x", "x x"]).slice(1)
+    found, text = ranked_search.words_of(texts)
+    assert [w.decode() for w in found.to_pylist()] == ["ab", "c9", "É", "é", "x", "x", "x"]
+    assert text.to_pylist() == [3, 3, 3, 3, 4, 5, 5]
+
+
 def test_pairs_bound_what_their_words_add_together(spark):
     """Two common words that never meet are bounded by one of them."""
     docs = [(i, "left" if i % 2 else "right", "", "") for i in range(40)] + [(50, "rare left", "", "")]
