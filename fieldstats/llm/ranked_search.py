op11_ranked_search: test cheaply whether a query can stop

Symptom: Ranking a shard's documents took the most Python time after the building of the index.
Evidence: In a profile of one shard, 0.55 of 1.4 s went into selecting the tenth best score again after every word of every query.
Fix: Before each word, the documents that already score above all that the remaining words can add are counted; the tenth best score is selected once, at the end. Words are taken in the same order and the ranks are the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 647 -> 387 s, shuffle 0.16 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.85 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4531 -> 1573 s, shuffle 0.86 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 7.54 -> 8.27 GB, longest task 40 -> 21 s, peak JVM execution memory of a task 302 -> 134 MB; with hot keys, at 0.6 GB of input CPU 480 -> 231 s, shuffle 0.06 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.25 GB, longest task 43 -> 7 s, peak JVM execution memory of a task 68 -> 101 MB.

@@ -245,12 +245,11 @@ class _Shard(_Lists):
         found.sort(reverse=True)
         rest = self._bounds([(bound, self.paired.get(word)) for bound, word, *_ in found])
         scores = np.zeros(len(self.lengths), np.int64)
-        least, done = 1, 0
-        while done < len(found) and rest[done] >= least:
+        done = 0
+        while done < len(found) and np.count_nonzero(scores > rest[done]) < limit:
             self._add(scores, *found[done][2:])
             done += 1
-            if len(scores) >= limit:
-                least = max(1, int(np.partition(scores, -limit)[-limit]))
+        least = max(1, int(np.partition(scores, -limit)[-limit])) if len(scores) >= limit else 1
         candidates = np.flatnonzero(scores + rest[done] >= least)
         total = scores[candidates]
         for _, _, place, weight in found[done:]:

@@ -56,6 +56,15 @@ def test_ranks_match_plain_scoring(spark, shard_bytes):
     assert Counter(tuple(r) for r in found.collect()) == expected(docs, queries)
 
 
+def test_equal_scores_at_the_last_rank_and_more_ranks_than_documents(spark):
+    docs = [(i, f"same words {'rare' if i % 9 == 0 else 'other'}", "", "") for i in range(60)] + [(None, "same words rare", "", ""), (5, None, "", "")]
+    queries = [(1, "same words", ""), (2, "rare same", ""), (3, "other rare words same", "")]
+    index = ranked_search.build_index(spark.createDataFrame(docs, DOCS).coalesce(1))
+    for limit in (7, 100):
+        found = ranked_search.search(spark.createDataFrame(queries, QUERIES), index, limit)
+        assert Counter(tuple(r) for r in found.collect()) == expected(docs, queries, limit)
+
+
 def test_words_come_with_the_place_of_their_text():
     texts = pa.array(["left out", None, "", " .,;", "Ab  c9, É-é\n", "\x00x", "x x"]).slice(1)
     found, text = ranked_search.words_of(texts)
