op11_ranked_search: read word counts from the stored lists

Symptom: The index wrote every word of every shard twice, once in the inverted lists and once as a table that Python tasks passed row by row to Spark.
Evidence: 10.6 million rows came out of the index tasks on 0.51 GB of documents, and the table was scanned five times, 53 million rows in all, partly for shard names and totals only.
Fix: The lists also hold each word's count, and Spark reads just these two columns of them. Tasks return one row per shard with its name and totals; lists that a repeated task left behind are not counted.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 647 -> 387 s, shuffle 0.16 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.85 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4531 -> 1573 s, shuffle 0.86 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 7.54 -> 8.27 GB, longest task 40 -> 21 s, peak JVM execution memory of a task 302 -> 134 MB; with hot keys, at 0.6 GB of input CPU 480 -> 231 s, shuffle 0.06 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.25 GB, longest task 43 -> 7 s, peak JVM execution memory of a task 68 -> 101 MB.

@@ -28,7 +28,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldstats.llm.batches import text_slices, utf8_texts
@@ -41,6 +41,8 @@ SHARD_BYTES = 32 << 20
 PAIRED_WORDS = 64
 #: Queries that a task ranks at once.
 QUERIES_AT_ONCE = 1_024
+#: What Spark reads of the inverted lists.
+WORD_COUNTS = "word binary, df long"
 
 # Letters, digits and everything beyond ASCII make words; A-Z are lower-cased.
 _TO_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -70,19 +72,32 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     A null text has no words; a null id is an id like any other, and rows with
     equal ids are documents of their own.
     """
-    folder = fresh_folder(docs.sparkSession, "word-index")
+    spark = docs.sparkSession
+    folder = fresh_folder(spark, "word-index")
+    spark.createDataFrame([], WORD_COUNTS).write.parquet(f"{folder}/lists")  # there even without documents
     run = lambda batches: _write_shards(batches, folder, shard_bytes)
     named = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    named.mapInArrow(run, "shard string, documents long, words long, word binary, df long").write.parquet(f"{folder}/words")
-    counted = docs.sparkSession.read.parquet(f"{folder}/words")
-    totals = counted.agg(F.sum("documents"), F.sum("words")).first()
-    df = counted.where("word is not null").groupBy("word").agg(F.sum("df").alias("df"))
+    named.mapInArrow(run, "shard string, documents long, words long").write.parquet(f"{folder}/shards")
+    shards = spark.read.parquet(f"{folder}/shards")
+    totals = shards.agg(F.sum("documents"), F.sum("words")).first()
+    df = _word_counts(spark, folder).groupBy("word").agg(F.sum("df").alias("df"))
     common = df.orderBy(F.desc("df"), "word").limit(PAIRED_WORDS).collect()
     index = Index(folder, totals[0] or 0, totals[1] or 0, tuple((bytes(r.word), int(_weight(r.df, totals[0]))) for r in common))
-    _summarise(counted.select("shard").distinct(), index)
+    _summarise(shards.select("shard"), index)
     return index
 
 
+def _word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many documents of each shard have a word, from the stored lists.
+
+    A task that was repeated may have left shards that do not count; the table
+    ``shards`` names those that do.
+    """
+    shards = spark.read.parquet(f"{folder}/shards").select(F.concat("shard", F.lit(".parquet")).alias("file"))
+    stored = spark.read.schema(WORD_COUNTS).parquet(f"{folder}/lists").select("word", "df", F.col("_metadata.file_name").alias("file"))
+    return stored.join(F.broadcast(shards), "file", "left_semi").select("word", "df")
+
+
 def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, shard_bytes: int) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     size = 0
@@ -98,7 +113,7 @@ def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, shard_bytes: i
 
 
 def _write_shard(parts: list[pa.RecordBatch], folder: str) -> pa.RecordBatch:
-    """Store the inverted lists of some documents and return their words' counts."""
+    """Store the inverted lists of some documents and return the shard's totals."""
     found, lengths = [], []
     for part in parts:
         words, text = words_of(part.column("text"))
@@ -117,17 +132,11 @@ def _write_shard(parts: list[pa.RecordBatch], folder: str) -> pa.RecordBatch:
     shard = uuid.uuid4().hex
     lists = [pa.ListArray.from_arrays(pa.array(starts), pa.array(values.astype(np.int32))) for values in (doc, tf)]
     names = names.take(pa.array(order))
-    save_table(f"{folder}/lists", shard, pa.table([names, *lists], ["word", "docs", "tf"]))
+    save_table(f"{folder}/lists", shard, pa.table([names, np.diff(starts).astype(np.int64), *lists], ["word", "df", "docs", "tf"]))
     ids = pa.concat_arrays([p.column("id") for p in parts])
     save_table(f"{folder}/documents", shard, pa.table([ids, pa.array(lengths)], ["id", "length"]))
-    # The first row carries the shard's totals.
-    rows = max(len(order), 1)
-    df = np.diff(starts).astype(np.int64)
-    total = lambda value: pa.array(np.where(np.arange(rows) == 0, value, 0))
-    if not len(order):
-        names, df = pa.array([None], pa.binary()), np.zeros(1, np.int64)
-    columns = [pa.array([shard] * rows), total(np.count_nonzero(lengths)), total(lengths.sum()), names, pa.array(df)]
-    return pa.RecordBatch.from_arrays(columns, ["shard", "documents", "words", "word", "df"])
+    totals = [pa.array([shard]), pa.array([np.count_nonzero(lengths)]), pa.array([lengths.sum()])]
+    return pa.RecordBatch.from_arrays(totals, ["shard", "documents", "words"])
 
 
 def _weight(df: np.ndarray | int, documents: int) -> np.ndarray:
@@ -171,7 +180,7 @@ class _Lists:
     """The inverted lists of one shard."""
 
     def __init__(self, shard: str, index: Index):
-        table = load_table(f"{index.folder}/lists", shard).combine_chunks()
+        table = load_table(f"{index.folder}/lists", shard, ["word", "docs", "tf"]).combine_chunks()
         one = lambda name: pa.concat_arrays(table.column(name).chunks or [pa.array([], table.schema.field(name).type)])
         self.words = one("word")
         self.starts = one("docs").offsets.to_numpy()
@@ -192,7 +201,7 @@ def search(queries: DataFrame, index: Index, limit: int = 10, id_col: str = "ite
     query with the words of all its rows.
     """
     spark = queries.sparkSession
-    counted = spark.read.parquet(f"{index.folder}/words").where("word is not null").select("word", "df")
+    counted = _word_counts(spark, index.folder)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

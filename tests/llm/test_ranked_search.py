@@ -82,6 +82,17 @@ def test_pairs_bound_what_their_words_add_together(spark):
     assert shard._bounds([(700, None), (500, left), (400, right)]) == [1200, 500, 400, 0]
 
 
+def test_shards_of_repeated_tasks_do_not_count(spark):
+    """A task that fails late has stored shards already, which its repetition stores again."""
+    docs = [(1, "one two two", "", ""), (2, "two", "", ""), (3, None, "", "")]
+    index = ranked_search.build_index(spark.createDataFrame(docs, DOCS).coalesce(1))
+    left = pa.RecordBatch.from_pydict({"id": [1], "text": ["one two two"]})
+    ranked_search._write_shard([left], index.folder)
+    assert Counter(tuple(r) for r in ranked_search._word_counts(spark, index.folder).collect()) == Counter([(b"one", 1), (b"two", 2)])
+    found = ranked_search.search(spark.createDataFrame([(1, "two one", "")], QUERIES), index)
+    assert Counter(tuple(r) for r in found.collect()) == expected(docs, [(1, "two one")])
+
+
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], DOCS)
     index = ranked_search.build_index(nothing)
