op11_ranked_search: add up only words that can be among the commonest

Symptom: Finding the 64 commonest words took most of the query's shuffle.
Evidence: 133 of 171 MB shuffled were counts of single words, 9.4 million rows on 0.51 GB of documents, nearly all of them far too rare.
Fix: Frequent words give a lower bound for the 64th count. Only words that reach an even share of it in some shard are added up, so the same 64 words are found. If the bound is too low to rule much out, all words are added up as before.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 647 -> 387 s, shuffle 0.16 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.85 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4531 -> 1573 s, shuffle 0.86 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 7.54 -> 8.27 GB, longest task 40 -> 21 s, peak JVM execution memory of a task 302 -> 134 MB; with hot keys, at 0.6 GB of input CPU 480 -> 231 s, shuffle 0.06 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.25 GB, longest task 43 -> 7 s, peak JVM execution memory of a task 68 -> 101 MB.

@@ -28,7 +28,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldstats.llm.batches import text_slices, utf8_texts
@@ -79,9 +79,8 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     named = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     named.mapInArrow(run, "shard string, documents long, words long").write.parquet(f"{folder}/shards")
     shards = spark.read.parquet(f"{folder}/shards")
-    totals = shards.agg(F.sum("documents"), F.sum("words")).first()
-    df = _word_counts(spark, folder).groupBy("word").agg(F.sum("df").alias("df"))
-    common = df.orderBy(F.desc("df"), "word").limit(PAIRED_WORDS).collect()
+    totals = shards.agg(F.sum("documents"), F.sum("words"), F.count("*")).first()
+    common = _commonest(_word_counts(spark, folder), totals[0] or 0, totals[2])
     index = Index(folder, totals[0] or 0, totals[1] or 0, tuple((bytes(r.word), int(_weight(r.df, totals[0]))) for r in common))
     _summarise(shards.select("shard"), index)
     return index
@@ -98,6 +97,22 @@ def _word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return stored.join(F.broadcast(shards), "file", "left_semi").select("word", "df")
 
 
+def _commonest(counted: DataFrame, documents: int, shards: int) -> list[Row]:
+    """The ``PAIRED_WORDS`` commonest words, without adding up the rare ones.
+
+    Counts from some of the shards show how common a word must be at least. In
+    one shard or more, it then has an even share of that or a greater one. Where
+    that share is only a few documents, it rules out too little, and all words
+    are added up.
+    """
+    top = lambda rows: rows.groupBy("word").agg(F.sum("df").alias("df")).orderBy(F.desc("df"), "word").limit(PAIRED_WORDS).collect()
+    frequent = top(counted.where(F.col("df") * shards >= documents / 50))
+    if len(frequent) < PAIRED_WORDS or frequent[-1].df < 50 * shards:
+        return top(counted)
+    likely = counted.where(F.col("df") * shards >= frequent[-1].df).select("word").distinct()
+    return top(counted.join(F.broadcast(likely), "word", "left_semi"))
+
+
 def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, shard_bytes: int) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     size = 0

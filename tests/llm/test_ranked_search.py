@@ -82,6 +82,18 @@ def test_pairs_bound_what_their_words_add_together(spark):
     assert shard._bounds([(700, None), (500, left), (400, right)]) == [1200, 500, 400, 0]
 
 
+@pytest.mark.parametrize("times, documents", [(1, 500), (100, 50_000), (100, 80_000_000)])
+def test_commonest_words_of_uneven_shards(spark, times, documents):
+    """Many words are frequent in one shard only; among 80 million documents none is frequent."""
+    rng = random.Random(3)
+    rows = [(f"w{w}".encode(), times * rng.choice([1, 2, 30, 90 if w % 5 == shard else 3])) for shard in range(5) for w in range(200) if rng.random() < 0.8]
+    total = Counter()
+    for word, df in rows:
+        total[word] += df
+    found = ranked_search._commonest(spark.createDataFrame(rows, ranked_search.WORD_COUNTS), documents, 5)
+    assert [(bytes(r.word), r.df) for r in found] == sorted(total.items(), key=lambda c: (-c[1], c[0]))[: ranked_search.PAIRED_WORDS]
+
+
 def test_shards_of_repeated_tasks_do_not_count(spark):
     """A task that fails late has stored shards already, which its repetition stores again."""
     docs = [(1, "one two two", "", ""), (2, "two", "", ""), (3, None, "", "")]
